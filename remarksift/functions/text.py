@@ -26,7 +26,10 @@ INTEGER_FIELD_PATTERN = r"\A[+-]?[0-9]+\z"
 FREE_SUBSTITUTION_FROM = "jw"
 FREE_SUBSTITUTION_TO = "iu"
 
-EMPTY_STRING_ARRAY = F.array().cast("array<string>")
+
+def empty_string_array() -> Column:
+    """An empty array<string> literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +54,7 @@ def tokenize(text: Column | str) -> Column:
     n = F.size(pieces)
     inner = F.array_remove(F.transform(F.slice(pieces, 1, n - 1), trim_token), "")
     last = F.element_at(pieces, -1)
-    tail = F.when(F.length(last) > 0, F.array(trim_token(last))).otherwise(EMPTY_STRING_ARRAY)
+    tail = F.when(F.length(last) > 0, F.array(trim_token(last))).otherwise(empty_string_array())
     return F.concat(inner, tail)
 
 

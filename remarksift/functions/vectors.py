@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_INT_ARRAY = F.array().cast("array<int>")
+
+def empty_int_array() -> Column:
+    """An empty array<int> literal."""
+    return F.array().cast("array<int>")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +26,7 @@ def bits_string(term_ids: Column | str, width: int) -> Column:
     """A string of ``width`` characters, '1' at each position in ``term_ids``, else '0'."""
     zeros = F.lit("0" * width)
     return F.aggregate(
-        F.coalesce(_col(term_ids), EMPTY_INT_ARRAY),
+        F.coalesce(_col(term_ids), empty_int_array()),
         zeros,
         lambda acc, j: F.overlay(acc, F.lit("1"), j + 1, F.lit(1)),
     )
@@ -33,7 +36,7 @@ def ones_positions(bits: Column | str, start: int, n: int) -> Column:
     """Positions i in 0..n-1 where character ``start + i`` (1-based) of ``bits`` is '1'."""
     b = _col(bits)
     if n <= 0:
-        return EMPTY_INT_ARRAY
+        return empty_int_array()
     return F.filter(
         F.sequence(F.lit(0), F.lit(n - 1)),
         lambda i: F.substring(b, i + start, 1) == "1",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remarksift.functions.vectors import EMPTY_INT_ARRAY
+from remarksift.functions.vectors import empty_int_array
 
 
 def comment_hits(comments: DataFrame, pairs: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
@@ -40,4 +40,4 @@ def presence_features(
     base = comments.select(*keys, *carry, F.lit(None).cast("int").alias("term_idx"))
     hits = comment_hits(comments, pairs, keys, carry).select(*keys, *carry, "term_idx")
     grouped = base.unionByName(hits).groupBy(*keys, *carry).agg(F.collect_set("term_idx").alias("_ids"))
-    return grouped.select(*keys, *carry, F.coalesce(F.array_sort("_ids"), EMPTY_INT_ARRAY).alias("term_ids"))
+    return grouped.select(*keys, *carry, F.coalesce(F.array_sort("_ids"), empty_int_array()).alias("term_ids"))

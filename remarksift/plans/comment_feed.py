@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remarksift.functions.text import EMPTY_STRING_ARRAY, clean_tokens, label_from_score, tokenize
+from remarksift.functions.text import empty_string_array, clean_tokens, label_from_score, tokenize
 from remarksift.functions.vectors import shift
 from remarksift.operators.features import presence_features
 from remarksift.operators.feed import apply_snapshots, current_versions
@@ -69,7 +69,7 @@ def comment_features(comments: DataFrame, terms: DataFrame, limit: int = MATCH_L
     rows = comments.select(
         *VERSION_KEY,
         label_from_score("score").alias("label"),
-        F.coalesce(tokenize("text"), EMPTY_STRING_ARRAY).alias("tokens"),
+        F.coalesce(tokenize("text"), empty_string_array()).alias("tokens"),
     )
     pairs = match_fuzzy(rows.select(F.explode("tokens").alias("token")), terms, limit)
     return presence_features(rows, pairs, VERSION_KEY, ["label"])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remarksift.functions.text import EMPTY_STRING_ARRAY, label_from_score, parse_integer_field, tokenize
+from remarksift.functions.text import empty_string_array, label_from_score, parse_integer_field, tokenize
 
 LINE_KEY = ["export_file", "line_no"]
 
@@ -59,7 +59,7 @@ def parse_comment_lines(lines: DataFrame) -> DataFrame:
         label_from_score("score").alias("label"),
         "text",
         (F.col("status") == STATUS_MALFORMED).alias("malformed"),
-        F.when(F.col("text").isNull(), EMPTY_STRING_ARRAY).otherwise(tokenize("text")).alias("tokens"),
+        F.when(F.col("text").isNull(), empty_string_array()).otherwise(tokenize("text")).alias("tokens"),
     )
 
 

@@ -12,7 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from remarksift.functions.vectors import ones_positions, shift
 from remarksift.operators.feed import apply_snapshots, current_versions, latest_snapshots
@@ -26,13 +34,23 @@ from remarksift.streaming.tables import read_batches, read_merged, run_to_end, s
 LATE_LIMIT = "24 hours"
 LATE_LIMIT_MICROS = 24 * 3600 * 1_000_000
 
-FEATURE_SCHEMA = StructType.fromDDL("comment_id bigint, version int, label int, term_ids array<int>")
-PREDICTION_SCHEMA = StructType.fromDDL("comment_id bigint, version int, prediction double")
-HOURLY_SCHEMA = StructType.fromDDL(
-    "window_start timestamp, article_id bigint, n_worth bigint, n_worthless bigint, n_unrated bigint"
+def _schema(*fields: tuple) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
+
+
+FEATURE_SCHEMA = _schema(
+    ("comment_id", LongType()), ("version", IntegerType()), ("label", IntegerType()), ("term_ids", ArrayType(IntegerType()))
+)
+PREDICTION_SCHEMA = _schema(("comment_id", LongType()), ("version", IntegerType()), ("prediction", DoubleType()))
+HOURLY_SCHEMA = _schema(
+    ("window_start", TimestampType()),
+    ("article_id", LongType()),
+    ("n_worth", LongType()),
+    ("n_worthless", LongType()),
+    ("n_unrated", LongType()),
 )
-SNAPSHOT_SCHEMA = StructType.fromDDL("comment_id bigint, observed_at timestamp, score int")
-SLOT_COUNT_SCHEMA = StructType.fromDDL("label double, slot int, n bigint")
+SNAPSHOT_SCHEMA = _schema(("comment_id", LongType()), ("observed_at", TimestampType()), ("score", IntegerType()))
+SLOT_COUNT_SCHEMA = _schema(("label", DoubleType()), ("slot", IntegerType()), ("n", LongType()))
 
 
 def _state(spark: SparkSession, job: str, state_dir: str | None) -> tuple[str, str]:

@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from remarksift.functions.vectors import bits_string
 from remarksift.plans.comment_files import line_features
@@ -22,7 +22,7 @@ from remarksift.sources.comment_lines import LINE_KEY, parse_comment_lines, quar
 from remarksift.sources.dictionary import parse_dictionary
 from remarksift.streaming.tables import path_exists
 
-REGISTRY_SCHEMA = StructType.fromDDL("export_file string")
+REGISTRY_SCHEMA = StructType([StructField("export_file", StringType())])
 FEATURE_COLUMNS = ["export_file", "line_no", "label", "term_ids", "features"]
 
 

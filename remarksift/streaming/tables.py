@@ -36,13 +36,29 @@ def read_merged(spark: SparkSession, table: str, schema: StructType, key: list[s
     return keep_latest(rows, key, order).select(*schema.fieldNames())
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through the cluster's file system client."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_source(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of a tables folder as a file stream, with the batch table's schema."""
-    schema = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table of a tables folder as a file stream, with the batch table's schema.
+
+    A table stored as a folder of Parquet files is streamed file by file as
+    files land in it; a table stored as one file is picked out of the tables
+    folder by name.
+    """
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_to_end(writer, checkpoint: str) -> None:
