@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 # exclamation mark and question mark. Nothing else separates words.
 SEPARATOR_PATTERN = "[ .,!?]"
 
-# Characters removed from both ends of every piece: U+0000 through U+0020,
-# the characters a Java-style trim() removes.
-TRIM_CHARACTERS = "".join(chr(code) for code in range(0x21))
-
 # A score field must be an optional sign followed by ASCII digits only.
 INTEGER_FIELD_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -36,26 +32,44 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_token(piece: Column) -> Column:
-    """Trim every character up to U+0020 from both ends of a piece."""
-    return F.btrim(piece, F.lit(TRIM_CHARACTERS))
+# Control characters U+0000..U+001F, the trimmed characters other than space
+# (space is itself a separator, so it never sits inside a piece).
+_CONTROL = r"[\x00-\x1F]"
 
 
 def tokenize(text: Column | str) -> Column:
     """Upper-case a text and cut it into word tokens.
 
     The text is upper-cased with full Unicode case mapping and cut at each of
-    the five separators. Every piece is trimmed; empty pieces are dropped,
-    except the piece after the last separator, which is kept (possibly empty
-    after trimming) whenever it was non-empty before. Order and repeats are
-    kept. An empty text gives ``[]`` and a null text gives null.
+    the five separators. Every piece is trimmed of characters up to U+0020;
+    empty pieces are dropped, except the piece after the last separator, which
+    is kept (possibly empty after trimming) whenever it was non-empty before.
+    Order and repeats are kept. An empty text gives ``[]``; null gives null.
+
+    Only code-generated built-ins are used: control characters next to a
+    separator or at either end are removed from the whole string first, so the
+    pieces come out of the split already trimmed.
+    """
+    upper = F.upper(_col(text))
+    tight = F.regexp_replace(upper, f"{_CONTROL}*({SEPARATOR_PATTERN}){_CONTROL}*", "$1")
+    tight = F.regexp_replace(tight, rf"\A{_CONTROL}+|{_CONTROL}+\z", "")
+    pieces = F.split(tight, SEPARATOR_PATTERN, -1)
+    words = F.array_remove(pieces, "")
+    # The raw last piece is non-empty exactly when the text does not end in a separator.
+    last_raw_nonempty = (F.length(upper) > 0) & ~F.substring(upper, -1, 1).rlike(SEPARATOR_PATTERN)
+    keep_empty_last = last_raw_nonempty & (F.element_at(pieces, -1) == "")
+    return F.concat(words, F.when(keep_empty_last, F.array(F.lit(""))).otherwise(empty_string_array()))
+
+
+def explode_tokens(tokens: Column | str) -> Column:
+    """One row per token, for use with a following ``where(col.isNotNull())``.
+
+    ``explode_outer`` is used instead of ``explode`` so that Spark does not add
+    an inferred ``size(tokens) > 0`` filter below the projection that computes
+    the tokens, which would run the tokenizer twice per row. Tokens are never
+    null, so the null rows it adds for empty arrays are exactly the ones to drop.
     """
-    pieces = F.split(F.upper(_col(text)), SEPARATOR_PATTERN, -1)
-    n = F.size(pieces)
-    inner = F.array_remove(F.transform(F.slice(pieces, 1, n - 1), trim_token), "")
-    last = F.element_at(pieces, -1)
-    tail = F.when(F.length(last) > 0, F.array(trim_token(last))).otherwise(empty_string_array())
-    return F.concat(inner, tail)
+    return F.explode_outer(_col(tokens))
 
 
 def label_from_score(score: Column | str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remarksift.functions.text import explode_tokens
 from remarksift.functions.vectors import empty_int_array
 
 
@@ -22,7 +23,9 @@ def comment_hits(comments: DataFrame, pairs: DataFrame, keys: list[str], carry:
     (a stop word can sit in a third of all comments) across several tasks.
     """
     carry = carry or []
-    exploded = comments.select(*keys, *carry, F.explode(F.array_distinct("tokens")).alias("token"))
+    exploded = comments.select(*keys, *carry, explode_tokens(F.array_distinct("tokens")).alias("token")).where(
+        F.col("token").isNotNull()
+    )
     return exploded.join(pairs, "token").select(*keys, *carry, "token", "term_idx", "term", "distance")
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remarksift.functions.text import fold_free_substitutions
+from remarksift.functions.text import explode_tokens, fold_free_substitutions
 
 # Dictionary size up to which the dictionary is broadcast to every task.
 MAX_BROADCAST_TERMS = 20_000
@@ -127,5 +127,7 @@ def match_exact(comment_tokens: DataFrame, terms: DataFrame, keys: list[str]) ->
     A plain equi-join: Spark shuffles or broadcasts by size and splits skewed
     token keys at run time.
     """
-    exploded = comment_tokens.select(*keys, F.explode(F.array_distinct("tokens")).alias("token"))
+    exploded = comment_tokens.select(*keys, explode_tokens(F.array_distinct("tokens")).alias("token")).where(
+        F.col("token").isNotNull()
+    )
     return exploded.join(terms.withColumnRenamed("term", "token"), "token").select(*keys, "term_idx", "token")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remarksift.functions.text import empty_string_array, clean_tokens, label_from_score, tokenize
+from remarksift.functions.text import clean_tokens, empty_string_array, explode_tokens, label_from_score, tokenize
 from remarksift.functions.vectors import shift
 from remarksift.operators.features import presence_features
 from remarksift.operators.feed import apply_snapshots, current_versions
@@ -71,7 +71,7 @@ def comment_features(comments: DataFrame, terms: DataFrame, limit: int = MATCH_L
         label_from_score("score").alias("label"),
         F.coalesce(tokenize("text"), empty_string_array()).alias("tokens"),
     )
-    pairs = match_fuzzy(rows.select(F.explode("tokens").alias("token")), terms, limit)
+    pairs = match_fuzzy(rows.select(explode_tokens("tokens").alias("token")).where(F.col("token").isNotNull()), terms, limit)
     return presence_features(rows, pairs, VERSION_KEY, ["label"])
 
 
@@ -232,7 +232,8 @@ def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     current = _current(spark, tables_dir)
     per_comment = (
-        current.select("comment_id", F.explode(tokenize("text")).alias("token"))
+        current.select("comment_id", explode_tokens(tokenize("text")).alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("comment_id", "token")
         .agg(F.count("*").alias("n"))
     )
@@ -250,7 +251,8 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, top: int = 100) -> D
     """
     counts = (
         _current(spark, tables_dir)
-        .select(F.explode(tokenize("text")).alias("token"))
+        .select(explode_tokens(tokenize("text")).alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("token")
         .agg(F.count("*").alias("n_estimate"))
     )

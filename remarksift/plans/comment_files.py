@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remarksift.functions.text import explode_tokens
 from remarksift.functions.vectors import bits_string, shift
 from remarksift.operators.features import comment_hits, presence_features
 from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent
@@ -36,7 +37,7 @@ def _terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _token_rows(lines: DataFrame) -> DataFrame:
-    return lines.select(F.explode("tokens").alias("token"))
+    return lines.select(explode_tokens("tokens").alias("token")).where(F.col("token").isNotNull())
 
 
 def read_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +146,9 @@ def term_typo_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each term, the misspelt tokens within 1-2 edits and how many lines use them."""
     lines = _lines(spark, tables_dir)
     pairs = match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT).where(F.col("distance") > 0)
-    line_tokens = lines.select(*LINE_KEY, F.explode(F.array_distinct("tokens")).alias("token"))
+    line_tokens = lines.select(*LINE_KEY, explode_tokens(F.array_distinct("tokens")).alias("token")).where(
+        F.col("token").isNotNull()
+    )
     usage = line_tokens.join(pairs.select("token").distinct(), "token", "left_semi").groupBy("token").agg(
         F.count("*").alias("n_lines")
     )
@@ -164,7 +167,7 @@ def unmatched_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lowercase_fuzzy_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased tokens against lower-cased terms, where i/j and u/w swap for free."""
     lines = _lines(spark, tables_dir)
-    tokens = lines.select(F.explode("tokens").alias("token")).select(F.lower("token").alias("token"))
+    tokens = _token_rows(lines).select(F.lower("token").alias("token"))
     terms = read_table(spark, tables_dir, "dictionary_lines").select(
         (F.col("line_no") - 1).cast("int").alias("term_idx"), F.lower("value").alias("term")
     )

@@ -23,26 +23,27 @@ STATUS_BAD_SCORE = "bad_score"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, ``score_field``, ``score``, ``text`` and ``status`` to raw lines.
+    """Add ``score_field``, ``score``, ``text`` and ``status`` to raw lines.
 
-    Narrow: no shuffle, so it runs in the scan's tasks.
+    Narrow: no shuffle, so it runs in the scan's tasks. Each step reads the
+    previous step's column, so the split runs once per line.
     """
-    fields = F.split(F.regexp_replace("value", r"\t+\z", ""), "\t", -1)
-    two = F.size(fields) == 2
-    score_field = F.when(two, F.element_at(fields, 1))
-    parsed = parse_integer_field(score_field)
+    fields = lines.withColumn("_fields", F.split(F.regexp_replace("value", r"\t+\z", ""), "\t", -1))
+    two = F.size("_fields") == 2
+    parsed = fields.withColumn("score_field", F.when(two, F.element_at("_fields", 1))).withColumn(
+        "_parsed", parse_integer_field("score_field")
+    )
     status = (
         F.when(~two, F.lit(STATUS_MALFORMED))
-        .when(parsed.isNull(), F.lit(STATUS_BAD_SCORE))
+        .when(F.col("_parsed").isNull(), F.lit(STATUS_BAD_SCORE))
         .otherwise(F.lit(STATUS_VALID))
     )
+    valid = F.col("status") == STATUS_VALID
     return (
-        lines.withColumn("_fields", fields)
-        .withColumn("score_field", score_field)
-        .withColumn("status", status)
-        .withColumn("score", F.when(F.col("status") == STATUS_VALID, parsed).otherwise(F.lit(0)).cast("int"))
-        .withColumn("text", F.when(F.col("status") == STATUS_VALID, F.element_at("_fields", 2)))
-        .drop("_fields")
+        parsed.withColumn("status", status)
+        .withColumn("score", F.when(valid, F.col("_parsed")).otherwise(F.lit(0)).cast("int"))
+        .withColumn("text", F.when(valid, F.element_at("_fields", 2)))
+        .drop("_fields", "_parsed")
     )
 
 

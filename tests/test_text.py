@@ -61,3 +61,33 @@ def test_clean_tokens_keeps_words_of_three_or_more(spark):
     assert df.select(clean_tokens("t")).first()[0] == "FOX JUMPS"
     assert df.select(clean_tokens("t", 5)).first()[0] == "JUMPS"
     assert df.select(clean_tokens(F.lit(None).cast("array<string>"))).first()[0] is None
+
+
+def scanner_tokens(text):
+    """Direct model of the word scanner: cut at the nearest separator, trim, recurse."""
+
+    def trim(s):
+        return s.strip("".join(chr(c) for c in range(0x21)))
+
+    chars = text.upper()
+    out = []
+    while chars:
+        cuts = [chars.find(c) for c in " .,!?" if chars.find(c) >= 0]
+        if not cuts:
+            out.append(trim(chars))
+            break
+        end = min(cuts)
+        if trim(chars[:end]):
+            out.append(trim(chars[:end]))
+        chars = chars[end + 1 :]
+    return out
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet="ab ač.,!?\t\n\r\x00\x1f;-", max_size=12), min_size=1, max_size=20))
+def test_tokenizer_equals_scanner_model(spark, texts):
+    assert _tokens(spark, texts) == [scanner_tokens(t) for t in texts]
