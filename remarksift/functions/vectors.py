@@ -33,14 +33,16 @@ def bits_string(term_ids: Column | str, width: int) -> Column:
 
 
 def ones_positions(bits: Column | str, start: int, n: int) -> Column:
-    """Positions i in 0..n-1 where character ``start + i`` (1-based) of ``bits`` is '1'."""
-    b = _col(bits)
+    """Positions i in 0..n-1 where character ``start + i`` (1-based) of ``bits`` is '1'.
+
+    The characters are split out once and tagged with their index in one pass,
+    linear in the line length.
+    """
     if n <= 0:
         return empty_int_array()
-    return F.filter(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.substring(b, i + start, 1) == "1",
-    )
+    chars = F.split(F.substring(_col(bits), start, n), "", -1)
+    tagged = F.transform(chars, lambda c, i: F.when(c == "1", i).otherwise(F.lit(-1)))
+    return F.array_remove(tagged, -1)
 
 
 def shift(term_ids: Column | str, by: int) -> Column:

@@ -9,14 +9,20 @@ and take ``iterations`` steps with step size ``step / sqrt(t)``:
 * least squares: ``w <- w - eta mean((w.x - label) x)``; its output is the raw
   number ``w.x``. A fixed step of 1 can diverge; weights are kept as computed.
 
-Every step is one distributed aggregate: rows are reduced to their gradient
-contribution per set slot and summed by slot with map-side partial
-aggregation, so at most W numbers per task and model cross the network and W
-numbers per model reach the driver. Several models trained on the same rows
-share each step's pass over the data. Before the loop, identical (label,
+For the hinge loss every step is one distributed aggregate: rows are reduced
+to their gradient contribution per set slot and summed by slot with map-side
+partial aggregation, so at most W numbers per task and model cross the network
+and W numbers per model reach the driver. Several models trained on the same
+rows share each step's pass over the data. Before the loop, identical (label,
 vector) rows are merged into one weighted row and the result is checkpointed to
 the shared folder, so a lost executor costs a re-read, not a re-run of the
 feature pipeline.
+
+Least squares needs no pass per step: its gradient ``(G w - b) / n`` depends on
+the data only through ``G = X^T X`` and ``b = X^T y``. One aggregate over the
+co-occurring slot pairs yields them (at most W^2 numbers, checked against
+``MAX_GRAM_WIDTH``), and the steps then run on those statistics. Wider models
+fall back to one aggregate per step.
 """
 
 from __future__ import annotations
@@ -24,6 +30,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +42,9 @@ HINGE = "hinge"
 SQUARED = "squared"
 DEFAULT_REG = {HINGE: 0.01, SQUARED: 0.0}
 
+# Widest model whose least-squares statistics (W x W numbers) are gathered in one pass.
+MAX_GRAM_WIDTH = 4096
+
 
 @dataclass
 class LinearModel:
@@ -98,6 +109,63 @@ def _step_aggregate(data: DataFrame, losses: list[str], weights: list[list[float
     return out
 
 
+@dataclass
+class GramStatistics:
+    """``G = X^T X``, ``b = X^T y``, ``y^T y`` and the row count, weighted by row multiplicity."""
+
+    gram: np.ndarray
+    xty: np.ndarray
+    yty: float
+    n: float
+
+
+def gram_statistics(data: DataFrame, width: int) -> GramStatistics:
+    """One aggregate over every pair of set slots of each row (rows are 0/1 vectors)."""
+    w = F.col("weight")
+    y = F.col("label")
+    pairs = F.flatten(F.transform("slots", lambda i: F.transform("slots", lambda j: F.struct(i.alias("i"), j.alias("j")))))
+    entries = F.concat(
+        F.transform(pairs, lambda p: F.struct(p["i"].alias("i"), p["j"].alias("j"), w.alias("v"))),
+        F.transform("slots", lambda i: F.struct(i.alias("i"), F.lit(-1).alias("j"), (w * y).alias("v"))),
+        F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), (w * y * y).alias("v"))),
+        F.array(F.struct(F.lit(-2).alias("i"), F.lit(-2).alias("j"), w.alias("v"))),
+    )
+    sums = (
+        data.select(F.explode(entries).alias("e"))
+        .groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j"))
+        .agg(F.sum("e.v").alias("v"))
+        .collect()
+    )
+    gram = np.zeros((width, width))
+    xty = np.zeros(width)
+    yty = n = 0.0
+    for r in sums:
+        i, j, v = r["i"], r["j"], r["v"]
+        if i >= 0 and j >= 0:
+            gram[i, j] = v
+        elif i >= 0:
+            xty[i] = v
+        elif i == -1:
+            yty = v
+        else:
+            n = v
+    return GramStatistics(gram, xty, yty, n)
+
+
+def _least_squares_from_statistics(stats: GramStatistics, width: int, iterations: int, step: float, trace: bool) -> LinearModel:
+    w = np.zeros(width)
+    history = []
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(1, iterations + 1):
+            eta = step / math.sqrt(t)
+            if stats.n > 0:
+                w = w - eta * (stats.gram @ w - stats.xty) / stats.n
+            if trace:
+                total = float(w @ (stats.gram @ w) - 2.0 * (w @ stats.xty) + stats.yty)
+                history.append(_trace_row(t, w.tolist(), total, stats.n, 0.0))
+    return LinearModel(SQUARED, [float(x) for x in w], history)
+
+
 def fit_gradient_descent_many(
     train: DataFrame,
     width: int,
@@ -106,13 +174,30 @@ def fit_gradient_descent_many(
     step: float = 1.0,
     trace: bool = False,
 ) -> list[LinearModel]:
-    """Train one model per entry of ``losses`` on the same ``label, slots`` rows, in lockstep.
+    """Train one model per entry of ``losses`` on the same ``label, slots`` rows.
 
-    With ``trace`` the mean loss after every step is recorded: each step's
-    aggregate also yields the loss of the weights it starts from, so the trace
-    costs one extra aggregate in total.
+    Least squares within ``MAX_GRAM_WIDTH`` runs on its sufficient statistics;
+    the other models step in lockstep, one shared aggregate per step. With
+    ``trace`` the mean loss after every step is recorded: each step's aggregate
+    also yields the loss of the weights it starts from, so the trace costs one
+    extra aggregate in total.
     """
     data = reliable_checkpoint(compress(train))
+    by_statistics = {k for k, loss in enumerate(losses) if loss == SQUARED and width <= MAX_GRAM_WIDTH}
+    solved: dict[int, LinearModel] = {}
+    if by_statistics:
+        stats = gram_statistics(data, width)
+        for k in by_statistics:
+            solved[k] = _least_squares_from_statistics(stats, width, iterations, step, trace)
+    stepped = [k for k in range(len(losses)) if k not in by_statistics]
+    if stepped:
+        for k, model in zip(stepped, _descend(data, width, [losses[k] for k in stepped], iterations, step, trace)):
+            solved[k] = model
+    return [solved[k] for k in range(len(losses))]
+
+
+def _descend(data: DataFrame, width: int, losses: list[str], iterations: int, step: float, trace: bool) -> list[LinearModel]:
+    """One distributed aggregate per step for every model in ``losses``."""
     n = data.agg(F.sum("weight")).first()[0] or 0.0
     ws = [[0.0] * width for _ in losses]
     history: list[list[dict]] = [[] for _ in losses]

@@ -220,3 +220,30 @@ def feature_line_quality_report(spark: SparkSession, tables_dir: str) -> DataFra
     ).select("r.category", "r.n", F.lit(w).cast("int").alias("width"))
 
 
+
+
+def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy, precision, recall and F1 (class 1.0 positive) for naive Bayes and the SVM."""
+    cells = model_confusion(spark, tables_dir)
+    n = F.col("n")
+    label, pred = F.col("label"), F.col("prediction")
+    m = cells.groupBy("model").agg(
+        F.sum(n).alias("n"),
+        F.sum(F.when(label == pred, n).otherwise(0)).alias("correct"),
+        F.sum(F.when((label == 1.0) & (pred == 1.0), n).otherwise(0)).alias("tp"),
+        F.sum(F.when((label == 0.0) & (pred == 1.0), n).otherwise(0)).alias("fp"),
+        F.sum(F.when((label == 1.0) & (pred == 0.0), n).otherwise(0)).alias("fn"),
+    )
+    precision = F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp")))
+    recall = F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn")))
+    return m.select(
+        "model",
+        F.col("n").cast("long").alias("n"),
+        (F.col("correct") / F.col("n")).alias("accuracy"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+    ).withColumn(
+        "f1",
+        F.when(F.col("precision") + F.col("recall") > 0,
+               2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))),
+    )

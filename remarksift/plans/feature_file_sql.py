@@ -75,3 +75,9 @@ SELECT l.label, CAST(s.slot AS INTEGER) AS slot,
        (SELECT count(*) FROM counted c WHERE c.label = l.label AND substring(c.value, s.slot + 2, 1) = '1') AS n_ones,
        l.n_lines
 FROM lines l, slots s"""
+
+QUARANTINE_FEATURE_LINES_SQL = """WITH width AS (
+  SELECT length(value) AS w FROM feature_lines WHERE length(value) > 0
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT line_id, value, CASE WHEN length(value) = 0 THEN 'blank' ELSE 'width' END AS reason
+FROM feature_lines, width WHERE length(value) = 0 OR length(value) <> w"""

@@ -95,3 +95,27 @@ def test_split_is_disjoint_complete_repeatable_and_partition_free(spark):
     assert 0.57 <= len(a) / 5000 <= 0.63
     again = {r.line_id for r in df.repartition(13).where(train_flag(["line_id"])).collect()}
     assert again == a
+
+
+def test_least_squares_per_step_path_equals_statistics_path(spark, small_tables, monkeypatch):
+    from remarksift.operators import linear
+
+    decoded = feature_file._decoded(spark, small_tables)
+    rows = feature_file._rows(decoded)
+    by_stats = fit_gradient_descent(rows, decoded.n_slots, SQUARED, iterations=20, trace=True)
+    monkeypatch.setattr(linear, "MAX_GRAM_WIDTH", 1)
+    stepped = fit_gradient_descent(rows, decoded.n_slots, SQUARED, iterations=20, trace=True)
+    assert np.allclose(by_stats.weights, stepped.weights, rtol=1e-9, atol=1e-12)
+    assert np.allclose([r["mean_loss"] for r in by_stats.trace], [r["mean_loss"] for r in stepped.trace], rtol=1e-9)
+
+
+def test_model_metrics_agree_with_confusion_counts(spark, small_tables):
+    cells = {(r.model, r.label, r.prediction): r.n for r in feature_file.model_confusion(spark, small_tables).collect()}
+    for r in feature_file.model_metrics(spark, small_tables).collect():
+        c = {k[1:]: v for k, v in cells.items() if k[0] == r.model}
+        n = sum(c.values())
+        assert r.n == n
+        assert r.accuracy == pytest.approx((c[(0.0, 0.0)] + c[(1.0, 1.0)]) / n)
+        tp, fp, fn = c[(1.0, 1.0)], c[(0.0, 1.0)], c[(1.0, 0.0)]
+        assert r.precision == pytest.approx(tp / (tp + fp)) if tp + fp else r.precision is None
+        assert r.recall == pytest.approx(tp / (tp + fn)) if tp + fn else r.recall is None
