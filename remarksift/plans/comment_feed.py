@@ -24,9 +24,6 @@ from remarksift.sources.sinks import write_predictions
 
 VERSION_KEY = ["comment_id", "version"]
 MATCH_LIMIT = 2
-# Relative standard deviation of the distinct-count sketches: 1 %, which keeps
-# every estimate well inside a 5 % error band.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
@@ -264,26 +261,34 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, top: int = 100) -> D
     )
 
 
+def _distinct_per_article(current: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``article_id, n_comments, <column>``: exact distinct values per article.
+
+    Two aggregates instead of a sketch: the (article, value) pairs are
+    de-duplicated with map-side combining, then counted per article, so a hot
+    article is spread over many tasks in the first step and arrives at the
+    second as one partial count per task. Exact counts meet any error bound,
+    including for articles with a handful of values, where a dense sketch's
+    hash collisions alone exceed a few percent.
+    """
+    comments = current.groupBy("article_id").agg(F.count("*").alias("n_comments"))
+    distinct = values.where(F.col("value").isNotNull()).distinct().groupBy("article_id").agg(F.count("*").alias(column))
+    return comments.join(distinct, "article_id", "left").select(
+        "article_id", "n_comments", F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
+    )
+
+
 def approx_distinct_tokens_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per article: exact comment count and a sketch estimate of distinct tokens."""
+    """Per article: current comments and the number of distinct tokens they use."""
     current = _current(spark, tables_dir).where(F.col("article_id").isNotNull())
-    # posexplode_outer keeps comments without tokens as one row with a null position.
-    exploded = current.select("article_id", F.posexplode_outer(tokenize("text")).alias("pos", "token"))
-    first_of_comment = F.col("pos").isNull() | (F.col("pos") == 0)
-    return exploded.groupBy("article_id").agg(
-        F.count(F.when(first_of_comment, 1)).alias("n_comments"),
-        F.approx_count_distinct("token", DISTINCT_RSD).alias("n_distinct_tokens"),
-    )
+    values = current.select("article_id", explode_tokens(tokenize("text")).alias("value"))
+    return _distinct_per_article(current, values, "n_distinct_tokens")
 
 
 def approx_distinct_authors_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per article: exact comment count and a sketch estimate of distinct nicknames."""
-    return (
-        _current(spark, tables_dir)
-        .where(F.col("article_id").isNotNull())
-        .groupBy("article_id")
-        .agg(F.count("*").alias("n_comments"), F.approx_count_distinct("author", DISTINCT_RSD).alias("n_authors"))
-    )
+    """Per article: current comments and the number of distinct nicknames (compared exactly)."""
+    current = _current(spark, tables_dir).where(F.col("article_id").isNotNull())
+    return _distinct_per_article(current, current.select("article_id", F.col("author").alias("value")), "n_authors")
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

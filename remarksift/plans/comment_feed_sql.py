@@ -119,3 +119,18 @@ SELECT make_timestamp(epoch_us(posted_at) // 3600000000 * 3600000000) AS window_
 FROM on_time GROUP BY ALL"""
 
 STREAM_UPSERT_COMMENT_SCORES_SQL = UPSERT_COMMENT_SCORES_SQL
+
+APPROX_DISTINCT_TOKENS_PER_ARTICLE_SQL = f"""WITH {CURRENT_CTE}, cur AS (SELECT * FROM current WHERE article_id IS NOT NULL),
+toks AS (SELECT article_id, unnest({tokens_sql('text')}) AS token FROM cur)
+SELECT c.article_id, c.n_comments, coalesce(t.n, 0) AS n_distinct_tokens
+FROM (SELECT article_id, count(*) AS n_comments FROM cur GROUP BY 1) c
+LEFT JOIN (SELECT article_id, count(DISTINCT token) AS n FROM toks GROUP BY 1) t USING (article_id)"""
+
+APPROX_DISTINCT_AUTHORS_PER_ARTICLE_SQL = f"""WITH {CURRENT_CTE}
+SELECT article_id, count(*) AS n_comments, count(DISTINCT author) AS n_authors
+FROM current WHERE article_id IS NOT NULL GROUP BY article_id"""
+
+APPROX_TOP_TOKENS_SQL = f"""WITH {CURRENT_CTE}, counts AS (
+  SELECT token, count(*) AS n_estimate FROM (SELECT unnest({tokens_sql('text')}) AS token FROM current) GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY n_estimate DESC, token) AS INTEGER) AS rank, token, n_estimate
+FROM counts ORDER BY n_estimate DESC, token LIMIT 100"""
