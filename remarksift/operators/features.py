@@ -10,27 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remarksift.operators.matching import MatchedPairs
+
 from remarksift.functions.text import explode_tokens
 from remarksift.functions.vectors import empty_int_array
 
 
-def comment_hits(comments: DataFrame, pairs: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
+def comment_hits(
+    comments: DataFrame, pairs: MatchedPairs, keys: list[str], carry: list[str] | None = None
+) -> DataFrame:
     """One row per comment, distinct token of it, and term that token matches.
 
-    comments: ``keys + carry + [tokens]``; pairs: ``token, term_idx, term,
-    distance`` from the matcher. An equi-join on the token: adaptive execution
-    broadcasts the pairs when they are small and otherwise splits hot tokens
-    (a stop word can sit in a third of all comments) across several tasks.
+    comments: ``keys + carry + [tokens]``; pairs: the matcher's checkpointed
+    ``token, term_idx, term, distance``. An equi-join on the token: the pairs
+    are broadcast when their counted size allows, and otherwise adaptive
+    execution splits hot tokens (a stop word can sit in a third of all
+    comments) across several tasks.
     """
     carry = carry or []
     exploded = comments.select(*keys, *carry, explode_tokens(F.array_distinct("tokens")).alias("token")).where(
         F.col("token").isNotNull()
     )
-    return exploded.join(pairs, "token").select(*keys, *carry, "token", "term_idx", "term", "distance")
+    return pairs.join_tokens(exploded).select(*keys, *carry, "token", "term_idx", "term", "distance")
 
 
 def presence_features(
-    comments: DataFrame, pairs: DataFrame, keys: list[str], carry: list[str] | None = None
+    comments: DataFrame, pairs: MatchedPairs, keys: list[str], carry: list[str] | None = None
 ) -> DataFrame:
     """``keys + carry + [term_ids]``: ascending distinct matched term indices per comment.
 

@@ -19,14 +19,21 @@ joined back to comments on the token. Two physical plans give the same rows:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remarksift.functions.text import explode_tokens, fold_free_substitutions
+from remarksift.session import reliable_checkpoint
 
 # Dictionary size up to which the dictionary is broadcast to every task.
 MAX_BROADCAST_TERMS = 20_000
 
+# Number of token-term pairs up to which the pairs are broadcast when they are
+# joined back to comments (about 100 bytes a pair, so at most ~100 MB).
+MAX_BROADCAST_PAIRS = 1_000_000
+
 MATCH_COLUMNS = ["token", "term_idx", "term", "distance"]
 
 
@@ -120,6 +127,35 @@ def match_fuzzy(
     raise ValueError(f"unknown matching method: {method}")
 
 
+@dataclass(frozen=True)
+class MatchedPairs:
+    """Token-term pairs written to the shared folder, with their counted size."""
+
+    pairs: DataFrame
+    rows: int
+
+    def join_tokens(self, exploded: DataFrame) -> DataFrame:
+        """Inner-join rows with a ``token`` column to the pairs.
+
+        The pairs are broadcast only when their counted size is within
+        ``MAX_BROADCAST_PAIRS``; otherwise both sides shuffle on the token and
+        adaptive execution splits the partitions of hot tokens.
+        """
+        side = F.broadcast(self.pairs) if self.rows <= MAX_BROADCAST_PAIRS else self.pairs
+        return exploded.join(side, "token")
+
+
+def matched_pairs(tokens: DataFrame, terms: DataFrame, limit: int = 2, **options) -> MatchedPairs:
+    """Run :func:`match_fuzzy` once, checkpoint the result and count it.
+
+    Jobs that join the pairs back to comments use this, so the similarity
+    join runs once and a lost executor re-reads its output instead of
+    recomputing it.
+    """
+    pairs = reliable_checkpoint(match_fuzzy(tokens, terms, limit, **options))
+    return MatchedPairs(pairs, pairs.count())
+
+
 def match_exact(comment_tokens: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
     """Case-sensitive equality join of each comment's distinct tokens to the terms.
 

@@ -15,7 +15,7 @@ from remarksift.functions.text import clean_tokens, empty_string_array, explode_
 from remarksift.functions.vectors import shift
 from remarksift.operators.features import presence_features
 from remarksift.operators.feed import apply_snapshots, current_versions
-from remarksift.operators.matching import match_exact, match_fuzzy
+from remarksift.operators.matching import match_exact, matched_pairs
 from remarksift.operators.naive_bayes import fit_naive_bayes
 from remarksift.operators.split import train_flag
 from remarksift.session import materialize, read_table, scratch_path
@@ -68,7 +68,8 @@ def comment_features(comments: DataFrame, terms: DataFrame, limit: int = MATCH_L
         label_from_score("score").alias("label"),
         F.coalesce(tokenize("text"), empty_string_array()).alias("tokens"),
     )
-    pairs = match_fuzzy(rows.select(explode_tokens("tokens").alias("token")).where(F.col("token").isNotNull()), terms, limit)
+    tokens = rows.select(explode_tokens("tokens").alias("token")).where(F.col("token").isNotNull())
+    pairs = matched_pairs(tokens, terms, limit)
     return presence_features(rows, pairs, VERSION_KEY, ["label"])
 
 

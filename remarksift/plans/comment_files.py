@@ -17,7 +17,7 @@ from remarksift.functions.text import explode_tokens
 from remarksift.functions.vectors import bits_string, shift
 from remarksift.operators.features import comment_hits, presence_features
 from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent
-from remarksift.operators.matching import match_fuzzy
+from remarksift.operators.matching import match_fuzzy, matched_pairs
 from remarksift.operators.naive_bayes import fit_naive_bayes
 from remarksift.operators.split import train_flag
 from remarksift.session import materialize, read_table, scratch_path
@@ -74,13 +74,13 @@ def approx_fuzzy_term_matches(spark: SparkSession, tables_dir: str) -> DataFrame
 def comment_term_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per comment line, each distinct token that matches a term, with the distance."""
     lines = _lines(spark, tables_dir).where(~F.col("malformed"))
-    pairs = match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT)
+    pairs = matched_pairs(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT)
     return comment_hits(lines, pairs, LINE_KEY)
 
 
 def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT) -> DataFrame:
     """``export_file, line_no, label, term_ids`` for parsed comment lines."""
-    pairs = match_fuzzy(_token_rows(lines), terms, limit)
+    pairs = matched_pairs(_token_rows(lines), terms, limit)
     return presence_features(lines, pairs, LINE_KEY, ["label"])
 
 
@@ -104,8 +104,8 @@ def extract_features(spark: SparkSession, tables_dir: str, output_dir: str | Non
 def match_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many token-term pairs and line hits lie at distance 0, 1 and 2."""
     lines = _lines(spark, tables_dir).where(~F.col("malformed"))
-    pairs = match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT).cache()
-    by_pairs = pairs.groupBy("distance").agg(F.count("*").alias("n_pairs"))
+    pairs = matched_pairs(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT)
+    by_pairs = pairs.pairs.groupBy("distance").agg(F.count("*").alias("n_pairs"))
     by_hits = comment_hits(lines, pairs, LINE_KEY).groupBy("distance").agg(F.count("*").alias("n_hits"))
     distances = spark.range(MATCH_LIMIT + 1).select(F.col("id").cast("int").alias("distance"))
     return (
@@ -123,9 +123,9 @@ def match_limit_sweep(spark: SparkSession, tables_dir: str, max_limit: int = 3)
     limit k is a pair of the largest limit with distance <= k.
     """
     lines = _lines(spark, tables_dir)
-    pairs = match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), max_limit).cache()
+    pairs = matched_pairs(_token_rows(lines), _terms(spark, tables_dir), max_limit)
     limits = F.sequence(F.col("distance"), F.lit(max_limit))
-    n_pairs = pairs.select(F.explode(limits).alias("limit")).groupBy("limit").agg(F.count("*").alias("n_pairs"))
+    n_pairs = pairs.pairs.select(F.explode(limits).alias("limit")).groupBy("limit").agg(F.count("*").alias("n_pairs"))
     # Per line and term, the smallest distance of any of its tokens decides the limits it counts for.
     best = (
         comment_hits(lines, pairs, LINE_KEY)
