@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remarksift.functions.text import explode_tokens, fold_free_substitutions
-from remarksift.session import reliable_checkpoint
+from remarksift.session import materialize
 
 # Dictionary size up to which the dictionary is broadcast to every task.
 MAX_BROADCAST_TERMS = 20_000
@@ -146,13 +146,13 @@ class MatchedPairs:
 
 
 def matched_pairs(tokens: DataFrame, terms: DataFrame, limit: int = 2, **options) -> MatchedPairs:
-    """Run :func:`match_fuzzy` once, checkpoint the result and count it.
+    """Run :func:`match_fuzzy` once, write the result to the shared folder and count it.
 
     Jobs that join the pairs back to comments use this, so the similarity
     join runs once and a lost executor re-reads its output instead of
-    recomputing it.
+    recomputing it; the count comes from the Parquet footers.
     """
-    pairs = reliable_checkpoint(match_fuzzy(tokens, terms, limit, **options))
+    pairs = materialize(match_fuzzy(tokens, terms, limit, **options), "matched_pairs")
     return MatchedPairs(pairs, pairs.count())
 
 

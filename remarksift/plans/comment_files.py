@@ -20,7 +20,7 @@ from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent
 from remarksift.operators.matching import match_fuzzy, matched_pairs
 from remarksift.operators.naive_bayes import fit_naive_bayes
 from remarksift.operators.split import train_flag
-from remarksift.session import materialize, read_table, scratch_path
+from remarksift.session import materialize, read_table, scratch_path, spread_narrow_scan
 from remarksift.sources.comment_lines import LINE_KEY, parse_comment_lines, quarantined_comment_lines
 from remarksift.sources.dictionary import parse_dictionary
 from remarksift.sources.sinks import write_features, write_predictions
@@ -29,7 +29,7 @@ MATCH_LIMIT = 2
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_comment_lines(read_table(spark, tables_dir, "comment_lines"))
+    return parse_comment_lines(spread_narrow_scan(read_table(spark, tables_dir, "comment_lines")))
 
 
 def _terms(spark: SparkSession, tables_dir: str) -> DataFrame:

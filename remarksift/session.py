@@ -67,3 +67,16 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = scratch_path(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than there are cores.
+
+    CPU-heavy text parsing runs in the scan's tasks. A large table already has
+    many more splits than cores and is returned unchanged (no shuffle); a table
+    stored as one small file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
