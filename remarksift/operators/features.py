@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remarksift.operators.matching import MatchedPairs
+from remarksift.operators.matching import MAX_BROADCAST_PAIRS, MatchedPairs
 
 from remarksift.functions.text import explode_tokens
 from remarksift.functions.vectors import empty_int_array
@@ -39,13 +39,23 @@ def presence_features(
 ) -> DataFrame:
     """``keys + carry + [term_ids]``: ascending distinct matched term indices per comment.
 
-    Every comment appears once, with ``[]`` when nothing matched. Instead of
-    joining the hits back to all comments, the comments' keys (without their
-    text) are unioned with the hits and grouped once on the key, so the only
-    shuffles are the token join and this group-by.
+    Every comment appears once, with ``[]`` when nothing matched.
+
+    When the pairs are within the broadcast bound, the comments are read once:
+    each comment's distinct tokens are looked up in the broadcast pairs (a
+    comment without tokens keeps one row) and grouped on the key, and since a
+    comment's rows sit in one task, the map-side partial aggregate leaves one
+    row per comment to shuffle. Otherwise the hits come from a shuffled join
+    and are unioned with the comments' keys (without their text) before the
+    one group-by, so only hits and keys cross the network.
     """
     carry = carry or []
-    base = comments.select(*keys, *carry, F.lit(None).cast("int").alias("term_idx"))
-    hits = comment_hits(comments, pairs, keys, carry).select(*keys, *carry, "term_idx")
-    grouped = base.unionByName(hits).groupBy(*keys, *carry).agg(F.collect_set("term_idx").alias("_ids"))
+    if pairs.rows <= MAX_BROADCAST_PAIRS:
+        tokens = comments.select(*keys, *carry, explode_tokens(F.array_distinct("tokens")).alias("token"))
+        looked_up = tokens.join(F.broadcast(pairs.pairs.select("token", "term_idx")), "token", "left")
+        grouped = looked_up.groupBy(*keys, *carry).agg(F.collect_set("term_idx").alias("_ids"))
+    else:
+        base = comments.select(*keys, *carry, F.lit(None).cast("int").alias("term_idx"))
+        hits = comment_hits(comments, pairs, keys, carry).select(*keys, *carry, "term_idx")
+        grouped = base.unionByName(hits).groupBy(*keys, *carry).agg(F.collect_set("term_idx").alias("_ids"))
     return grouped.select(*keys, *carry, F.coalesce(F.array_sort("_ids"), empty_int_array()).alias("term_ids"))
