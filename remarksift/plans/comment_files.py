@@ -21,8 +21,13 @@ from remarksift.operators.matching import match_fuzzy, matched_pairs
 from remarksift.operators.naive_bayes import fit_naive_bayes
 from remarksift.operators.split import train_flag
 from remarksift.session import materialize, read_table, scratch_path, spread_narrow_scan
-from remarksift.sources.comment_lines import LINE_KEY, parse_comment_lines, quarantined_comment_lines
-from remarksift.sources.dictionary import parse_dictionary
+from remarksift.sources.comment_lines import (
+    LINE_KEY,
+    parse_comment_lines,
+    quarantined_comment_lines,
+    read_comment_files,
+)
+from remarksift.sources.dictionary import parse_dictionary, read_dictionary_file
 from remarksift.sources.sinks import write_features, write_predictions
 
 MATCH_LIMIT = 2
@@ -84,23 +89,39 @@ def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT)
     return presence_features(lines, pairs, LINE_KEY, ["label"])
 
 
-def extract_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Labelled term-presence features for every non-quarantined line, and the features file.
+def extract_features_from(raw_lines: DataFrame, dictionary_lines: DataFrame, output_dir: str) -> DataFrame:
+    """Features of raw ``export_file, line_no, value`` lines against ``line_no, value`` terms.
 
     The features are computed once into a table; the file ``<output_dir>/features``
     holds one ``label TAB bits`` line per row, ordered by file and line.
+    Quarantined lines are written to ``<output_dir>/quarantine``.
     """
-    terms = _terms(spark, tables_dir)
+    terms = parse_dictionary(dictionary_lines)
     width = terms.count()
-    feats = line_features(_lines(spark, tables_dir), terms).select(
-        *LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features")
-    )
+    lines = parse_comment_lines(spread_narrow_scan(raw_lines))
+    feats = line_features(lines, terms).select(*LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features"))
     table = materialize(feats, "extract_features")
-    out = output_dir or scratch_path(spark, "extract_features")
-    write_features(table, os.path.join(out, "features"), order_by=LINE_KEY)
+    write_features(table, os.path.join(output_dir, "features"), order_by=LINE_KEY)
+    quarantined_comment_lines(raw_lines).write.parquet(os.path.join(output_dir, "quarantine"))
     return table
 
 
+def extract_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Labelled term-presence features for every non-quarantined line, and the features file."""
+    return extract_features_from(
+        read_table(spark, tables_dir, "comment_lines"),
+        read_table(spark, tables_dir, "dictionary_lines"),
+        output_dir or scratch_path(spark, "extract_features"),
+    )
+
+
+def extract_features_files(spark: SparkSession, dictionary_path: str, comments_path: str, output_dir: str) -> DataFrame:
+    """The feature extractor on plain files: a term file and a file or folder of comment exports."""
+    return extract_features_from(
+        read_comment_files(spark, comments_path), read_dictionary_file(spark, dictionary_path), output_dir
+    )
+
+
 def match_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many token-term pairs and line hits lie at distance 0, 1 and 2."""
     lines = _lines(spark, tables_dir).where(~F.col("malformed"))

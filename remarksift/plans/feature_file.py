@@ -7,6 +7,8 @@ slots (W is the most common line length); slot 0 is the pad after the label.
 
 from __future__ import annotations
 
+import os
+
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent, fi
 from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
 from remarksift.operators.split import train_flag
 from remarksift.session import materialize, read_table, scratch_path
-from remarksift.sources.feature_lines import DecodedFeatures, decode_feature_lines
+from remarksift.sources.feature_lines import DecodedFeatures, decode_feature_lines, read_feature_file
 from remarksift.sources.sinks import write_predictions
 
 KEY = ["line_id"]
@@ -89,8 +91,33 @@ def least_squares_training_trace(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(rows, "step int, mse double, max_abs_weight double")
 
 
+def train_and_score(lines: DataFrame, model: str, output_dir: str) -> DataFrame:
+    """Decode ``line_id, value`` feature lines, split 60/40, train ``model``, score and write.
+
+    Predictions go to ``<output_dir>/results_<model folder>``; quarantined
+    lines to ``<output_dir>/quarantine_<model>``.
+    """
+    decoded = decode_feature_lines(lines)
+    decoded.quarantine.write.parquet(os.path.join(output_dir, f"quarantine_{model}"))
+    return _score_split(decoded, model, output_dir)
+
+
+def train_and_score_file(spark: SparkSession, root: str, model: str = "least_squares") -> DataFrame:
+    """The trainer on plain files: ``<root>/features`` (a file or folder) to ``<root>/results_*``.
+
+    Line ids come from the scan order and are written once before use, so the
+    split sees the same ids in every pass.
+    """
+    lines = materialize(read_feature_file(spark, os.path.join(root, "features")), "feature_file_lines")
+    return train_and_score(lines, model, root)
+
+
 def _train_score(spark: SparkSession, tables_dir: str, model: str, output_dir: str | None) -> DataFrame:
     decoded = _decoded(spark, tables_dir)
+    return _score_split(decoded, model, output_dir or scratch_path(spark, f"train_score_{model}"))
+
+
+def _score_split(decoded: DecodedFeatures, model: str, output_dir: str) -> DataFrame:
     train, test = _split(decoded)
     width = decoded.n_slots
     if model == "naive_bayes":
@@ -98,7 +125,7 @@ def _train_score(spark: SparkSession, tables_dir: str, model: str, output_dir: s
     else:
         predict = fit_gradient_descent(train, width, HINGE if model == "linear_svm" else SQUARED).predict
     scored = materialize(test.select("line_id", predict("slots").alias("prediction"), "label"), f"train_score_{model}")
-    write_predictions(scored, output_dir or scratch_path(spark, f"train_score_{model}"), model)
+    write_predictions(scored, output_dir, model)
     return scored
 
 
