@@ -43,7 +43,7 @@ SQUARED = "squared"
 DEFAULT_REG = {HINGE: 0.01, SQUARED: 0.0}
 
 # Widest model whose least-squares statistics (W x W numbers) are gathered in one pass.
-MAX_GRAM_WIDTH = 4096
+MAX_GRAM_WIDTH = 2048
 
 
 @dataclass

@@ -63,3 +63,51 @@ def test_incremental_extraction_processes_each_file_once(spark, medium_tables, s
     expected = _rows(extract_features(spark, medium_tables, os.path.join(scratch, "out")), cols)
     assert _rows(first, cols) == expected
     assert _rows(second, cols) == expected
+
+
+def _stage_table(spark, source_tables, scratch, name, parts, key):
+    """Copy all tables but ``name``; stage ``name`` in ``parts`` chunks to land one at a time."""
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for other in ("dictionary_lines", "articles", "score_updates", "comment_lines", "feature_lines", "comments"):
+        if other != name:
+            shutil.copy(os.path.join(source_tables, f"{other}.parquet"), tables)
+    df = spark.read.parquet(os.path.join(source_tables, f"{name}.parquet"))
+    staged = os.path.join(scratch, "staged")
+    df.withColumn("_part", F.pmod(F.col(key), F.lit(parts))).write.partitionBy("_part").parquet(staged)
+    return tables, staged
+
+
+def _land_table(staged, tables, name, part):
+    target = os.path.join(tables, f"{name}.parquet")
+    os.makedirs(target, exist_ok=True)
+    for f in os.listdir(os.path.join(staged, f"_part={part}")):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(staged, f"_part={part}", f), os.path.join(target, f"p{part}-{f}"))
+
+
+def test_naive_bayes_counts_resume_across_landings(spark, small_tables, scratch):
+    from remarksift.plans import feature_file
+
+    tables, staged = _stage_table(spark, small_tables, scratch, "feature_lines", 3, "line_id")
+    state = os.path.join(scratch, "nb")
+    for part in range(3):
+        _land_table(staged, tables, "feature_lines", part)
+        counts = streams.naive_bayes_counts_stream(spark, tables, state_dir=state)
+    again = streams.naive_bayes_counts_stream(spark, tables, state_dir=state)
+    slots = {r.slot: (r.ones_label0, r.ones_label1) for r in feature_file.feature_slot_counts(spark, small_tables).collect()}
+    got = {(r.label, r.slot): r.n_ones for r in counts.collect()}
+    for slot, (zeros, ones) in slots.items():
+        assert got.get((0.0, slot), 0) == zeros and got.get((1.0, slot), 0) == ones
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, counts.collect()))
+
+
+def test_score_upserts_resume_across_landings(spark, small_tables, scratch):
+    tables, staged = _stage_table(spark, small_tables, scratch, "score_updates", 3, "comment_id")
+    state = os.path.join(scratch, "scores")
+    for part in (2, 0, 1):
+        _land_table(staged, tables, "score_updates", part)
+        merged = streams.stream_upsert_comment_scores(spark, tables, state)
+    cols = ["comment_id", "score", "scored_at", "label"]
+    expected = comment_feed.upsert_comment_scores(spark, small_tables)
+    assert _rows(merged, cols) == _rows(expected, cols)
