@@ -105,3 +105,43 @@ def test_classify_comment_lines_scores_held_out_rows(spark, small_tables, scratc
     lines = spark.read.text(os.path.join(scratch, "c", "features")).collect()
     assert len(lines) == len(rows) and all(len(line.value) == width + 1 for line in lines)
     assert spark.read.text(os.path.join(scratch, "c", "results_logistic")).count() == len(out)
+
+
+def _feed_vectors(spark, tables):
+    current = comment_feed.current_comments(spark, tables)
+    feats = comment_feed.comment_features(current, comment_feed._terms(spark, tables))
+    return {r.comment_id: (r.label, [j + 1 for j in r.term_ids]) for r in feats.collect()}
+
+
+def test_feed_naive_bayes_jobs_match_numpy(spark, small_tables, scratch):
+    vectors = _feed_vectors(spark, small_tables)
+    width = comment_feed._terms(spark, small_tables).count() + 1
+    rated = {c: v for c, v in vectors.items() if v[0] is not None}
+    model = numpy_bayes(dense([v[1] for v in rated.values()], width), [float(v[0]) for v in rated.values()])
+    unrated = {r.comment_id: r.prediction for r in comment_feed.classify_unscored_comments(spark, small_tables).collect()}
+    assert set(unrated) == {c for c, v in vectors.items() if v[0] is None}
+    for c, p in unrated.items():
+        assert p == model(dense([vectors[c][1]], width)[0])
+    scored = comment_feed.train_score_comments(spark, small_tables, scratch).collect()
+    held = {r.comment_id for r in scored}
+    train = [rated[c] for c in rated if c not in held]
+    split_model = numpy_bayes(dense([v[1] for v in train], width), [float(v[0]) for v in train])
+    for r in scored:
+        assert r.label == float(rated[r.comment_id][0])
+        assert r.prediction == split_model(dense([rated[r.comment_id][1]], width)[0])
+
+
+def test_model_jobs_on_all_lines_match_numpy(spark, small_tables):
+    decoded = feature_file._decoded(spark, small_tables)
+    rows = [(r.label, r.term_ids) for r in decoded.vectors.collect()]
+    x = dense([r[1] for r in rows], decoded.n_slots)
+    y = [r[0] for r in rows]
+    svm = {r.slot: r.weight for r in feature_file.linear_svm_model(spark, small_tables).collect()}
+    assert np.allclose([svm[j] for j in range(decoded.n_slots)], numpy_descent(x, y, True), rtol=1e-9, atol=1e-12)
+    ls = {r.slot: r.weight for r in feature_file.least_squares_model(spark, small_tables).collect()}
+    w = numpy_descent(x, y, False)
+    assert np.allclose([ls[j] for j in range(decoded.n_slots)], w, rtol=1e-9, atol=1e-12)
+    trace = {r.step: r for r in feature_file.least_squares_training_trace(spark, small_tables).collect()}
+    assert sorted(trace) == list(range(1, 101))
+    assert trace[100].mse == pytest.approx(float(((x @ w - np.asarray(y)) ** 2).mean()), rel=1e-9)
+    assert trace[100].max_abs_weight == pytest.approx(float(np.abs(w).max()), rel=1e-12)
