@@ -58,19 +58,28 @@ def _worth_counts() -> list:
     ]
 
 
-def comment_features(comments: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT) -> DataFrame:
-    """``comment_id, version, label, term_ids`` for feed rows (one row per input row key).
+def comment_features(
+    comments: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT, carry: list[str] | None = None
+) -> DataFrame:
+    """``comment_id, version, label, term_ids`` (plus ``carry`` columns) for feed rows.
 
     label is null for an unrated comment; null or empty text gives ``[]``.
+    The tokenized rows are written once to the shared folder, so the matcher's
+    vocabulary and the feature assembly read them instead of re-running the
+    plan that produced ``comments`` (for current comments, a shuffle of all
+    the text) and the tokenizer.
     """
+    carry = carry or []
     rows = comments.select(
         *VERSION_KEY,
+        *carry,
         label_from_score("score").alias("label"),
         F.coalesce(tokenize("text"), empty_string_array()).alias("tokens"),
     )
+    rows = materialize(rows, "comment_tokens")
     tokens = rows.select(explode_tokens("tokens").alias("token")).where(F.col("token").isNotNull())
     pairs = matched_pairs(tokens, terms, limit)
-    return presence_features(rows, pairs, VERSION_KEY, ["label"])
+    return presence_features(rows, pairs, VERSION_KEY, ["label", *carry])
 
 
 # ---------------------------------------------------------------- merging the feed
@@ -317,10 +326,9 @@ def _current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_coverage_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per portal section: share of current comments with at least one dictionary term."""
-    current = _current(spark, tables_dir)
-    feats = comment_features(current, _terms(spark, tables_dir)).select("comment_id", "term_ids")
+    feats = comment_features(_current(spark, tables_dir), _terms(spark, tables_dir), carry=["article_id"])
     articles = read_table(spark, tables_dir, "articles").where(F.col("section").isNotNull()).select("article_id", "section")
-    placed = current.select("comment_id", "article_id").join(articles, "article_id").join(feats, "comment_id")
+    placed = feats.join(articles, "article_id")
     counts = placed.groupBy("section").agg(
         F.count("*").alias("n_comments"), F.count(F.when(F.size("term_ids") > 0, 1)).alias("n_matched")
     )
@@ -331,11 +339,9 @@ def article_top_terms(spark: SparkSession, tables_dir: str, top: int = 5) -> Dat
     """Per article, the ``top`` dictionary terms present in the most of its current comments."""
     current = _current(spark, tables_dir).where(F.col("article_id").isNotNull())
     terms = _terms(spark, tables_dir)
-    feats = comment_features(current, terms).select("comment_id", "term_ids")
+    feats = comment_features(current, terms, carry=["article_id"])
     counts = (
-        current.select("comment_id", "article_id")
-        .join(feats, "comment_id")
-        .select("article_id", F.explode("term_ids").alias("term_idx"))
+        feats.select("article_id", F.explode("term_ids").alias("term_idx"))
         .groupBy("article_id", "term_idx")
         .agg(F.count("*").alias("n_comments"))
     )
