@@ -1,7 +1,7 @@
 """Command line for the two batch programs.
 
     python -m remarksift.cli extract <term file> <comments file or folder> <output folder>
-    python -m remarksift.cli train <root folder> [least_squares|naive_bayes|linear_svm]
+    python -m remarksift.cli train <root folder> [least_squares|naive_bayes|linear_svm] [gd|ml]
 
 ``extract`` writes ``<output>/features`` (one ``label TAB bits`` line per comment)
 and ``<output>/quarantine``; ``train`` reads ``<root>/features``, splits it
@@ -26,10 +26,11 @@ def main(argv: list[str]) -> int:
         n = extract_features_files(spark, argv[1], argv[2], argv[3]).count()
         print(f"{n} feature lines written to {argv[3]}")
         return 0
-    if len(argv) in (2, 3) and argv[0] == "train":
+    if len(argv) in (2, 3, 4) and argv[0] == "train":
         spark = SparkSession.builder.appName("remarksift-train").getOrCreate()
-        model = argv[2] if len(argv) == 3 else "least_squares"
-        n = train_and_score_file(spark, argv[1], model).count()
+        model = argv[2] if len(argv) >= 3 else "least_squares"
+        solver = argv[3] if len(argv) == 4 else "gd"
+        n = train_and_score_file(spark, argv[1], model, solver).count()
         print(f"{n} held-out predictions written under {argv[1]}")
         return 0
     print(USAGE, file=sys.stderr)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from remarksift.operators.ml_solvers import fit_and_score
 from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent, fit_gradient_descent_many
 from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
 from remarksift.operators.split import train_flag
@@ -91,25 +92,32 @@ def least_squares_training_trace(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(rows, "step int, mse double, max_abs_weight double")
 
 
-def train_and_score(lines: DataFrame, model: str, output_dir: str) -> DataFrame:
+def train_and_score(lines: DataFrame, model: str, output_dir: str, solver: str = "gd") -> DataFrame:
     """Decode ``line_id, value`` feature lines, split 60/40, train ``model``, score and write.
 
-    Predictions go to ``<output_dir>/results_<model folder>``; quarantined
-    lines to ``<output_dir>/quarantine_<model>``.
+    ``solver`` is ``gd`` (100 fixed gradient steps, or counts for naive Bayes)
+    or ``ml`` (Spark ML's estimators, fitted to convergence). Predictions go to
+    ``<output_dir>/results_<model folder>``; quarantined lines to
+    ``<output_dir>/quarantine_<model>``.
     """
     decoded = decode_feature_lines(lines)
     decoded.quarantine.write.parquet(os.path.join(output_dir, f"quarantine_{model}"))
+    if solver == "ml":
+        train, test = _split(decoded)
+        scored = materialize(fit_and_score(train, test, decoded.n_slots, model, KEY), f"train_score_{model}")
+        write_predictions(scored, output_dir, model)
+        return scored
     return _score_split(decoded, model, output_dir)
 
 
-def train_and_score_file(spark: SparkSession, root: str, model: str = "least_squares") -> DataFrame:
+def train_and_score_file(spark: SparkSession, root: str, model: str = "least_squares", solver: str = "gd") -> DataFrame:
     """The trainer on plain files: ``<root>/features`` (a file or folder) to ``<root>/results_*``.
 
     Line ids come from the scan order and are written once before use, so the
     split sees the same ids in every pass.
     """
     lines = materialize(read_feature_file(spark, os.path.join(root, "features")), "feature_file_lines")
-    return train_and_score(lines, model, root)
+    return train_and_score(lines, model, root, solver)
 
 
 def _train_score(spark: SparkSession, tables_dir: str, model: str, output_dir: str | None) -> DataFrame:

@@ -33,3 +33,15 @@ def test_file_programs_round_trip(spark, small_tables, scratch):
     written = spark.read.text(os.path.join(out, "results_bayes"))
     assert written.count() == scored.count() > 0
     assert written.where(~F.col("value").rlike(r"^\((0|1)\.0,(0|1)\.0\)$")).count() == 0
+
+
+def test_spark_ml_solvers_score_the_same_held_out_lines(spark, small_tables, scratch):
+    from remarksift.session import read_table as read
+
+    lines = read(spark, small_tables, "feature_lines")
+    exact = feature_file.train_and_score(lines, "naive_bayes", os.path.join(scratch, "gd"))
+    fitted = feature_file.train_and_score(lines, "naive_bayes", os.path.join(scratch, "ml"), solver="ml")
+    assert sorted(map(tuple, exact.collect())) == sorted(map(tuple, fitted.collect()))
+    for model in ("linear_svm", "least_squares"):
+        out = feature_file.train_and_score(lines, model, os.path.join(scratch, model), solver="ml")
+        assert {r.line_id for r in out.collect()} == {r.line_id for r in exact.collect()}
