@@ -121,12 +121,14 @@ def label_flips_from_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_score_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rating snapshots whose comment has not reached the feed yet."""
-    updates = read_table(spark, tables_dir, "score_updates")
-    known = _comments(spark, tables_dir).select("comment_id")
-    return updates.join(known, "comment_id", "left_anti").dropDuplicates(["comment_id", "observed_at"]).select(
-        "comment_id", "observed_at", "score"
-    )
+    """Rating snapshots whose comment has not reached the feed yet.
+
+    Both sides collapse their copies (map-side) before the anti-join, so a
+    comment delivered or rated many times is one row on each side.
+    """
+    updates = read_table(spark, tables_dir, "score_updates").dropDuplicates(["comment_id", "observed_at"])
+    known = _comments(spark, tables_dir).select("comment_id").distinct()
+    return updates.join(known, "comment_id", "left_anti").select("comment_id", "observed_at", "score")
 
 
 def comment_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
