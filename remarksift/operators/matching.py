@@ -117,8 +117,10 @@ def match_fuzzy(
     (band while the dictionary is within ``MAX_BROADCAST_TERMS`` rows).
     """
     vocab = vocabulary(tokens)
-    if method == "auto":
+    if method in ("auto", "band"):
         size = terms.count() if n_terms is None else n_terms
+        if method == "band" and size > MAX_BROADCAST_TERMS:
+            raise ValueError(f"{size} terms exceed the broadcast bound of {MAX_BROADCAST_TERMS}; use method='deletion'")
         method = "band" if size <= MAX_BROADCAST_TERMS else "deletion"
     if method == "band":
         return _band_plan(vocab, terms, limit, fold_free_pairs)

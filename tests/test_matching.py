@@ -113,3 +113,12 @@ def test_real_vocabulary_agrees_with_brute_force(spark, small_tables):
     expected = brute_force(tokens, terms, 2)
     assert run(spark, tokens, terms, 2, "band") == expected
     assert run(spark, tokens, terms, 2, "deletion") == expected
+
+
+def test_band_plan_refuses_a_dictionary_over_the_broadcast_bound(spark, monkeypatch):
+    from remarksift.operators import matching
+
+    monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 1)
+    with pytest.raises(ValueError):
+        run(spark, ["AB"], [(0, "AB"), (1, "AC")], method="band")
+    assert run(spark, ["AB"], [(0, "AB"), (1, "AC")], method="auto") == {("AB", 0, "AB", 0), ("AB", 1, "AC", 1)}
