@@ -401,3 +401,25 @@ def train_score_comments(spark: SparkSession, tables_dir: str, output_dir: str |
     return scored
 
 
+
+
+def author_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nicknames of current comments that differ only in case or surrounding spaces.
+
+    One row per normalized nickname (trimmed, lower-cased) written in two or
+    more ways: the variants as typed, ascending, and the comments under them.
+    Exact per-nickname counts come first (map-side combined), so a nickname
+    with millions of comments reaches the second step as one row.
+    """
+    per_author = (
+        _current(spark, tables_dir)
+        .where(F.col("author").isNotNull())
+        .groupBy("author")
+        .agg(F.count("*").alias("n"))
+    )
+    grouped = per_author.groupBy(F.lower(F.trim("author")).alias("normalized")).agg(
+        F.count("*").cast("int").alias("n_variants"),
+        F.array_sort(F.collect_list("author")).alias("variants"),
+        F.sum("n").cast("long").alias("n_comments"),
+    )
+    return grouped.where(F.col("n_variants") >= 2)

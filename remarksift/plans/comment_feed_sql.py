@@ -134,3 +134,9 @@ APPROX_TOP_TOKENS_SQL = f"""WITH {CURRENT_CTE}, counts AS (
   SELECT token, count(*) AS n_estimate FROM (SELECT unnest({tokens_sql('text')}) AS token FROM current) GROUP BY token)
 SELECT CAST(row_number() OVER (ORDER BY n_estimate DESC, token) AS INTEGER) AS rank, token, n_estimate
 FROM counts ORDER BY n_estimate DESC, token LIMIT 100"""
+
+AUTHOR_ALIASES_SQL = f"""WITH {CURRENT_CTE}, per_author AS (
+  SELECT author, count(*) AS n FROM current WHERE author IS NOT NULL GROUP BY author)
+SELECT lower(trim(author)) AS normalized, CAST(count(*) AS INTEGER) AS n_variants,
+       list_sort(list(author)) AS variants, sum(n) AS n_comments
+FROM per_author GROUP BY lower(trim(author)) HAVING count(*) >= 2"""
