@@ -74,8 +74,9 @@ def comment_features(
         *VERSION_KEY,
         *carry,
         label_from_score("score").alias("label"),
-        F.coalesce(tokenize("text"), empty_string_array()).alias("tokens"),
+        F.array_distinct(F.coalesce(tokenize("text"), empty_string_array())).alias("tokens"),
     )
+    # Only which tokens occur matters for presence, so each comment keeps its distinct tokens.
     rows = materialize(rows, "comment_tokens")
     tokens = rows.select(explode_tokens("tokens").alias("token")).where(F.col("token").isNotNull())
     pairs = matched_pairs(tokens, terms, limit)
