@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remarksift.functions.text import empty_string_array, label_from_score, parse_integer_field, tokenize
+from remarksift.sources.lines import numbered_lines
 
 LINE_KEY = ["export_file", "line_no"]
 
@@ -71,19 +72,9 @@ def quarantined_comment_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_comment_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scan exported comment files into ``export_file, line_no, value``.
+    """Scan exported comment files (a file or a folder) into ``export_file, line_no, value``.
 
-    Each export file is bounded in size, so a file is read whole by one task
-    and split at line feeds there; line numbers are exact and no global sort is
-    needed. One final line feed ends the last line rather than starting a new
-    one. A CR is ordinary text.
+    Files are read in parallel splits and numbered per file (see
+    :mod:`remarksift.sources.lines`). A CR is ordinary text.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("export_file"),
-        F.regexp_replace("value", r"\n\z", "").alias("body"),
-        F.col("value").alias("_raw"),
-    )
-    return raw.select(
-        "export_file",
-        F.posexplode(F.when(F.col("_raw") == "", F.array()).otherwise(F.split("body", "\n", -1))),
-    ).select("export_file", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("value"))
+    return numbered_lines(spark, path).select(F.col("file_name").alias("export_file"), "line_no", "value")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remarksift.sources.lines import numbered_lines
+
 
 def parse_dictionary(lines: DataFrame) -> DataFrame:
     """``term_idx int, term string`` from ``line_no`` (1-based) and ``value``."""
@@ -21,7 +23,4 @@ def parse_dictionary(lines: DataFrame) -> DataFrame:
 
 def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
     """Scan a term file into ``line_no, value``; one final line feed is not a blank term."""
-    raw = spark.read.text(path, wholetext=True).select(F.regexp_replace("value", r"\n\z", "").alias("body"))
-    return raw.select(F.posexplode(F.split("body", "\n", -1))).select(
-        (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("value")
-    )
+    return numbered_lines(spark, path).select(F.col("line_no").cast("int").alias("line_no"), "value")

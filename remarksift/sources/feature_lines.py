@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remarksift.functions.vectors import ones_positions
+from remarksift.sources.lines import numbered_lines
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def decode_feature_lines(lines: DataFrame, width: int | None = None) -> DecodedF
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
     """Scan a features file or folder into ``line_id, value``.
 
-    line_id rises in file order within one scan; it is materialized by the
-    caller before it is joined on.
+    line_id is the 1-based line number running through the files in path
+    order, so it is unique and rises in file order.
     """
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
+    return numbered_lines(spark, path, across_files=True).select(F.col("line_no").alias("line_id"), "value")

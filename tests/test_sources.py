@@ -119,3 +119,29 @@ def test_predictions_are_written_once(spark, scratch):
     assert sorted(r.value for r in spark.read.text(path).collect()) == ["(0.25,1.0)", "(1.0,0.0)"]
     with pytest.raises(Exception):
         write_predictions(df, scratch, "naive_bayes")
+
+
+def test_lines_are_numbered_across_many_splits(spark, scratch):
+    from remarksift.sources.lines import numbered_lines
+
+    folder = os.path.join(scratch, "many")
+    os.makedirs(folder)
+    expected = {}
+    for k in range(3):
+        values = [f"{k}\tline {i} " + "x" * (i % 50) + ("\r" if i % 7 == 0 else "") for i in range(4000)]
+        values[5] = ""
+        with open(os.path.join(folder, f"part-{k}.tsv"), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(values) + "\n")
+        expected.update({(f"part-{k}.tsv", i + 1): v for i, v in enumerate(values)})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = numbered_lines(spark, folder)
+        assert df.rdd.getNumPartitions() > 3
+        got = {(r.file_name, r.line_no): r.value for r in df.collect()}
+        running = numbered_lines(spark, folder, across_files=True)
+        ids = sorted(r.line_no for r in running.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
+    assert ids == list(range(1, 12001))
