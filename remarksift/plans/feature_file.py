@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import os
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remarksift.operators.ml_solvers import fit_and_score
 from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent, fit_gradient_descent_many
+from remarksift.operators.ml_solvers import fit_and_score
 from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
 from remarksift.operators.split import train_flag
 from remarksift.session import materialize, read_table, scratch_path
@@ -113,8 +112,8 @@ def train_and_score(lines: DataFrame, model: str, output_dir: str, solver: str =
 def train_and_score_file(spark: SparkSession, root: str, model: str = "least_squares", solver: str = "gd") -> DataFrame:
     """The trainer on plain files: ``<root>/features`` (a file or folder) to ``<root>/results_*``.
 
-    Line ids come from the scan order and are written once before use, so the
-    split sees the same ids in every pass.
+    Line ids are the line numbers through the files. The lines are written once
+    to the shared folder, so decoding, splitting and scoring read one copy.
     """
     lines = materialize(read_feature_file(spark, os.path.join(root, "features")), "feature_file_lines")
     return train_and_score(lines, model, root, solver)
