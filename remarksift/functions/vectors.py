@@ -61,6 +61,11 @@ def weights_literal(weights: Sequence[float]) -> Column:
     return F.split(F.lit(text), ",").cast("array<double>") if weights else F.array().cast("array<double>")
 
 
+# Widest model whose weights travel inside the plan as one literal array; wider
+# models are scored by joining each row's set slots to a weights table.
+MAX_LITERAL_WEIGHTS = 100_000
+
+
 def _decimal(x: float) -> str:
     x = float(x)
     if x != x:

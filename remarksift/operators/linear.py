@@ -35,7 +35,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remarksift.functions.vectors import sparse_dot, weights_literal
+from remarksift.functions.vectors import MAX_LITERAL_WEIGHTS, sparse_dot, weights_literal
 from remarksift.session import reliable_checkpoint
 
 HINGE = "hinge"
@@ -58,6 +58,27 @@ class LinearModel:
         """``w.x`` for a vector given by its set slots."""
         return sparse_dot(slots, weights_literal(self.weights))
 
+    def with_prediction(self, df: DataFrame, keys: list[str], slots: str = "slots", name: str = "prediction") -> DataFrame:
+        """``df`` plus each row's prediction.
+
+        Within ``MAX_LITERAL_WEIGHTS`` slots the weights ride in the plan as a
+        literal and scoring is narrow; wider models join each row's set slots
+        to a (slot, weight) table and sum per row key.
+        """
+        if len(self.weights) <= MAX_LITERAL_WEIGHTS:
+            return df.withColumn(name, self.predict(slots))
+        spark = df.sparkSession
+        table = spark.createDataFrame([(j, float(w)) for j, w in enumerate(self.weights)], "_slot int, _w double")
+        margins = (
+            df.select(*keys, F.explode(slots).alias("_slot"))
+            .join(table, "_slot")
+            .groupBy(*keys)
+            .agg(F.sum("_w").alias("_m"))
+        )
+        m = F.coalesce(F.col("_m"), F.lit(0.0))
+        out = F.when(m > 0, 1.0).otherwise(0.0) if self.loss == HINGE else m
+        return df.join(margins, keys, "left").withColumn(name, out).drop("_m")
+
     def predict(self, slots: Column | str) -> Column:
         """SVM: 1.0 when ``w.x > 0`` else 0.0. Least squares: the raw ``w.x``."""
         m = self.margin(slots)

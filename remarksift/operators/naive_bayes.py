@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remarksift.functions.vectors import sparse_dot, weights_literal
+from remarksift.functions.vectors import MAX_LITERAL_WEIGHTS, sparse_dot, weights_literal
 
 
 def slot_counts(train: DataFrame) -> DataFrame:
@@ -72,6 +72,31 @@ class NaiveBayesModel:
             thetas[-1].append(r["log_theta"])
         return cls(tuple(labels), tuple(priors), tuple(tuple(t) for t in thetas))
 
+    @property
+    def width(self) -> int:
+        return len(self.log_theta[0]) if self.log_theta else 0
+
+    def with_prediction(self, df: DataFrame, keys: list[str], slots: str = "slots", name: str = "prediction") -> DataFrame:
+        """``df`` plus the predicted label of each row's vector.
+
+        Within ``MAX_LITERAL_WEIGHTS`` slots the parameters ride in the plan as
+        literals and scoring is narrow. Wider models join each row's set slots
+        to a (slot, label, log_theta) table and pick the best label per row key.
+        """
+        if self.width <= MAX_LITERAL_WEIGHTS or not self.labels:
+            return df.withColumn(name, self.predict(slots))
+        spark = df.sparkSession
+        theta = spark.createDataFrame(
+            [(j, lab, float(t)) for lab, row in zip(self.labels, self.log_theta) for j, t in enumerate(row)],
+            "_slot int, _label double, _v double",
+        )
+        classes = F.array(*[F.struct(F.lit(lab).alias("_label"), F.lit(p).alias("_v")) for lab, p in zip(self.labels, self.log_prior)])
+        priors = df.select(*keys, F.explode(classes).alias("_c")).select(*keys, "_c._label", "_c._v")
+        present = df.select(*keys, F.explode(slots).alias("_slot")).join(theta, "_slot").select(*keys, "_label", "_v")
+        scores = priors.unionByName(present).groupBy(*keys, "_label").agg(F.sum("_v").alias("_score"))
+        best = scores.groupBy(*keys).agg(F.max(F.struct("_score", (-F.col("_label")).alias("_neg"))).alias("_best"))
+        return df.join(best.select(*keys, (-F.col("_best._neg")).cast("double").alias(name)), keys, "left")
+
     def predict(self, slots: Column | str) -> Column:
         """The predicted label for a vector given by its set slots (null without labels)."""
         if not self.labels:

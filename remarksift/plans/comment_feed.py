@@ -386,7 +386,7 @@ def classify_unscored_comments(spark: SparkSession, tables_dir: str) -> DataFram
     feats = materialize(comment_features(_current(spark, tables_dir), terms), "classify_unscored_comments")
     model = fit_naive_bayes(_rated_vectors(feats.where(F.col("label").isNotNull())), width)
     unrated = feats.where(F.col("label").isNull()).select("comment_id", shift("term_ids", 1).alias("slots"))
-    return unrated.select("comment_id", model.predict("slots").alias("prediction"))
+    return model.with_prediction(unrated, ["comment_id"]).select("comment_id", "prediction")
 
 
 def train_score_comments(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -396,7 +396,8 @@ def train_score_comments(spark: SparkSession, tables_dir: str, output_dir: str |
     feats = comment_features(_current(spark, tables_dir), terms).where(F.col("label").isNotNull())
     rows = materialize(_rated_vectors(feats).withColumn("is_train", train_flag(["comment_id"])), "train_score_comments")
     model = fit_naive_bayes(rows.where("is_train"), width)
-    scored = rows.where(~F.col("is_train")).select("comment_id", model.predict("slots").alias("prediction"), "label")
+    held_out = rows.where(~F.col("is_train"))
+    scored = model.with_prediction(held_out, ["comment_id"]).select("comment_id", "prediction", "label")
     scored = materialize(scored, "train_score_comments")
     write_predictions(scored, output_dir or scratch_path(spark, "train_score_comments"), "naive_bayes")
     return scored

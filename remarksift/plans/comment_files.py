@@ -249,20 +249,20 @@ def classify_comment_lines(
     flagged = rows.withColumn("is_train", train_flag(LINE_KEY))
     train = flagged.where("is_train")
     test = flagged.where(~F.col("is_train"))
-    prediction = fit_line_model(train, width, model)
-    scored = test.select(*LINE_KEY, prediction("slots").alias("prediction"), "label")
+    fitted = fit_line_model(train, width, model)
+    scored = fitted.with_prediction(test, LINE_KEY).select(*LINE_KEY, "prediction", "label")
     scored = materialize(scored, "classify_comment_lines")
     write_predictions(scored, out, model)
     return scored
 
 
 def fit_line_model(train: DataFrame, width: int, model: str):
-    """Fit one of the three models on ``label, slots`` rows; return its prediction expression."""
+    """Fit one of the three models on ``label, slots`` rows."""
     if model == "naive_bayes":
-        return fit_naive_bayes(train, width).predict
+        return fit_naive_bayes(train, width)
     if model == "linear_svm":
-        return fit_gradient_descent(train, width, HINGE).predict
+        return fit_gradient_descent(train, width, HINGE)
     if model == "least_squares":
-        return fit_gradient_descent(train, width, SQUARED).predict
+        return fit_gradient_descent(train, width, SQUARED)
     raise ValueError(f"unknown model: {model}")
 

@@ -128,10 +128,11 @@ def _score_split(decoded: DecodedFeatures, model: str, output_dir: str) -> DataF
     train, test = _split(decoded)
     width = decoded.n_slots
     if model == "naive_bayes":
-        predict = NaiveBayesModel.from_parameters(naive_bayes_parameters(train, width)).predict
+        fitted = NaiveBayesModel.from_parameters(naive_bayes_parameters(train, width))
     else:
-        predict = fit_gradient_descent(train, width, HINGE if model == "linear_svm" else SQUARED).predict
-    scored = materialize(test.select("line_id", predict("slots").alias("prediction"), "label"), f"train_score_{model}")
+        fitted = fit_gradient_descent(train, width, HINGE if model == "linear_svm" else SQUARED)
+    scored = fitted.with_prediction(test, KEY).select("line_id", "prediction", "label")
+    scored = materialize(scored, f"train_score_{model}")
     write_predictions(scored, output_dir, model)
     return scored
 
@@ -158,13 +159,10 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     width = decoded.n_slots
     nb = NaiveBayesModel.from_parameters(naive_bayes_parameters(train, width))
     svm, ls = fit_gradient_descent_many(train, width, [HINGE, SQUARED])
-    return test.select(
-        "line_id",
-        "label",
-        nb.predict("slots").alias("naive_bayes"),
-        svm.predict("slots").alias("svm"),
-        ls.predict("slots").alias("least_squares"),
-    )
+    scored = nb.with_prediction(test, KEY, name="naive_bayes")
+    scored = svm.with_prediction(scored, KEY, name="svm")
+    scored = ls.with_prediction(scored, KEY, name="least_squares")
+    return scored.select("line_id", "label", "naive_bayes", "svm", "least_squares")
 
 
 def model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,9 +172,7 @@ def model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     width = decoded.n_slots
     nb = NaiveBayesModel.from_parameters(naive_bayes_parameters(train, width))
     svm = fit_gradient_descent(train, width, HINGE)
-    scored = test.select(
-        "label", nb.predict("slots").alias("naive_bayes"), svm.predict("slots").alias("linear_svm")
-    )
+    scored = svm.with_prediction(nb.with_prediction(test, KEY, name="naive_bayes"), KEY, name="linear_svm")
     long = scored.select(
         "label",
         F.explode(

@@ -176,7 +176,8 @@ def stream_classify_comments(spark: SparkSession, tables_dir: str, state_dir: st
     def classify(batch: DataFrame, batch_id: int) -> None:
         terms = parse_dictionary(batch.sparkSession.read.parquet(dictionary_path))
         feats = comment_features(batch, terms)
-        out = feats.select(*VERSION_KEY, model.predict(shift("term_ids", 1)).alias("prediction"))
+        vectors = feats.select(*VERSION_KEY, shift("term_ids", 1).alias("slots"))
+        out = model.with_prediction(vectors, VERSION_KEY).select(*VERSION_KEY, "prediction")
         write_batch(out, table, batch_id)
 
     run_to_end(src.writeStream.foreachBatch(classify), checkpoint)

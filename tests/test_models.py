@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent, fit_gradient_descent_many
 from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
@@ -119,3 +120,22 @@ def test_model_metrics_agree_with_confusion_counts(spark, small_tables):
         tp, fp, fn = c[(1.0, 1.0)], c[(0.0, 1.0)], c[(1.0, 0.0)]
         assert r.precision == pytest.approx(tp / (tp + fp)) if tp + fp else r.precision is None
         assert r.recall == pytest.approx(tp / (tp + fn)) if tp + fn else r.recall is None
+
+
+def test_wide_models_score_by_join_exactly_as_by_literal(spark, train, monkeypatch):
+    from remarksift.operators import linear, naive_bayes
+
+    keyed = train.withColumn("row", F.monotonically_increasing_id())
+    keyed = keyed.union(spark.createDataFrame([(1.0, [], 99)], "label double, slots array<int>, row long")).cache()
+    nb = NaiveBayesModel.from_parameters(naive_bayes_parameters(train, 6))
+    svm, ls = fit_gradient_descent_many(train, 6, [HINGE, SQUARED], iterations=3)
+    narrow = {}
+    for name, model in (("nb", nb), ("svm", svm), ("ls", ls)):
+        narrow[name] = {r.row: r.prediction for r in model.with_prediction(keyed, ["row"]).collect()}
+    monkeypatch.setattr(naive_bayes, "MAX_LITERAL_WEIGHTS", 1)
+    monkeypatch.setattr(linear, "MAX_LITERAL_WEIGHTS", 1)
+    for name, model in (("nb", nb), ("svm", svm), ("ls", ls)):
+        wide = {r.row: r.prediction for r in model.with_prediction(keyed, ["row"]).collect()}
+        assert wide.keys() == narrow[name].keys()
+        for k in wide:
+            assert wide[k] == pytest.approx(narrow[name][k], rel=1e-12, abs=1e-12)
