@@ -83,9 +83,12 @@ def comment_term_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comment_hits(lines, pairs, LINE_KEY)
 
 
-def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT) -> DataFrame:
-    """``export_file, line_no, label, term_ids`` for parsed comment lines."""
-    pairs = matched_pairs(_token_rows(lines), terms, limit)
+def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT, n_terms: int | None = None) -> DataFrame:
+    """``export_file, line_no, label, term_ids`` for parsed comment lines.
+
+    ``n_terms`` is the dictionary size when the caller has counted it already.
+    """
+    pairs = matched_pairs(_token_rows(lines), terms, limit, n_terms=n_terms)
     return presence_features(lines, pairs, LINE_KEY, ["label"])
 
 
@@ -99,7 +102,9 @@ def extract_features_from(raw_lines: DataFrame, dictionary_lines: DataFrame, out
     terms = parse_dictionary(dictionary_lines)
     width = terms.count()
     lines = parse_comment_lines(spread_narrow_scan(raw_lines))
-    feats = line_features(lines, terms).select(*LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features"))
+    feats = line_features(lines, terms, n_terms=width).select(
+        *LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features")
+    )
     table = materialize(feats, "extract_features")
     write_features(table, os.path.join(output_dir, "features"), order_by=LINE_KEY)
     quarantined_comment_lines(raw_lines).write.parquet(os.path.join(output_dir, "quarantine"))

@@ -41,7 +41,7 @@ def process_files(spark: SparkSession, lines: DataFrame, terms: DataFrame, files
     """Extract features for ``files`` and record them as processed."""
     width = terms.count()
     chosen = lines.where(F.col("export_file").isin(files))
-    feats = line_features(parse_comment_lines(chosen), terms).select(
+    feats = line_features(parse_comment_lines(chosen), terms, n_terms=width).select(
         *LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features")
     )
     (
