@@ -22,6 +22,11 @@ from remarksift.sources.sinks import write_predictions
 
 KEY = ["line_id"]
 
+# Decimal places of reported log-probabilities. Logarithms differ in the last
+# bit between math libraries; at this precision reports agree across engines,
+# and mathematically equal log-ratios compare equal when slots are ranked.
+REPORT_DECIMALS = 9
+
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DecodedFeatures:
     return decode_feature_lines(read_table(spark, tables_dir, "feature_lines"))
@@ -52,9 +57,15 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Naive Bayes parameters per label and slot, trained on all usable lines."""
+    """Naive Bayes parameters per label and slot, trained on all usable lines (9 decimals)."""
     decoded = _decoded(spark, tables_dir)
-    return naive_bayes_parameters(_rows(decoded), decoded.n_slots)
+    params = naive_bayes_parameters(_rows(decoded), decoded.n_slots)
+    return params.select(
+        "label",
+        "slot",
+        F.round("log_prior", REPORT_DECIMALS).alias("log_prior"),
+        F.round("log_theta", REPORT_DECIMALS).alias("log_theta"),
+    )
 
 
 def _weights_frame(spark: SparkSession, weights: list[float]) -> DataFrame:
@@ -193,13 +204,15 @@ def model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def naive_bayes_top_terms(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
-    """The slots that most favour each class: rank by log_theta(1) - log_theta(0)."""
-    params = naive_bayes_model(spark, tables_dir)
-    ratio = params.groupBy("slot").agg(
-        (F.max(F.when(F.col("label") == 1.0, F.col("log_theta"))) - F.max(F.when(F.col("label") == 0.0, F.col("log_theta")))).alias(
-            "log_ratio"
-        )
-    ).where(F.col("log_ratio").isNotNull())
+    """The slots that most favour each class: rank by log_theta(1) - log_theta(0) (9 decimals)."""
+    decoded = _decoded(spark, tables_dir)
+    params = naive_bayes_parameters(_rows(decoded), decoded.n_slots)
+    difference = F.max(F.when(F.col("label") == 1.0, F.col("log_theta"))) - F.max(F.when(F.col("label") == 0.0, F.col("log_theta")))
+    ratio = (
+        params.groupBy("slot")
+        .agg(F.round(difference, REPORT_DECIMALS).alias("log_ratio"))
+        .where(F.col("log_ratio").isNotNull())
+    )
     worth = ratio.select(F.lit("worth").alias("direction"), "slot", "log_ratio", F.row_number().over(
         Window.orderBy(F.desc("log_ratio"), "slot")).alias("rank"))
     worthless = ratio.select(F.lit("worthless").alias("direction"), "slot", "log_ratio", F.row_number().over(

@@ -33,7 +33,7 @@ _NB_CTE = f"""{_WIDTH_CTE}, classes AS (
   FROM grid g CROSS JOIN totals t LEFT JOIN ones o USING (label, slot)
 )"""
 
-NAIVE_BAYES_MODEL_SQL = f"WITH {_NB_CTE} SELECT label, slot, log_prior, log_theta FROM params"
+NAIVE_BAYES_MODEL_SQL = f"WITH {_NB_CTE} SELECT label, slot, round(log_prior, 9) AS log_prior, round(log_theta, 9) AS log_theta FROM params"
 
 FEATURE_SLOT_COUNTS_SQL = f"""WITH {_WIDTH_CTE}, ones AS (
   SELECT unnest(term_ids) AS slot, label FROM vectors)
@@ -44,7 +44,7 @@ FROM (SELECT unnest(range(0, (SELECT w - 1 FROM width))) AS slot) s LEFT JOIN on
 GROUP BY s.slot"""
 
 NAIVE_BAYES_TOP_TERMS_SQL = f"""WITH {_NB_CTE}, ratio AS (
-  SELECT slot, max(log_theta) FILTER (WHERE label = 1.0) - max(log_theta) FILTER (WHERE label = 0.0) AS log_ratio
+  SELECT slot, round(max(log_theta) FILTER (WHERE label = 1.0) - max(log_theta) FILTER (WHERE label = 0.0), 9) AS log_ratio
   FROM params GROUP BY slot
 ), ranked AS (
   SELECT 'worth' AS direction, CAST(row_number() OVER (ORDER BY log_ratio DESC, slot) AS INTEGER) AS rank, slot, log_ratio FROM ratio
