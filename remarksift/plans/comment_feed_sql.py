@@ -17,16 +17,24 @@ _WORTH = """count(*) FILTER (WHERE score >= 0) AS n_worth,
        count(*) FILTER (WHERE score < 0) AS n_worthless,
        count(*) FILTER (WHERE score IS NULL) AS n_unrated"""
 
-CURRENT_COMMENTS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM current"
+def _utc(column: str) -> str:
+    """A stored instant as a plain UTC timestamp, the way Spark hands timestamps back."""
+    return f"({column} AT TIME ZONE 'UTC')"
+
+
+_COMMENT_ROW = f"""comment_id, article_id, author, {_utc('posted_at')} AS posted_at, version, score, text,
+       {_utc('ingested_at')} AS ingested_at"""
+
+CURRENT_COMMENTS_SQL = f"WITH {CURRENT_CTE} SELECT {_COMMENT_ROW} FROM current"
 
 UPSERT_COMMENT_SCORES_SQL = f"""WITH {CURRENT_CTE}, {_LATEST_SNAPSHOT_CTE}
-SELECT comment_id, score, scored_at, {label_sql('score')} AS label FROM merged"""
+SELECT comment_id, score, {_utc('scored_at')} AS scored_at, {label_sql('score')} AS label FROM merged"""
 
 LABEL_FLIPS_FROM_UPDATES_SQL = f"""WITH {CURRENT_CTE}, {_LATEST_SNAPSHOT_CTE}
 SELECT comment_id, old_score, score AS new_score, {label_sql('score')} AS new_label FROM merged
 WHERE old_score IS NOT NULL AND scored_at IS NOT NULL AND {label_sql('old_score')} <> {label_sql('score')}"""
 
-LATE_COMMENT_ROWS_SQL = """SELECT DISTINCT comment_id, article_id, posted_at, ingested_at,
+LATE_COMMENT_ROWS_SQL = f"""SELECT DISTINCT comment_id, article_id, {_utc('posted_at')} AS posted_at, {_utc('ingested_at')} AS ingested_at,
        CAST(floor((epoch_us(ingested_at) - epoch_us(posted_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM comments WHERE version = 1 AND epoch_us(ingested_at) - epoch_us(posted_at) > 3600000000"""
 
@@ -45,7 +53,7 @@ ORPHAN_COMMENTS_SQL = f"""WITH {CURRENT_CTE}
 SELECT comment_id, article_id FROM current
 WHERE article_id IS NOT NULL AND article_id NOT IN (SELECT article_id FROM articles)"""
 
-UNMATCHED_SCORE_UPDATES_SQL = """SELECT DISTINCT comment_id, observed_at, score FROM score_updates
+UNMATCHED_SCORE_UPDATES_SQL = f"""SELECT DISTINCT comment_id, {_utc('observed_at')} AS observed_at, score FROM score_updates
 WHERE comment_id NOT IN (SELECT comment_id FROM comments)"""
 
 DAILY_LABEL_COUNTS_SQL = f"""WITH {CURRENT_CTE}
@@ -110,7 +118,7 @@ SELECT comment_id, version, label, term_ids FROM feats"""
 MERGE_COMMENT_FEATURES_SQL = f"""WITH {CURRENT_CTE}, {TERMS_CTE}, {feed_features_ctes('current')}
 SELECT comment_id, version, label, term_ids FROM feats"""
 
-COMMENT_FEED_DEDUP_STREAM_SQL = f"WITH {_VERSIONS_CTE} SELECT * FROM versions"
+COMMENT_FEED_DEDUP_STREAM_SQL = f"WITH {_VERSIONS_CTE} SELECT {_COMMENT_ROW} FROM versions"
 
 HOURLY_LABEL_COUNTS_STREAM_SQL = f"""WITH on_time AS (
   SELECT DISTINCT comment_id, article_id, posted_at, score FROM comments
