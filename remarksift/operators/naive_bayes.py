@@ -39,7 +39,8 @@ def naive_bayes_parameters(train: DataFrame, width: int, smoothing: float = 1.0)
         F.sum("n_c").over(everyone).alias("n_all"),
         F.count("*").over(everyone).alias("k"),
     )
-    grid = classes.select("label", "n_c", "n_all", "k", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("slot"))
+    slots = F.sequence(F.lit(0), F.lit(width - 1)) if width > 0 else F.array().cast("array<int>")
+    grid = classes.select("label", "n_c", "n_all", "k", F.explode(slots).alias("slot"))
     ones = slot_counts(train)
     full = grid.join(ones, ["label", "slot"], "left").fillna(0, subset=["n"])
     per_label = Window.partitionBy("label")

@@ -139,3 +139,10 @@ def test_wide_models_score_by_join_exactly_as_by_literal(spark, train, monkeypat
         assert wide.keys() == narrow[name].keys()
         for k in wide:
             assert wide[k] == pytest.approx(narrow[name][k], rel=1e-12, abs=1e-12)
+
+
+def test_empty_training_set_gives_empty_parameters(spark):
+    empty = spark.createDataFrame([], "label double, slots array<int>")
+    assert naive_bayes_parameters(empty, 0).count() == 0
+    assert naive_bayes_parameters(empty, 5).count() == 0
+    assert fit_gradient_descent(empty, 3, HINGE, iterations=2).weights == [0.0, 0.0, 0.0]
