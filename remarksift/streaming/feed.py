@@ -1,7 +1,8 @@
 """Streams over the comment feed, the rating snapshots and the features file.
 
 Each job takes the tables folder and a ``state_dir`` that holds its checkpoint
-and output table. Running it again with the same ``state_dir`` resumes: rows
+and output table; ``files_per_batch`` bounds how many newly landed files one
+micro-batch reads, so a large backlog is worked off in bounded batches. Running it again with the same ``state_dir`` resumes: rows
 already processed are neither lost nor repeated. Without ``state_dir`` a fresh
 folder under the shared checkpoint root is used.
 """
@@ -62,20 +63,24 @@ def _dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_dictionary(spark.read.parquet(table_path(tables_dir, "dictionary_lines")))
 
 
-def comment_feed_dedup_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def comment_feed_dedup_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Pass on each comment version exactly once, however late its re-delivery.
 
     The deduplication state keeps only the (comment_id, version) keys. The file
     sink commits each micro-batch atomically with the checkpoint.
     """
     checkpoint, table = _state(spark, "comment_feed_dedup_stream", state_dir)
-    src = stream_source(spark, tables_dir, "comments")
+    src = stream_source(spark, tables_dir, "comments", files_per_batch)
     writer = src.dropDuplicates(VERSION_KEY).writeStream.format("parquet").option("path", table).outputMode("append")
     run_to_end(writer, checkpoint)
     return spark.read.schema(src.schema).parquet(table)
 
 
-def hourly_label_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def hourly_label_counts_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Hourly worth/worthless/unrated counts of new comments per article by posting time.
 
     Rows ingested more than 24 hours after posting are dropped. The event-time
@@ -84,7 +89,7 @@ def hourly_label_counts_stream(spark: SparkSession, tables_dir: str, state_dir:
     current counts are rewritten after each micro-batch that changes it.
     """
     checkpoint, table = _state(spark, "hourly_label_counts_stream", state_dir)
-    src = stream_source(spark, tables_dir, "comments")
+    src = stream_source(spark, tables_dir, "comments", files_per_batch)
     on_time = src.where(
         (F.col("version") == 1)
         & F.col("article_id").isNotNull()
@@ -106,7 +111,9 @@ def hourly_label_counts_stream(spark: SparkSession, tables_dir: str, state_dir:
     return read_merged(spark, table, HOURLY_SCHEMA, ["window_start", "article_id"], ["batch_id"])
 
 
-def stream_upsert_comment_scores(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_upsert_comment_scores(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Apply rating snapshots as they stream in to the current comments.
 
     Each micro-batch stores only its latest non-null snapshot per comment; the
@@ -114,7 +121,7 @@ def stream_upsert_comment_scores(spark: SparkSession, tables_dir: str, state_dir
     replayed snapshots never overwrite a newer one.
     """
     checkpoint, table = _state(spark, "stream_upsert_comment_scores", state_dir)
-    src = stream_source(spark, tables_dir, "score_updates")
+    src = stream_source(spark, tables_dir, "score_updates", files_per_batch)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         latest = latest_snapshots(batch).select("comment_id", F.col("scored_at").alias("observed_at"), F.col("new_score").alias("score"))
@@ -126,9 +133,11 @@ def stream_upsert_comment_scores(spark: SparkSession, tables_dir: str, state_dir
     return apply_snapshots(current, snapshots).select("comment_id", "score", "scored_at", "label")
 
 
-def _feature_stream(spark: SparkSession, tables_dir: str, checkpoint: str, table: str) -> None:
+def _feature_stream(
+    spark: SparkSession, tables_dir: str, checkpoint: str, table: str, files_per_batch: int | None = None
+) -> None:
     dictionary_path = table_path(tables_dir, "dictionary_lines")
-    src = stream_source(spark, tables_dir, "comments").dropDuplicates(VERSION_KEY)
+    src = stream_source(spark, tables_dir, "comments", files_per_batch).dropDuplicates(VERSION_KEY)
 
     def featurize(batch: DataFrame, batch_id: int) -> None:
         terms = parse_dictionary(batch.sparkSession.read.parquet(dictionary_path))
@@ -137,21 +146,25 @@ def _feature_stream(spark: SparkSession, tables_dir: str, checkpoint: str, table
     run_to_end(src.writeStream.foreachBatch(featurize), checkpoint)
 
 
-def extract_features_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def extract_features_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Presence features of every distinct comment version, computed as the feed streams in."""
     checkpoint, table = _state(spark, "extract_features_stream", state_dir)
-    _feature_stream(spark, tables_dir, checkpoint, table)
+    _feature_stream(spark, tables_dir, checkpoint, table, files_per_batch)
     return read_batches(spark, table, FEATURE_SCHEMA).select(*FEATURE_SCHEMA.fieldNames())
 
 
-def merge_comment_features(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def merge_comment_features(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """A features table keyed by comment_id holding the features of its highest version.
 
     Batches of any size and order may arrive; a lower or equal version never
     replaces a stored one, and replaying a batch changes nothing.
     """
     checkpoint, table = _state(spark, "merge_comment_features", state_dir)
-    _feature_stream(spark, tables_dir, checkpoint, table)
+    _feature_stream(spark, tables_dir, checkpoint, table, files_per_batch)
     return read_merged(spark, table, FEATURE_SCHEMA, ["comment_id"], ["version"])
 
 
@@ -166,12 +179,14 @@ def train_feed_classifier(spark: SparkSession, tables_dir: str) -> NaiveBayesMod
     return fit_naive_bayes(rated, width)
 
 
-def stream_classify_comments(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_classify_comments(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Classify each distinct comment version as it streams in with a model trained beforehand."""
     checkpoint, table = _state(spark, "stream_classify_comments", state_dir)
     model = train_feed_classifier(spark, tables_dir)
     dictionary_path = table_path(tables_dir, "dictionary_lines")
-    src = stream_source(spark, tables_dir, "comments").dropDuplicates(VERSION_KEY)
+    src = stream_source(spark, tables_dir, "comments", files_per_batch).dropDuplicates(VERSION_KEY)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
         terms = parse_dictionary(batch.sparkSession.read.parquet(dictionary_path))
@@ -185,7 +200,11 @@ def stream_classify_comments(spark: SparkSession, tables_dir: str, state_dir: st
 
 
 def naive_bayes_counts_stream(
-    spark: SparkSession, tables_dir: str, line_length: int = 302, state_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    line_length: int = 302,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Naive Bayes counts per label and slot, kept in durable stream state over the features file.
 
@@ -194,7 +213,7 @@ def naive_bayes_counts_stream(
     """
     checkpoint, table = _state(spark, "naive_bayes_counts_stream", state_dir)
     n_slots = line_length - 1
-    src = stream_source(spark, tables_dir, "feature_lines").where(F.length("value") == line_length)
+    src = stream_source(spark, tables_dir, "feature_lines", files_per_batch).where(F.length("value") == line_length)
     label = F.when(F.substring("value", 1, 1) == "1", 1.0).otherwise(0.0)
     entries = src.select(
         label.alias("label"),

@@ -111,3 +111,14 @@ def test_score_upserts_resume_across_landings(spark, small_tables, scratch):
     cols = ["comment_id", "score", "scored_at", "label"]
     expected = comment_feed.upsert_comment_scores(spark, small_tables)
     assert _rows(merged, cols) == _rows(expected, cols)
+
+
+def test_bounded_micro_batches_give_the_same_result(spark, small_tables, scratch):
+    tables, staged = _stage(spark, small_tables, scratch, 4)
+    for part in range(4):
+        _land(staged, tables, part)
+    one_go = streams.comment_feed_dedup_stream(spark, tables, os.path.join(scratch, "one"))
+    bounded = streams.comment_feed_dedup_stream(spark, tables, os.path.join(scratch, "bounded"), files_per_batch=1)
+    cols = ["comment_id", "version", "text"]
+    assert _rows(bounded, cols) == _rows(one_go, cols)
+    assert len([f for f in os.listdir(os.path.join(scratch, "bounded", "checkpoint", "commits")) if f.isdigit()]) >= 4
