@@ -79,17 +79,22 @@ def approx_fuzzy_term_matches(spark: SparkSession, tables_dir: str) -> DataFrame
 def comment_term_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per comment line, each distinct token that matches a term, with the distance."""
     lines = _lines(spark, tables_dir).where(~F.col("malformed"))
-    pairs = matched_pairs(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT)
-    return comment_hits(lines, pairs, LINE_KEY)
+    rows = materialize(lines.select(*LINE_KEY, F.array_distinct("tokens").alias("tokens")), "line_tokens")
+    pairs = matched_pairs(_token_rows(rows), _terms(spark, tables_dir), MATCH_LIMIT)
+    return comment_hits(rows, pairs, LINE_KEY)
 
 
 def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT, n_terms: int | None = None) -> DataFrame:
     """``export_file, line_no, label, term_ids`` for parsed comment lines.
 
     ``n_terms`` is the dictionary size when the caller has counted it already.
+    Each line's distinct tokens are written once to the shared folder, so the
+    matcher's vocabulary and the feature pass read them instead of parsing and
+    tokenizing the raw lines twice.
     """
-    pairs = matched_pairs(_token_rows(lines), terms, limit, n_terms=n_terms)
-    return presence_features(lines, pairs, LINE_KEY, ["label"])
+    rows = materialize(lines.select(*LINE_KEY, "label", F.array_distinct("tokens").alias("tokens")), "line_tokens")
+    pairs = matched_pairs(_token_rows(rows), terms, limit, n_terms=n_terms)
+    return presence_features(rows, pairs, LINE_KEY, ["label"])
 
 
 def extract_features_from(raw_lines: DataFrame, dictionary_lines: DataFrame, output_dir: str) -> DataFrame:
