@@ -135,8 +135,10 @@ def _repeated_names(named: DataFrame, shards: int) -> DataFrame:
 
     def mark(docs: pa.Table, answers: pa.Table) -> pa.Table:
         known = np.frombuffer(b"".join(answers["repeated"].to_pylist()), np.uint64)
-        own = [np.frombuffer(x, np.uint64) for x in docs["names"].to_pylist()]
-        own = [np.unique(x[np.isin(x, known)]).tobytes() for x in own] if len(known) else [b""] * len(own)
+        packed = docs["names"].to_pylist()
+        names = np.frombuffer(b"".join(packed), np.uint64)
+        found, ends = np.isin(names, known), np.cumsum([len(x) // 8 for x in packed]).tolist()
+        own = [np.unique(names[a:b][found[a:b]]).tobytes() for a, b in zip([0, *ends], ends)]
         marked = docs.select(["_row"]).append_column("repeated", pa.array(own, pa.binary()))
         return marked.filter(pa.array([len(x) > 0 for x in own], pa.bool_()))
 
