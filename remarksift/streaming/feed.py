@@ -32,7 +32,6 @@ from remarksift.sources.dictionary import parse_dictionary
 from remarksift.streaming.tables import read_batches, read_merged, run_to_end, stream_source, write_batch
 
 # Rows ingested more than this long after posting are too late for hourly counts.
-LATE_LIMIT = "24 hours"
 LATE_LIMIT_MICROS = 24 * 3600 * 1_000_000
 
 def _schema(*fields: tuple) -> StructType:
@@ -83,10 +82,11 @@ def hourly_label_counts_stream(
 ) -> DataFrame:
     """Hourly worth/worthless/unrated counts of new comments per article by posting time.
 
-    Rows ingested more than 24 hours after posting are dropped. The event-time
-    watermark trails the newest posting time by the same 24 hours, so the state
-    of an hour is dropped once no acceptable row can reach it; until then its
-    current counts are rewritten after each micro-batch that changes it.
+    Rows ingested more than 24 hours after posting are dropped. Each micro-batch
+    stores the counts of the comments that are new in it, and reading adds the
+    batches up, so comments count in whatever order their files land and a
+    replayed batch replaces itself. Every (comment_id, version) seen stays in the
+    stream's state, because a re-delivery may come at any time.
     """
     checkpoint, table = _state(spark, "hourly_label_counts_stream", state_dir)
     src = stream_source(spark, tables_dir, "comments", files_per_batch)
@@ -94,21 +94,19 @@ def hourly_label_counts_stream(
         (F.col("version") == 1)
         & F.col("article_id").isNotNull()
         & (F.unix_micros("ingested_at") - F.unix_micros("posted_at") <= F.lit(LATE_LIMIT_MICROS))
-    )
-    counts = (
-        on_time.withWatermark("posted_at", LATE_LIMIT)
-        .dropDuplicates(["comment_id", "version", "posted_at"])
-        .groupBy(F.window("posted_at", "1 hour").alias("w"), "article_id")
-        .agg(
+    ).dropDuplicates(["comment_id", "version"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("posted_at", "1 hour").alias("w"), "article_id").agg(
             F.count(F.when(F.col("score") >= 0, 1)).alias("n_worth"),
             F.count(F.when(F.col("score") < 0, 1)).alias("n_worthless"),
             F.count(F.when(F.col("score").isNull(), 1)).alias("n_unrated"),
         )
-        .select(F.col("w.start").alias("window_start"), "article_id", "n_worth", "n_worthless", "n_unrated")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, table, i))
-    run_to_end(writer, checkpoint)
-    return read_merged(spark, table, HOURLY_SCHEMA, ["window_start", "article_id"], ["batch_id"])
+        write_batch(counts.select(F.col("w.start").alias("window_start"), "article_id", "n_worth", "n_worthless", "n_unrated"), table, batch_id)
+
+    run_to_end(on_time.writeStream.foreachBatch(store), checkpoint)
+    sums = [F.sum(name).alias(name) for name in ("n_worth", "n_worthless", "n_unrated")]
+    return read_batches(spark, table, HOURLY_SCHEMA).groupBy("window_start", "article_id").agg(*sums)
 
 
 def stream_upsert_comment_scores(

@@ -52,7 +52,9 @@ def test_feed_streams_resume_and_match_batch(spark, small_tables, scratch):
     feature_cols = ["comment_id", "version", "label", "term_ids"]
     expected = comment_feed.comment_features(batch_versions, comment_feed._terms(spark, tables))
     assert _rows(feats, feature_cols) == _rows(expected, feature_cols)
-    assert hourly.count() > 0
+    whole = streams.hourly_label_counts_stream(spark, small_tables, os.path.join(scratch, "whole"))
+    hourly_cols = ["window_start", "article_id", "n_worth", "n_worthless", "n_unrated"]
+    assert _rows(hourly, hourly_cols) == _rows(whole, hourly_cols)
 
 
 def test_incremental_extraction_processes_each_file_once(spark, medium_tables, scratch):
