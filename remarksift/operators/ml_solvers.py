@@ -37,9 +37,13 @@ def estimator(model: str, iterations: int = 100):
 def fit_and_score(train: DataFrame, test: DataFrame, width: int, model: str, keys: list[str]) -> DataFrame:
     """Fit on ``label, slots`` rows and return ``keys, prediction, label`` for the test rows.
 
-    Naive Bayes predicts the class index, which is the label itself for 0/1
-    labels; the SVM predicts 0.0 or 1.0; least squares returns the raw w.x.
+    Naive Bayes predicts the position of a class among the labels it was trained
+    on, which is turned back into the label; the SVM predicts 0.0 or 1.0; least squares returns the raw w.x.
     """
     fitted = estimator(model).fit(train.select("label", dense_vector("slots", width).alias("features")))
     scored = fitted.transform(test.select(*keys, "label", dense_vector("slots", width).alias("features")))
-    return scored.select(*keys, F.col("prediction").cast("double").alias("prediction"), "label")
+    prediction = F.col("prediction").cast("double")
+    if model == "naive_bayes":
+        labels = sorted(row["label"] for row in train.select("label").distinct().collect())
+        prediction = F.element_at(F.array(*[F.lit(float(label)) for label in labels]), prediction.cast("int") + 1)
+    return scored.select(*keys, prediction.alias("prediction"), "label")

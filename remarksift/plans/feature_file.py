@@ -132,7 +132,9 @@ def train_and_score_file(spark: SparkSession, root: str, model: str = "least_squ
 
 def _train_score(spark: SparkSession, tables_dir: str, model: str, output_dir: str | None) -> DataFrame:
     decoded = _decoded(spark, tables_dir)
-    return _score_split(decoded, model, output_dir or scratch_path(spark, f"train_score_{model}"))
+    output_dir = output_dir or scratch_path(spark, f"train_score_{model}")
+    decoded.quarantine.write.parquet(os.path.join(output_dir, f"quarantine_{model}"))
+    return _score_split(decoded, model, output_dir)
 
 
 def _score_split(decoded: DecodedFeatures, model: str, output_dir: str) -> DataFrame:

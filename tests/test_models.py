@@ -146,3 +146,21 @@ def test_empty_training_set_gives_empty_parameters(spark):
     assert naive_bayes_parameters(empty, 0).count() == 0
     assert naive_bayes_parameters(empty, 5).count() == 0
     assert fit_gradient_descent(empty, 3, HINGE, iterations=2).weights == [0.0, 0.0, 0.0]
+
+
+def test_ml_naive_bayes_trained_on_one_class_predicts_it(spark):
+    from remarksift.operators.ml_solvers import fit_and_score
+
+    rows = spark.createDataFrame([(1, 1.0, [0]), (2, 1.0, [1])], "line_id long, label double, slots array<int>")
+    assert {r["prediction"] for r in fit_and_score(rows, rows, 3, "naive_bayes", ["line_id"]).collect()} == {1.0}
+
+
+def test_train_score_sets_unusable_lines_aside(spark, small_tables, scratch):
+    import os
+
+    from remarksift.plans import feature_file
+
+    out = os.path.join(scratch, "out")
+    feature_file.train_score_naive_bayes(spark, small_tables, out)
+    kept = spark.read.parquet(os.path.join(out, "quarantine_naive_bayes"))
+    assert kept.count() == feature_file.quarantine_feature_lines(spark, small_tables).count() > 0
