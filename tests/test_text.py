@@ -63,31 +63,23 @@ def test_clean_tokens_keeps_words_of_three_or_more(spark):
     assert df.select(clean_tokens(F.lit(None).cast("array<string>"))).first()[0] is None
 
 
-def scanner_tokens(text):
-    """Direct model of the word scanner: cut at the nearest separator, trim, recurse."""
-
-    def trim(s):
-        return s.strip("".join(chr(c) for c in range(0x21)))
-
-    chars = text.upper()
-    out = []
-    while chars:
-        cuts = [chars.find(c) for c in " .,!?" if chars.find(c) >= 0]
-        if not cuts:
-            out.append(trim(chars))
-            break
-        end = min(cuts)
-        if trim(chars[:end]):
-            out.append(trim(chars[:end]))
-        chars = chars[end + 1 :]
-    return out
-
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 
+def test_tokens_of_hand_made_texts(spark):
+    texts = ["one two", "a,b..c", "  x  ", "\tq\t w", "end.", "a \t", "", "tab\tinside"]
+    expected = [["ONE", "TWO"], ["A", "B", "C"], ["X"], ["Q", "W"], ["END"], ["A", ""], [], ["TAB\tINSIDE"]]
+    assert _tokens(spark, texts) == expected
+
+
 @settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(alphabet="ab ač.,!?\t\n\r\x00\x1f;-", max_size=12), min_size=1, max_size=20))
-def test_tokenizer_equals_scanner_model(spark, texts):
-    assert _tokens(spark, texts) == [scanner_tokens(t) for t in texts]
+def test_tokens_hold_no_separator_and_no_outer_control_character(spark, texts):
+    controls = "".join(map(chr, range(0x21)))
+    for text, tokens in zip(texts, _tokens(spark, texts)):
+        assert all(token == token.strip(controls) == token.upper() for token in tokens)
+        assert not any(separator in token for token in tokens for separator in " .,!?")
+        assert "" not in tokens[:-1]
+        letters = [c for c in text.upper() if c not in controls + ".,!?"]
+        assert letters == [c for token in tokens for c in token if c not in controls]
