@@ -54,7 +54,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
             for item, text in zip(batch["item"].to_pylist(), batch["text"].to_pylist()):
                 words = normal_words((text or "").encode())
                 length = min(size, len(words))
-                hashes, _, _ = tb.word_hashes(pa.array([text]), tb.PLAIN_WORDS)
+                hashes, _, _ = tb.word_hashes(pa.array([text or ""]), tb.PLAIN_WORDS)
                 for i, value in enumerate(tb.window_hashes(hashes, length).tolist() if length else ()):
                     rows.append({"hash": value - (1 << 63), "length": length, "words": b" ".join(words[i : i + length]), "item": item})
             yield pa.RecordBatch.from_pylist(rows, schema)
