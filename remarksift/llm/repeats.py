@@ -3,14 +3,17 @@
 Suffixes that cannot begin a repeated string are ruled out first. Every string of
 LENGTH bytes is named by the smallest hash among the short grams inside it, so
 equal strings share a name and neighbouring suffixes mostly do, too. Only names
-that occur twice in the corpus go on. Their suffixes are sorted in tasks of their
-own, where suffixes with a common prefix of LENGTH bytes form an interval with all
-occurrences of one repeated string; all but the first of them are removed.
+that occur twice in the corpus go on. Each name's suffixes meet in one task, which
+builds their suffix array with the lengths of common prefixes. A scan with a stack
+reads the tree of common-prefix intervals off it. Intervals whose suffixes follow
+different bytes are maximal repeats with all their occurrences; all but the first
+occurrence are removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from remarksift.session import materialize, read_table
 
 LENGTH = 100
 GRAM = 32
+#: Suffixes in one run at most. Only periodic texts have longer runs of one name; these are cut.
+RUN = LENGTH - GRAM + 1
 #: Texts are hashed in groups of about this many bytes.
 GROUP_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -80,7 +85,11 @@ def _name_runs(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     text = np.searchsorted(bounds, first, side="right") - 1
     end = np.minimum(end, bounds[text + 1] - LENGTH + 1)
     good = end > first
-    return text[good], first[good], end[good]
+    text, first, end = text[good], first[good], end[good]
+    pieces = -(-(end - first) // RUN)
+    number = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = np.repeat(first, pieces) + RUN * number
+    return np.repeat(text, pieces), first, np.minimum(first + RUN, np.repeat(end, pieces))
 
 
 def _names_of_texts(docs: DataFrame) -> DataFrame:
@@ -155,6 +164,83 @@ def later_occurrences(hashes: np.ndarray, order: tuple[np.ndarray, ...]) -> np.n
     return later
 
 
+def branching_suffixes(hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Suffixes that share their first LENGTH bytes with others which follow another byte.
+
+    ``left`` is the byte before each suffix, or -1 where its run begins, which counts
+    as different from all. Suffixes left out repeat only as part of a longer repeat.
+    """
+    by = np.argsort(hashes, kind="stable")
+    begins = np.ones(len(by), dtype=bool)
+    begins[1:] = hashes[by[1:]] != hashes[by[:-1]]
+    first = np.flatnonzero(begins)
+    if not len(first):
+        return by
+    sizes = np.diff(np.append(first, len(by)))
+    least, most = np.minimum.reduceat(left[by], first), np.maximum.reduceat(left[by], first)
+    return by[np.repeat((sizes > 1) & ((least < 0) | (least != most)), sizes)]
+
+
+def suffix_array(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of suffixes that keeps all common prefixes together, and what each shares with the one before it.
+
+    Suffix i is the ``sizes[i]`` bytes from ``at[i]``, LENGTH to LENGTH + RUN - 1 of
+    them. The first LENGTH bytes are compared by hash, the others as they are; less
+    than LENGTH common bytes count as 0.
+    """
+    width = -(-RUN // 8) * 8
+    # No UTF-8 byte is 255, so 0 is free to mark the end.
+    padded = np.concatenate([data + np.uint8(1), np.zeros(LENGTH + width, np.uint8)])
+    tails = np.lib.stride_tricks.sliding_window_view(padded, width)[at + LENGTH]
+    tails[np.arange(width) >= (sizes - LENGTH)[:, None]] = 0
+    words = tails.view(">u8").astype(np.uint64)
+    order = np.lexsort((*words.T[::-1], hashes))
+    tails, sizes, hashes = tails[order], sizes[order], hashes[order]
+    differs = tails[1:] != tails[:-1]
+    same = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+    shared = np.zeros(len(order), dtype=np.int64)
+    shared[1:] = np.minimum(LENGTH + same, np.minimum(sizes[1:], sizes[:-1])) * (hashes[1:] == hashes[:-1])
+    return order, shared
+
+
+def maximal_repeats(shared: np.ndarray, left: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(length, first, end) of the intervals of a suffix array that are maximal repeats, inner ones first.
+
+    Suffixes ``first`` to ``end`` - 1 are all occurrences of one string, which neither
+    the same next byte nor the same byte before (``left``, -1 for none) follows everywhere.
+    """
+    changes = left < 0
+    changes[1:] |= left[1:] != left[:-1]
+    varied = np.cumsum(changes).tolist()
+    alone = (left < 0).tolist()
+    stack = [(0, 0)]
+    for place, length in enumerate([*shared[1:].tolist(), 0], 1):
+        begin = place - 1
+        while stack[-1][0] > length:
+            depth, begin = stack.pop()
+            if alone[begin] or varied[place - 1] > varied[begin]:
+                yield depth, begin, place
+        if stack[-1][0] < length:
+            stack.append((length, begin))
+
+
+def repeated_lengths(repeats: Iterable[tuple[int, int, int]], age: np.ndarray) -> np.ndarray:
+    """For each suffix the longest maximal repeat that has an occurrence of smaller ``age``; 0 for none."""
+    lengths, ages = np.zeros(len(age), dtype=np.int64), age.tolist()
+    waiting: list[int] = []
+    seen = 0
+    for length, begin, end in repeats:
+        waiting.extend(range(seen, end))
+        seen = end
+        inner = bisect_left(waiting, begin)
+        members = waiting[inner:]
+        earliest = min(members, key=ages.__getitem__)
+        lengths[members] = length
+        lengths[earliest] = 0
+        waiting[inner:] = [earliest]
+    return lengths
+
+
 _SUFFIXES = "bucket int, _id long, _row long, start long, size long, bytes binary"
 _SUFFIX_SCHEMA = pa.schema(
     [("bucket", pa.int32()), ("_id", pa.int64()), ("_row", pa.int64()), ("start", pa.int64()), ("size", pa.int64()), ("bytes", pa.binary())]
@@ -209,13 +295,17 @@ def _repeated_spans(runs: DataFrame) -> DataFrame:
         owner = np.repeat(np.arange(len(ids)), size)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         hashes = np.concatenate([np.zeros(0, np.uint64), *_hashed(data, bounds)])
-        later = later_occurrences(hashes, (ids[owner], rows[owner], start[owner] + inside))
-        begins = later.copy()
-        begins[1:] &= ~(later[:-1] & (owner[1:] == owner[:-1]))
-        ends = later.copy()
-        ends[:-1] &= ~(later[1:] & (owner[1:] == owner[:-1]))
-        a, b = np.flatnonzero(begins), np.flatnonzero(ends)
-        found = {"_row": rows[owner[a]], "start": start[owner[a]] + inside[a], "size": b - a + LENGTH}
+        at = bounds[owner] + inside
+        left = np.where(inside > 0, data[at - 1].astype(np.int16), np.int16(-1))
+        chosen = branching_suffixes(hashes, left)
+        order, shared = suffix_array(data, at[chosen], size[owner[chosen]] + LENGTH - 1 - inside[chosen], hashes[chosen])
+        chosen = chosen[order]
+        owner, start = owner[chosen], start[owner[chosen]] + inside[chosen]
+        age = np.empty(len(chosen), dtype=np.int64)
+        age[np.lexsort((start, rows[owner], ids[owner]))] = np.arange(len(chosen))
+        lengths = repeated_lengths(maximal_repeats(shared, left[chosen]), age)
+        later = lengths > 0
+        found = {"_row": rows[owner[later]], "start": start[later], "size": lengths[later]}
         return pa.Table.from_pydict({k: np.concatenate([settled[k], found[k]]) for k in settled}, _SPAN_SCHEMA)
 
     return runs.groupBy("bucket").applyInArrow(settle, "_row long, start long, size long")

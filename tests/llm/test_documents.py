@@ -60,6 +60,40 @@ def test_repeated_strings_are_cut_but_for_the_first(docs):
     assert got == expected
 
 
+def test_interval_tree_gives_all_maximal_repeats_with_all_occurrences():
+    rng = random.Random(5)
+    blocks = ["".join(rng.choices("ab", k=n)) for n in (53, 60, 7, 1)] + ["a" * 70]
+    texts = [("".join(rng.choices(blocks, k=6)) + "ab" * 50)[: rng.randint(100, 168)].encode() for _ in range(60)]
+    occurrences = {}
+    for number, text in enumerate(texts):
+        for begin in range(len(text) - 99):
+            for end in range(begin + 100, len(text) + 1):
+                occurrences.setdefault(text[begin:end], []).append((number, begin))
+
+    def varied(places, step):
+        """Whether the bytes beside all places differ; a text's edge differs from everything."""
+        beside = [texts[n][at + step : at + step + 1] if at + step >= 0 else b"" for n, at in places]
+        return b"" in beside or len(set(beside)) > 1
+
+    repeated = {s: p for s, p in occurrences.items() if len(p) > 1}
+    expected = {(len(s), frozenset(p)) for s, p in repeated.items() if varied(p, -1) and varied(p, len(s))}
+
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    places = [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 99)]
+    bounds = np.cumsum([0, *map(len, texts)])
+    at = np.array([bounds[n] + begin for n, begin in places])
+    hashes = np.array([hash(data[i : i + 100].tobytes()) for i in at])
+    left = np.array([data[i - 1] if begin else -1 for i, (_, begin) in zip(at, places)], dtype=np.int16)
+    chosen = repeats.branching_suffixes(hashes, left)
+    sizes = np.array([len(texts[n]) - begin for n, begin in places])
+    order, shared = repeats.suffix_array(data, at[chosen], sizes[chosen], hashes[chosen])
+    order = chosen[order]
+    found = [(length, frozenset(places[i] for i in order[a:b])) for length, a, b in repeats.maximal_repeats(shared, left[order])]
+    assert len(found) == len(set(found))
+    assert set(found) == expected
+    assert any(len(p) > 2 for _, p in expected)
+
+
 @pytest.mark.parametrize("block", [512, 2])
 def test_similar_groups_equal_brute_force(docs, block, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", block)
