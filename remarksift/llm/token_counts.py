@@ -43,23 +43,28 @@ class TokenCounter:
 
     def __init__(self, pieces: dict[str, float]) -> None:
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        #: Every ending of a piece, with the piece's score if it is one itself.
+        self.endings = {piece[i:]: pieces.get(piece[i:], -math.inf) for piece in pieces for i in range(len(piece))}
         self.byte = min(pieces.values(), default=0.0) - 1.0
         self.known: dict[str, int] = {}
 
     def count_words(self, words: set[str]) -> dict[str, int]:
         """Token counts of distinct words, by one walk over their trie."""
-        counts = {}
+        counts, endings = {}, self.endings
         scores, tokens, before = [0.0], [0], ""
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del scores[shared + 1 :], tokens[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                size = len(word[end - 1].encode())
-                best, count = scores[end - 1] + size * self.byte, tokens[end - 1] + size
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.pieces.get(word[start:end])
-                    if piece is not None and scores[start] + piece > best:
+                best, count = -math.inf, 0
+                if word[end - 1] not in self.pieces:
+                    size = len(word[end - 1].encode())
+                    best, count = scores[end - 1] + size * self.byte, tokens[end - 1] + size
+                for start in range(end - 1, -1, -1):
+                    piece = endings.get(word[start:end])
+                    if piece is None:
+                        break
+                    if scores[start] + piece > best:
                         best, count = scores[start] + piece, tokens[start] + 1
                 scores.append(best)
                 tokens.append(count)
@@ -69,8 +74,8 @@ class TokenCounter:
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Token counts of texts; null and empty texts have none. A space belongs to the word after it."""
-        split = [[SPACE + word for word in text.split(" ")] if text else [] for text in texts]
-        new = self.count_words({word for words in split for word in words} - self.known.keys())
+        split = [(SPACE + text.replace(" ", " " + SPACE)).split(" ") if text else [] for text in texts]
+        new = self.count_words(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > MAX_REMEMBERED:
             self.known = {word: self.known[word] for words in split for word in words if word in self.known}
         self.known.update(new)
