@@ -50,14 +50,11 @@ def tokenize(text: Column | str) -> Column:
     separator or at either end are removed from the whole string first, so the
     pieces come out of the split already trimmed.
     """
-    upper = F.upper(_col(text))
-    tight = F.regexp_replace(upper, f"{_CONTROL}*({SEPARATOR_PATTERN}){_CONTROL}*", "$1")
+    tight = F.regexp_replace(F.upper(_col(text)), f"{_CONTROL}*({SEPARATOR_PATTERN}){_CONTROL}*", "$1")
     tight = F.regexp_replace(tight, rf"\A{_CONTROL}+|{_CONTROL}+\z", "")
-    pieces = F.split(tight, SEPARATOR_PATTERN, -1)
-    words = F.array_remove(pieces, "")
-    # The raw last piece is non-empty exactly when the text does not end in a separator.
-    last_raw_nonempty = (F.length(upper) > 0) & ~F.substring(upper, -1, 1).rlike(SEPARATOR_PATTERN)
-    keep_empty_last = last_raw_nonempty & (F.element_at(pieces, -1) == "")
+    words = F.array_remove(F.split(tight, SEPARATOR_PATTERN, -1), "")
+    # A last piece of nothing but control characters was not empty before it was trimmed.
+    keep_empty_last = _col(text).rlike(rf"(\A|{SEPARATOR_PATTERN}){_CONTROL}+\z")
     return F.concat(words, F.when(keep_empty_last, F.array(F.lit(""))).otherwise(empty_string_array()))
 
 
