@@ -25,11 +25,11 @@ from pyspark.sql.types import (
 
 from remarksift.functions.vectors import ones_positions, shift
 from remarksift.operators.feed import apply_snapshots, current_versions, latest_snapshots
-from remarksift.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
+from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
 from remarksift.plans.comment_feed import VERSION_KEY, comment_features
 from remarksift.session import read_table, scratch_path, table_path
 from remarksift.sources.dictionary import parse_dictionary
-from remarksift.streaming.tables import read_batches, read_merged, run_to_end, stream_source, write_batch
+from remarksift.streaming.tables import path_exists, read_batches, read_merged, run_to_end, stream_source, write_batch
 
 # Rows ingested more than this long after posting are too late for hourly counts.
 LATE_LIMIT_MICROS = 24 * 3600 * 1_000_000
@@ -50,6 +50,7 @@ HOURLY_SCHEMA = _schema(
     ("n_unrated", LongType()),
 )
 SNAPSHOT_SCHEMA = _schema(("comment_id", LongType()), ("observed_at", TimestampType()), ("score", IntegerType()))
+PARAMETER_SCHEMA = _schema(("label", DoubleType()), ("slot", IntegerType()), ("log_prior", DoubleType()), ("log_theta", DoubleType()))
 SLOT_COUNT_SCHEMA = _schema(("label", DoubleType()), ("slot", IntegerType()), ("n", LongType()))
 
 
@@ -166,23 +167,42 @@ def merge_comment_features(
     return read_merged(spark, table, FEATURE_SCHEMA, ["comment_id"], ["version"])
 
 
-def train_feed_classifier(spark: SparkSession, tables_dir: str) -> NaiveBayesModel:
-    """Naive Bayes on the rated current comments, with the pad slot (W = D + 1)."""
+def feed_classifier_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes parameters from the rated current comments, with the pad slot (W = D + 1)."""
     terms = _dictionary(spark, tables_dir)
     width = terms.count() + 1
     feats = comment_features(current_versions(read_table(spark, tables_dir, "comments")), terms)
     rated = feats.where(F.col("label").isNotNull()).select(
         F.col("label").cast("double").alias("label"), shift("term_ids", 1).alias("slots")
     )
-    return fit_naive_bayes(rated, width)
+    return naive_bayes_parameters(rated, width)
+
+
+def train_feed_classifier(spark: SparkSession, tables_dir: str) -> NaiveBayesModel:
+    """Naive Bayes on the rated current comments."""
+    return NaiveBayesModel.from_parameters(feed_classifier_parameters(spark, tables_dir))
+
+
+def _kept_classifier(spark: SparkSession, tables_dir: str, path: str) -> NaiveBayesModel:
+    """The classifier stored at ``path``, trained and stored there first if there is none.
+
+    The parameters go into one file, so a start that dies while writing leaves none.
+    """
+    if not path_exists(spark, path) or spark.read.schema(PARAMETER_SCHEMA).parquet(path).isEmpty():
+        feed_classifier_parameters(spark, tables_dir).coalesce(1).write.mode("append").parquet(path)
+    return NaiveBayesModel.from_parameters(spark.read.schema(PARAMETER_SCHEMA).parquet(path))
 
 
 def stream_classify_comments(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Classify each distinct comment version as it streams in with a model trained beforehand."""
+    """Classify each distinct comment version as it streams in with a model trained beforehand.
+
+    The model is trained on the first start and kept beside the checkpoint, so a
+    resumed stream scores new comments by the same model.
+    """
     checkpoint, table = _state(spark, "stream_classify_comments", state_dir)
-    model = train_feed_classifier(spark, tables_dir)
+    model = _kept_classifier(spark, tables_dir, os.path.join(os.path.dirname(checkpoint), "model"))
     dictionary_path = table_path(tables_dir, "dictionary_lines")
     src = stream_source(spark, tables_dir, "comments", files_per_batch).dropDuplicates(VERSION_KEY)
 

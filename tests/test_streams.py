@@ -124,3 +124,18 @@ def test_bounded_micro_batches_give_the_same_result(spark, small_tables, scratch
     cols = ["comment_id", "version", "text"]
     assert _rows(bounded, cols) == _rows(one_go, cols)
     assert len([f for f in os.listdir(os.path.join(scratch, "bounded", "checkpoint", "commits")) if f.isdigit()]) >= 4
+
+
+def test_a_resumed_classifier_keeps_its_first_model(spark, small_tables, scratch):
+    tables, staged = _stage(spark, small_tables, scratch, 2)
+    state = os.path.join(scratch, "classify")
+    _land(staged, tables, 0)
+    first = streams.train_feed_classifier(spark, tables)
+    streams.stream_classify_comments(spark, tables, state)
+    _land(staged, tables, 1)
+    streams.stream_classify_comments(spark, tables, state)
+    kept = streams.NaiveBayesModel.from_parameters(spark.read.parquet(os.path.join(state, "model")))
+    assert kept == first
+    assert kept != streams.train_feed_classifier(spark, tables)
+    versions = spark.read.parquet(os.path.join(tables, "comments.parquet")).select("comment_id", "version").distinct().count()
+    assert streams.stream_classify_comments(spark, tables, state).count() == versions
