@@ -51,6 +51,12 @@ def latest_snapshots(updates: DataFrame) -> DataFrame:
     return best.select("comment_id", F.col("s.observed_at").alias("scored_at"), F.col("s.score").alias("new_score"))
 
 
+def with_latest_scores(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Current comments, all columns kept, whose score is their latest rating snapshot where there is one."""
+    joined = current.join(latest_snapshots(updates), "comment_id", "left")
+    return joined.withColumn("score", F.coalesce("new_score", "score").cast("int")).drop("new_score", "scored_at")
+
+
 def apply_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Current comments with their latest known score: ``comment_id, old_score, score, scored_at, label``.
 

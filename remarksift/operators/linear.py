@@ -9,29 +9,29 @@ and take ``iterations`` steps with step size ``step / sqrt(t)``:
 * least squares: ``w <- w - eta mean((w.x - label) x)``; its output is the raw
   number ``w.x``. A fixed step of 1 can diverge; weights are kept as computed.
 
-For the hinge loss every step is one distributed aggregate: rows are reduced
-to their gradient contribution per set slot and summed by slot with map-side
-partial aggregation, so at most W numbers per task and model cross the network
-and W numbers per model reach the driver. Several models trained on the same
-rows share each step's pass over the data. Before the loop, identical (label,
-vector) rows are merged into one weighted row and the result is checkpointed to
-the shared folder, so a lost executor costs a re-read, not a re-run of the
-feature pipeline.
+For the hinge loss every step is one pass over the data: each task computes the
+gradient of its rows with NumPy and sends back W + 1 numbers, which are summed
+in a tree. Several models trained on the same rows share each pass. Before the
+loop, identical (label, vector) rows are merged into one weighted row and the
+result is checkpointed to the shared folder, so a lost executor costs a
+re-read, not a re-run of the feature pipeline.
 
 Least squares needs no pass per step: its gradient ``(G w - b) / n`` depends on
 the data only through ``G = X^T X`` and ``b = X^T y``. One aggregate over the
 co-occurring slot pairs yields them (at most W^2 numbers, checked against
 ``MAX_GRAM_WIDTH``), and the steps then run on those statistics. Wider models
-fall back to one aggregate per step.
+fall back to one pass per step.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +42,11 @@ HINGE = "hinge"
 SQUARED = "squared"
 DEFAULT_REG = {HINGE: 0.01, SQUARED: 0.0}
 
+# Number of tasks up to which Spark's driver adds up the gradients of a step itself.
+MAX_DIRECT_SUMS = 64
+
+BLOCK_COLUMNS = ["labels", "weights", "slots", "sizes"]
+
 # Widest model whose least-squares statistics (W x W numbers) are gathered in one pass.
 MAX_GRAM_WIDTH = 2048
 
@@ -92,42 +97,44 @@ def compress(train: DataFrame) -> DataFrame:
     return train.groupBy("label", "slots").agg(F.count("*").cast("double").alias("weight"))
 
 
-def _contributions(loss: str, model: int, weights: list[float]) -> Column:
-    """Per row: (model, slot, weighted gradient coefficient) per set slot, plus a loss entry at slot -1."""
-    m = sparse_dot("slots", weights_literal(weights))
-    y = F.col("label")
-    if loss == HINGE:
-        signed = F.lit(2.0) * y - F.lit(1.0)
-        coeff = F.when(signed * m < 1.0, -signed).otherwise(0.0)
-        row_loss = F.greatest(F.lit(0.0), F.lit(1.0) - signed * m)
-    else:
-        coeff = m - y
-        row_loss = (m - y) * (m - y)
-    w = F.col("weight")
-    tag = F.lit(model)
-    return F.concat(
-        F.transform("slots", lambda s: F.struct(tag.alias("model"), s.alias("slot"), (w * coeff).alias("v"))),
-        F.array(F.struct(tag.alias("model"), F.lit(-1).alias("slot"), (w * row_loss).alias("v"))),
-    )
+@dataclass(frozen=True)
+class RowBlock:
+    """Some training rows as arrays: label and weight per row, and each set slot with its row's position."""
+
+    labels: np.ndarray
+    weights: np.ndarray
+    slots: np.ndarray
+    row_of_slot: np.ndarray
+
+    @classmethod
+    def from_buffers(cls, labels: bytes, weights: bytes, slots: bytes, sizes: bytes) -> "RowBlock":
+        """The rows of one ``pack_rows`` record; ``sizes`` holds the number of set slots of each row."""
+        y = np.frombuffer(labels, np.float64)
+        rows = np.repeat(np.arange(len(y)), np.frombuffer(sizes, np.int64))
+        return cls(y, np.frombuffer(weights, np.float64), np.frombuffer(slots, np.int64), rows)
+
+    def gradient_and_loss(self, loss: str, w: np.ndarray) -> np.ndarray:
+        """Summed gradient of the unregularized loss at ``w``, followed by the summed loss."""
+        margin = np.bincount(self.row_of_slot, w[self.slots], len(self.labels))
+        if loss == HINGE:
+            signed = 2.0 * self.labels - 1.0
+            slack = 1.0 - signed * margin
+            slope, row_loss = np.where(slack > 0.0, -signed, 0.0), np.maximum(slack, 0.0)
+        else:
+            slope = margin - self.labels
+            row_loss = slope * slope
+        gradient = np.bincount(self.slots, (self.weights * slope)[self.row_of_slot], len(w))
+        return np.append(gradient, self.weights @ row_loss)
 
 
-def _step_aggregate(data: DataFrame, losses: list[str], weights: list[list[float]]) -> list[tuple[dict[int, float], float]]:
-    """For each model: summed gradient contribution per slot and summed loss at its weights."""
-    parts = F.concat(*[_contributions(loss, i, w) for i, (loss, w) in enumerate(zip(losses, weights))])
-    sums = (
-        data.select(F.explode(parts).alias("p"))
-        .groupBy(F.col("p.model").alias("model"), F.col("p.slot").alias("slot"))
-        .agg(F.sum("p.v").alias("v"))
-        .collect()
-    )
-    out: list[tuple[dict[int, float], float]] = [({}, 0.0) for _ in losses]
-    for r in sums:
-        grad, total = out[r["model"]]
-        if r["slot"] == -1:
-            out[r["model"]] = (grad, r["v"])
-        else:
-            grad[r["slot"]] = r["v"]
-    return out
+def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One record of raw number buffers per Arrow batch of ``label, weight, slots`` rows."""
+    for batch in batches:
+        label, weight, slots = (batch.column(name) for name in ("label", "weight", "slots"))
+        arrays = [label, weight, slots.flatten(), slots.value_lengths()]
+        types = [np.float64, np.float64, np.int64, np.int64]
+        buffers = [a.to_numpy(zero_copy_only=False).astype(t).tobytes() for a, t in zip(arrays, types)]
+        yield pa.RecordBatch.from_arrays([pa.array([b], pa.binary()) for b in buffers], names=BLOCK_COLUMNS)
 
 
 @dataclass
@@ -198,10 +205,9 @@ def fit_gradient_descent_many(
     """Train one model per entry of ``losses`` on the same ``label, slots`` rows.
 
     Least squares within ``MAX_GRAM_WIDTH`` runs on its sufficient statistics;
-    the other models step in lockstep, one shared aggregate per step. With
-    ``trace`` the mean loss after every step is recorded: each step's aggregate
-    also yields the loss of the weights it starts from, so the trace costs one
-    extra aggregate in total.
+    the other models step in lockstep, one shared pass per step. With ``trace``
+    the mean loss after every step is recorded: each pass also yields the loss
+    of the weights it starts from, so the trace costs one extra pass in total.
     """
     data = reliable_checkpoint(compress(train))
     by_statistics = {k for k, loss in enumerate(losses) if loss == SQUARED and width <= MAX_GRAM_WIDTH}
@@ -218,27 +224,32 @@ def fit_gradient_descent_many(
 
 
 def _descend(data: DataFrame, width: int, losses: list[str], iterations: int, step: float, trace: bool) -> list[LinearModel]:
-    """One distributed aggregate per step for every model in ``losses``."""
+    """One pass over the packed rows per step for every model in ``losses``."""
     n = data.agg(F.sum("weight")).first()[0] or 0.0
-    ws = [[0.0] * width for _ in losses]
+    packed = data.select("label", "weight", "slots").mapInArrow(pack_rows, ", ".join(f"{c} binary" for c in BLOCK_COLUMNS))
+    blocks = packed.rdd.map(lambda r: RowBlock.from_buffers(*map(bytes, r))).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # With few tasks a second level of summing would only add a shuffle to every step.
+    depth = 2 if blocks.getNumPartitions() > MAX_DIRECT_SUMS else 1
+
+    def evaluate(ws: list[np.ndarray]) -> np.ndarray:
+        zero = np.zeros((len(losses), width + 1))
+        parts = blocks.map(lambda block: np.stack([block.gradient_and_loss(loss, w) for loss, w in zip(losses, ws)]))
+        return parts.treeAggregate(zero, np.add, np.add, depth)
+
+    ws = [np.zeros(width) for _ in losses]
     history: list[list[dict]] = [[] for _ in losses]
-    for t in range(1, iterations + 1):
-        stats = _step_aggregate(data, losses, ws)
-        eta = step / math.sqrt(t)
-        for k, (loss, (grad, total)) in enumerate(zip(losses, stats)):
-            if trace and t > 1:
-                history[k].append(_trace_row(t - 1, ws[k], total, n, DEFAULT_REG[loss]))
-            shrink = 1.0 - eta * DEFAULT_REG[loss]
-            w = [wi * shrink for wi in ws[k]]
-            if n > 0:
-                for slot, g in grad.items():
-                    w[slot] -= eta * g / n
-            ws[k] = w
-    if trace and iterations > 0:
-        stats = _step_aggregate(data, losses, ws)
-        for k, (loss, (_, total)) in enumerate(zip(losses, stats)):
-            history[k].append(_trace_row(iterations, ws[k], total, n, DEFAULT_REG[loss]))
-    return [LinearModel(loss, w, h) for loss, w, h in zip(losses, ws, history)]
+    # The pass after the last step is only needed for that step's loss.
+    for t in range(1, iterations + (2 if trace else 1)):
+        sums = evaluate(ws)
+        if trace and t > 1:
+            for rows, w, loss, s in zip(history, ws, losses, sums):
+                rows.append(_trace_row(t - 1, w.tolist(), float(s[-1]), n, DEFAULT_REG[loss]))
+        if t <= iterations:
+            eta = step / math.sqrt(t)
+            ws = [w * (1.0 - eta * DEFAULT_REG[loss]) - eta * s[:-1] / max(n, 1.0) for w, loss, s in zip(ws, losses, sums)]
+    blocks.unpersist()
+    return [LinearModel(loss, w.tolist(), h) for loss, w, h in zip(losses, ws, history)]
 
 
 def fit_gradient_descent(

@@ -45,10 +45,6 @@ def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _comments(spark, tables_dir).dropDuplicates(VERSION_KEY)
 
 
-def _with_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("tokens", tokenize("text"))
-
-
 def _worth_counts() -> list:
     score = F.col("score")
     return [
@@ -354,16 +350,68 @@ def article_top_terms(spark: SparkSession, tables_dir: str, top: int = 5) -> Dat
     return ranked.join(terms, "term_idx").select("article_id", F.col("rank").cast("int"), "term_idx", "term", "n_comments")
 
 
+def comment_language_mix(spark: SparkSession, tables_dir: str, limit: int = 1) -> DataFrame:
+    """Per article, the share of comments most of whose words match the dictionary.
+
+    A low share flags a thread written in another language. Words are the
+    non-empty tokens, repeats counted; one matches when some term lies within
+    ``limit`` edits. A comment counts as matching when more than half of its
+    words do, and comments without words are left out.
+    """
+    rows = _current(spark, tables_dir).where(F.col("article_id").isNotNull())
+    rows = materialize(rows.select("comment_id", "article_id", tokenize("text").alias("tokens")), "comment_tokens")
+    words = rows.select("comment_id", "article_id", explode_tokens("tokens").alias("token")).where(F.col("token") != "")
+    pairs = matched_pairs(words.select("token"), _terms(spark, tables_dir), limit)
+    known = pairs.pairs.select("token").distinct().withColumn("known", F.lit(1))
+    comments = (
+        words.join(known, "token", "left")
+        .groupBy("comment_id", "article_id")
+        .agg((2 * F.count("known") > F.count("*")).alias("matching"))
+    )
+    counts = comments.groupBy("article_id").agg(
+        F.count("*").alias("n_comments"), F.count(F.when(F.col("matching"), 1)).alias("n_matching")
+    )
+    return counts.withColumn("matching_share", F.col("n_matching") / F.col("n_comments"))
+
+
+def author_term_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per nickname, the dictionary terms it uses, ranked by the comments that use them.
+
+    Only exact matches count, each once per comment. The author's share of
+    worthless comments stands on every row, to compare the vocabulary of
+    commenters whom readers rate down with that of the others.
+    """
+    current = _current(spark, tables_dir).where(F.col("author").isNotNull())
+    terms = _terms(spark, tables_dir).groupBy("term").agg(F.min("term_idx").alias("term_idx"))
+    tokens = current.select("comment_id", "author", tokenize("text").alias("tokens"))
+    uses = match_exact(tokens, terms, ["comment_id", "author"])
+    counts = uses.groupBy("author", F.col("token").alias("term")).agg(F.count("*").alias("n_comments"))
+    order = Window.partitionBy("author").orderBy(F.desc("n_comments"), "term")
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    shares = author_label_counts(spark, tables_dir).select("author", "worthless_share")
+    return ranked.join(shares, "author").select("author", "rank", "term", "n_comments", "worthless_share")
+
+
 def edit_feature_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For edited comments, the terms the edit added and removed."""
+    """For edited comments, the terms the edit added and removed.
+
+    Few comments are ever edited, so the ones with both versions are found
+    first, without their text, and only those are tokenized and matched.
+    """
     versions = _versions(spark, tables_dir).where(F.col("version").isin(1, 2))
-    feats = comment_features(versions, _terms(spark, tables_dir))
+    edited = (
+        _comments(spark, tables_dir)
+        .where(F.col("version").isin(1, 2))
+        .groupBy("comment_id")
+        .agg(F.min("version").alias("first"), F.max("version").alias("last"))
+        .where("first < last")
+    )
+    feats = comment_features(versions.join(edited, "comment_id", "left_semi"), _terms(spark, tables_dir))
     both = feats.groupBy("comment_id").agg(
         F.max(F.when(F.col("version") == 1, F.col("term_ids"))).alias("v1"),
         F.max(F.when(F.col("version") == 2, F.col("term_ids"))).alias("v2"),
-        F.count_distinct("version").alias("n_versions"),
     )
-    return both.where(F.col("n_versions") == 2).select(
+    return both.select(
         "comment_id",
         F.array_sort(F.array_except("v2", "v1")).alias("added"),
         F.array_sort(F.array_except("v1", "v2")).alias("removed"),
@@ -403,8 +451,6 @@ def train_score_comments(spark: SparkSession, tables_dir: str, output_dir: str |
     return scored
 
 
-
-
 def author_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nicknames of current comments that differ only in case or surrounding spaces.
 

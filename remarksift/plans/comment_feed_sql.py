@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from remarksift.plans.sql_parts import CURRENT_CTE, TERMS_CTE, feed_features_ctes, label_sql, tokens_sql
+from remarksift.plans.sql_parts import CURRENT_CTE, TERMS_CTE, feed_features_ctes, label_sql, pairs_cte, tokens_sql
 
 _LATEST_SNAPSHOT_CTE = """latest AS (
   SELECT comment_id, max(observed_at) AS scored_at, arg_max(score, observed_at) AS new_score
@@ -148,3 +148,41 @@ AUTHOR_ALIASES_SQL = f"""WITH {CURRENT_CTE}, per_author AS (
 SELECT lower(trim(author)) AS normalized, CAST(count(*) AS INTEGER) AS n_variants,
        list_sort(list(author)) AS variants, sum(n) AS n_comments
 FROM per_author GROUP BY lower(trim(author)) HAVING count(*) >= 2"""
+
+COMMENT_LANGUAGE_MIX_SQL = f"""WITH {CURRENT_CTE}, {TERMS_CTE}, words AS (
+  SELECT * FROM (SELECT comment_id, article_id, unnest({tokens_sql('text')}) AS token FROM current)
+  WHERE article_id IS NOT NULL AND token <> ''
+), {pairs_cte('words', 1)}, per_comment AS (
+  SELECT article_id, comment_id, 2 * count(*) FILTER (WHERE token IN (SELECT token FROM pairs)) > count(*) AS matching
+  FROM words GROUP BY ALL)
+SELECT article_id, count(*) AS n_comments, count(*) FILTER (WHERE matching) AS n_matching,
+       count(*) FILTER (WHERE matching) / count(*) AS matching_share
+FROM per_comment GROUP BY article_id"""
+
+AUTHOR_TERM_PROFILE_SQL = f"""WITH {CURRENT_CTE}, {TERMS_CTE}, uses AS (
+  SELECT DISTINCT author, comment_id, unnest({tokens_sql('text')}) AS term FROM current WHERE author IS NOT NULL
+), counts AS (
+  SELECT author, term, count(*) AS n_comments FROM uses WHERE term IN (SELECT term FROM terms) GROUP BY ALL
+), shares AS (
+  SELECT author, CASE WHEN count(score) > 0 THEN count(*) FILTER (WHERE score < 0) / count(score) END AS worthless_share
+  FROM current GROUP BY author)
+SELECT author, CAST(row_number() OVER (PARTITION BY author ORDER BY n_comments DESC, term) AS INTEGER) AS rank,
+       term, n_comments, worthless_share
+FROM counts JOIN shares USING (author)"""
+
+LEARN_TERM_FILE_SQL = f"""WITH {CURRENT_CTE}, rated AS (SELECT * FROM current WHERE score IS NOT NULL), totals AS (
+  SELECT CAST(count(*) FILTER (WHERE score >= 0) AS DOUBLE) AS w, CAST(count(*) FILTER (WHERE score < 0) AS DOUBLE) AS l
+  FROM rated
+), uses AS (
+  SELECT DISTINCT comment_id, score, unnest({tokens_sql('text')}) AS term FROM rated
+), counts AS (
+  SELECT term, count(*) FILTER (WHERE score >= 0) AS n_worth, count(*) FILTER (WHERE score < 0) AS n_worthless
+  FROM uses WHERE length(term) >= 3 AND NOT contains(term, chr(10)) AND NOT contains(term, chr(13)) GROUP BY term
+), tested AS (
+  SELECT term, n_worth, n_worthless,
+         CASE WHEN w = 0 OR l = 0 OR n_worth + n_worthless = w + l THEN 0
+              ELSE round((w + l) * pow(n_worth * l - n_worthless * w, 2)
+                         / (w * l * (n_worth + n_worthless) * (w + l - n_worth - n_worthless)), 6) END AS chi_square
+  FROM counts, totals)
+SELECT CAST(row_number() OVER (ORDER BY chi_square DESC, term) AS INTEGER) AS line_no, term, n_worth, n_worthless, chi_square
+FROM tested ORDER BY chi_square DESC, term LIMIT 1000"""

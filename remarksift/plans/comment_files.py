@@ -175,16 +175,13 @@ def match_limit_sweep(spark: SparkSession, tables_dir: str, max_limit: int = 3)
 
 def term_typo_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each term, the misspelt tokens within 1-2 edits and how many lines use them."""
-    lines = _lines(spark, tables_dir)
-    pairs = match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), MATCH_LIMIT).where(F.col("distance") > 0)
-    line_tokens = lines.select(*LINE_KEY, explode_tokens(F.array_distinct("tokens")).alias("token")).where(
-        F.col("token").isNotNull()
-    )
-    usage = line_tokens.join(pairs.select("token").distinct(), "token", "left_semi").groupBy("token").agg(
-        F.count("*").alias("n_lines")
+    rows = materialize(
+        _lines(spark, tables_dir).select(*LINE_KEY, F.array_distinct("tokens").alias("tokens")), "line_tokens"
     )
-    return pairs.join(usage, "token", "left").fillna(0, subset=["n_lines"]).select(
-        "term_idx", "term", "token", "distance", F.col("n_lines").cast("long")
+    pairs = matched_pairs(_token_rows(rows), _terms(spark, tables_dir), MATCH_LIMIT).pairs
+    usage = _token_rows(rows).groupBy("token").agg(F.count("*").alias("n_lines"))
+    return pairs.where(F.col("distance") > 0).join(usage, "token").select(
+        "term_idx", "term", "token", "distance", "n_lines"
     )
 
 
@@ -275,4 +272,3 @@ def fit_line_model(train: DataFrame, width: int, model: str):
     if model == "least_squares":
         return fit_gradient_descent(train, width, SQUARED)
     raise ValueError(f"unknown model: {model}")
-
