@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from remarksift.functions.vectors import bits_string
 from remarksift.plans.comment_files import line_features
-from remarksift.session import read_table, scratch_path
+from remarksift.session import materialize, read_table, scratch_path
 from remarksift.sources.comment_lines import LINE_KEY, parse_comment_lines, quarantined_comment_lines
 from remarksift.sources.dictionary import parse_dictionary
 from remarksift.streaming.tables import path_exists
@@ -26,40 +26,45 @@ REGISTRY_SCHEMA = StructType([StructField("export_file", StringType())])
 FEATURE_COLUMNS = ["export_file", "line_no", "label", "term_ids", "features"]
 
 
-def pending_files(spark: SparkSession, lines: DataFrame, registry: str) -> list[str]:
-    """Export files present in ``lines`` and absent from the registry, in name order.
+def pending_files(spark: SparkSession, lines: DataFrame, registry: str, limit: int | None = None) -> DataFrame:
+    """Export files present in ``lines`` and absent from the registry; the first ``limit`` by name, if given.
 
-    Only the file names reach the driver: one short string per file.
+    The names are written to the shared folder, so that they stay the same
+    while the registry grows.
     """
     names = lines.select("export_file").distinct()
     if path_exists(spark, registry):
         names = names.join(spark.read.schema(REGISTRY_SCHEMA).parquet(registry), "export_file", "left_anti")
-    return sorted(r["export_file"] for r in names.collect())
+    return materialize(names.orderBy("export_file").limit(limit) if limit else names, "pending_files")
 
 
-def process_files(spark: SparkSession, lines: DataFrame, terms: DataFrame, files: list[str], state_dir: str) -> None:
-    """Extract features for ``files`` and record them as processed."""
+def process_files(spark: SparkSession, lines: DataFrame, terms: DataFrame, files: DataFrame, state_dir: str) -> None:
+    """Extract features for ``files`` (column ``export_file``) and record them as processed.
+
+    Rows are brought together by file before they are written, so a file's
+    partition holds a few large parts; adaptive execution splits large files.
+    """
     width = terms.count()
-    chosen = lines.where(F.col("export_file").isin(files))
+    chosen = lines.join(files, "export_file", "left_semi")
     feats = line_features(parse_comment_lines(chosen), terms, n_terms=width).select(
         *LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features")
     )
     (
-        feats.write.mode("overwrite")
+        feats.hint("rebalance", "export_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_file")
         .parquet(os.path.join(state_dir, "features"))
     )
     (
         quarantined_comment_lines(chosen)
+        .hint("rebalance", "export_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_file")
         .parquet(os.path.join(state_dir, "quarantine"))
     )
-    spark.createDataFrame([(f,) for f in files], REGISTRY_SCHEMA).write.mode("append").parquet(
-        os.path.join(state_dir, "registry")
-    )
+    files.write.mode("append").parquet(os.path.join(state_dir, "registry"))
 
 
 def incremental_extract_features(
@@ -69,9 +74,8 @@ def incremental_extract_features(
     state_dir = state_dir or scratch_path(spark, "incremental_extract_features")
     lines = read_table(spark, tables_dir, "comment_lines")
     terms = parse_dictionary(read_table(spark, tables_dir, "dictionary_lines"))
-    todo = pending_files(spark, lines, os.path.join(state_dir, "registry"))
-    step = files_per_run or max(len(todo), 1)
-    for start in range(0, len(todo), step):
-        process_files(spark, lines, terms, todo[start : start + step], state_dir)
+    registry = os.path.join(state_dir, "registry")
+    while not (files := pending_files(spark, lines, registry, files_per_run)).isEmpty():
+        process_files(spark, lines, terms, files, state_dir)
     schema = "line_no bigint, label int, term_ids array<int>, features string, export_file string"
     return spark.read.schema(schema).parquet(os.path.join(state_dir, "features")).select(*FEATURE_COLUMNS)

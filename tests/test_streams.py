@@ -3,10 +3,12 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from remarksift.plans import comment_feed
 from remarksift.streaming import feed as streams
+from remarksift.streaming import files as file_streams
 from remarksift.streaming.files import incremental_extract_features
 from remarksift.plans.comment_files import extract_features
 
@@ -67,6 +69,33 @@ def test_incremental_extraction_processes_each_file_once(spark, medium_tables, s
     assert _rows(second, cols) == expected
 
 
+def test_extraction_over_several_files_survives_a_stop_before_recording(spark, small_tables, scratch, monkeypatch):
+    """Three export files; the run stops once after a file's features are written but not yet recorded."""
+    tables, state = os.path.join(scratch, "tables"), os.path.join(scratch, "state")
+    os.makedirs(tables)
+    shutil.copy(os.path.join(small_tables, "dictionary_lines.parquet"), tables)
+    lines = spark.read.parquet(os.path.join(small_tables, "comment_lines.parquet"))
+    part = F.concat(F.lit("export-"), F.pmod("line_no", F.lit(3)))
+    lines.withColumn("export_file", part).write.parquet(os.path.join(tables, "comment_lines.parquet"))
+
+    quarantine = file_streams.quarantined_comment_lines
+
+    def stop(_):
+        raise RuntimeError("stopped")
+
+    first_two = file_streams.pending_files(spark, lines.withColumn("export_file", part), os.path.join(state, "registry"), 2)
+    assert sorted(r.export_file for r in first_two.collect()) == ["export-0", "export-1"]
+    monkeypatch.setattr(file_streams, "quarantined_comment_lines", stop)
+    with pytest.raises(RuntimeError):
+        incremental_extract_features(spark, tables, state, files_per_run=1)
+    monkeypatch.setattr(file_streams, "quarantined_comment_lines", quarantine)
+    cols = ["export_file", "line_no", "label", "term_ids", "features"]
+    expected = _rows(extract_features(spark, tables, os.path.join(scratch, "out")), cols)
+    assert _rows(incremental_extract_features(spark, tables, state, files_per_run=2), cols) == expected
+    recorded = spark.read.parquet(os.path.join(state, "registry")).collect()
+    assert sorted(r.export_file for r in recorded) == ["export-0", "export-1", "export-2"]
+
+
 def _stage_table(spark, source_tables, scratch, name, parts, key):
     """Copy all tables but ``name``; stage ``name`` in ``parts`` chunks to land one at a time."""
     tables = os.path.join(scratch, "tables")
