@@ -26,13 +26,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, stored in an order in which sources follow the square root of their size."""
+    """All documents with their place in an order in which sources follow the square root of their size."""
     return source_mix.in_mixed_order(source_mix.mix_sources(docs, source_mix.source_weights(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's shard and position; shards hold nearly the same number of bytes."""
-    return sharding.shard_documents(docs)
+    """Every document's shard and position; shards hold nearly the same number of bytes, each in the mixed order."""
+    return sharding.shard_documents(docs, order=("mix_slot", "mix_offset"))
 
 
 STAGES = [

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 PARTS = 1 << 12
 
 
-def with_running_total(rows: DataFrame, group: str, size: Column, name: str, key: list[str]) -> DataFrame:
+def with_running_total(rows: DataFrame, group: str, size: Column, name: str, key: list[str], part: str | None = None) -> DataFrame:
     """Add ``name``: the summed ``size`` of the rows that stand before a row in its group.
 
     Rows stand in the order of a hash of ``key`` and then of ``key`` itself. A row's
     part of the group is a hash too, so a group that holds a third of all rows
     spreads over all tasks; only the parts' totals, at most PARTS for each group,
     meet. With size 1 the result numbers a group's rows from 0 without gaps.
-    ``group`` must not be null.
+    ``group`` must not be null. Where rows must stand in the order of ``key`` alone,
+    ``part`` names a column that cuts them into ranges of that order.
     """
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int")).withColumn("_size", size)
+    cut = F.col(part) if part else F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int")
+    rows = rows.withColumn("_part", cut).withColumn("_size", size)
     totals = rows.groupBy(group, "_part").agg(F.sum("_size").alias("_total"))
     earlier_parts = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(group, "_part", F.coalesce(F.sum("_total").over(earlier_parts), F.lit(0)).alias("_before"))

@@ -92,27 +92,30 @@ def _size() -> F.Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, order: tuple[str, ...] = ()) -> DataFrame:
     """Each document's shard and its gapless position there.
 
-    Only ``doc_id`` and ``text`` are read. A null text counts as empty. Equal texts
+    Only ``doc_id``, ``text`` and the columns of ``order`` are read. A null text counts as empty. Equal texts
     always share a shard, so a text whose copies outweigh an even share fills one
-    shard alone. Positions follow a hash order within a shard; rows that repeat
-    each other completely get different positions.
+    shard alone. Positions follow the columns of ``order`` within a shard, or a hash
+    order without them; rows that repeat each other completely get different positions.
     """
-    slim = materialize(
-        docs.select(
-            "doc_id",
-            _size().alias("size"),
-            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-            _cell().alias("cell"),
-        ),
-        "shard_sizes",
+    slim = docs.select(
+        "doc_id",
+        _size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        _cell().alias("cell"),
+        *order,
     )
+    key = [*order, "doc_id", "text_crc32"]
+    if order:
+        # The stored partition number cuts the order into ranges, so no task holds a whole shard.
+        slim = slim.repartitionByRange(*key).withColumn("range", F.spark_partition_id())
+    slim = materialize(slim, "shard_sizes")
     cells = shard_of_cells(slim.groupBy("cell").agg(F.sum("size").alias("size")), shards)
     placed = slim.join(F.broadcast(cells), "cell").drop("cell")
     one = F.lit(1).cast("long")
-    return with_running_total(placed, "shard", one, "slot", key=["doc_id", "text_crc32"])
+    return with_running_total(placed, "shard", one, "slot", key, part="range" if order else None).drop("range", *order)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:

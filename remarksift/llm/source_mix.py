@@ -108,9 +108,8 @@ def mix_sources(
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
-    """The documents in their mixed order, so that files written from them hold it."""
-    ordered = mixed.repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset")
-    return ordered.drop("mix_slot", "mix_offset")
+    """The documents in their mixed order, so that files written from them hold it; their places stay as columns."""
+    return mixed.repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

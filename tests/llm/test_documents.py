@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from remarksift.llm import decontamination, jaccard_join, line_dedup, pii, repeats, sharding, source_mix, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, source string, shard string"
@@ -157,6 +158,21 @@ def test_mixing_keeps_every_document_and_column(docs):
     assert sorted(map(str, source_mix.in_mixed_order(mixed).select(*docs.columns).collect())) == sorted(map(str, docs.collect()))
 
 
+def test_shards_of_the_pipeline_keep_the_mixed_order(spark, scratch):
+    # Made-up texts of 40 kB, so that both sources fill several blocks.
+    rows = [(i, f"{i} " * (40_000 // len(f"{i} ")), "large" if i % 5 else "small", None) for i in range(150)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    place = {r["doc_id"]: (r["mix_slot"], r["mix_offset"]) for r in mixed.collect()}
+    shards = {}
+    for r in corpus_pipeline.shard(spark, mixed, scratch).collect():
+        shards.setdefault(r["shard"], []).append((r["slot"], place[r["doc_id"]]))
+    assert sum(map(len, shards.values())) == 150 and max(map(len, shards.values())) > 2
+    for own in shards.values():
+        own.sort()
+        assert [slot for slot, _ in own] == list(range(len(own)))
+        assert [at for _, at in own] == sorted(at for _, at in own)
+
+
 def test_personal_data_patterns_and_learnt_spans(spark):
     # All addresses and numbers here are made up for the test.
     text = "mail a.b@c.example.com or 10.0.0.256 10.0.0.25, card 4111 1111 1111 1111 and +1 (555) 010-0199."
