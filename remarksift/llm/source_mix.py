@@ -1,10 +1,12 @@
 """Interleave documents of several sources so that every prefix follows target weights.
 
-Each source's documents form a row of blocks of equal bytes. A block may start at
-its release time and must be placed by its deadline, both set by the source's
-weight; taking the earliest deadline first keeps every source within one block of
-its ideal share at any point. The schedule repeats after a fixed period, so it is
-computed once for that period and joined to the blocks by formula.
+Each source's documents form a row of turns of equal bytes. Sources are the leaves
+of a binary tree, and each fork shares its places out to its two sides in
+proportion to their exact weights, rounded to the nearest whole place. So the place
+of any turn follows by formula from its number and the forks above its source, for
+any number of sources and without an end. Light sides are joined first, which keeps
+the sum of all roundings on a source's way below three turns; with turns of a third
+of a block, every source stays within one block of its ideal share at any point.
 """
 
 from __future__ import annotations
@@ -17,94 +19,112 @@ from pyspark.sql import functions as F
 from remarksift.llm.running_totals import with_running_total
 from remarksift.session import materialize, read_table
 
-#: Slots after which the schedule repeats; weights are multiples of 1 / PERIOD.
-PERIOD = 10_000
 BLOCK_BYTES = 1 << 18
-#: Sources too small for a slot of their own in a period take turns in this one.
-POOLED = "\x00pooled"
+TURNS_PER_BLOCK = 3
+#: Weights are whole multiples of this part of their sum.
+WEIGHT_UNITS = 1 << 50
+#: Sources whose forks are found together; only the sums of such groups meet in one place.
+GROUP_SOURCES = 1 << 10
+#: Turns of a source that meet in one task at least when their places are computed.
+STRETCH_TURNS = 1 << 10
+FORKS = "array<struct<own: bigint, whole: bigint, shift: bigint>>"
+
+
+def forks_above(weights: list[int]) -> list[list[tuple[int, int, int]]]:
+    """For each weight the forks from its leaf up to the root, the two lightest sides joined first.
+
+    A fork is (own side's weight, both sides' weight, shift): of the first k places of
+    the fork, the side gets floor((k * own + shift) / whole), which is k * own / whole
+    rounded to the nearest number. The two sides' shifts make them add up to k.
+    """
+    sides = [(weight, leaf) for leaf, weight in enumerate(weights)]
+    heapq.heapify(sides)
+    above: dict[int, tuple[int, tuple[int, int, int]]] = {}
+    for fork in range(len(weights), 2 * len(weights) - 1):
+        (a, left), (b, right) = heapq.heappop(sides), heapq.heappop(sides)
+        whole = a + b
+        above[left] = fork, (a, whole, whole // 2)
+        above[right] = fork, (b, whole, whole - 1 - whole // 2)
+        heapq.heappush(sides, (whole, fork))
+    found = []
+    for side in range(len(weights)):
+        found.append([])
+        while side in above:
+            side, step = above[side]
+            found[-1].append(step)
+    return found
+
+
+def source_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
+    """``source`` and ``weight``: each source's bytes to the given power, which lifts small sources."""
+    total = F.greatest(F.coalesce(F.sum(_size(docs)), F.lit(0)), F.lit(1))
+    return docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.pow(total, F.lit(power)).alias("weight"))
+
+
+def _size(docs: DataFrame) -> F.Column:
+    return F.col("mix_bytes") if "mix_bytes" in docs.columns else F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+
+def source_forks(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """``sizes`` (_source, _bytes) with ``_forks``, all forks from each source up to the root.
+
+    Sources without a weight share the smallest one. One number for each
+    GROUP_SOURCES sources reaches Spark's driver.
+    """
+    spark = sizes.sparkSession
+    known = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double").alias("_weight"))
+    found = materialize(sizes.join(known, "_source", "left"), "mix_weights")
+    n, unknown, least = found.agg(F.count("*"), F.count_if(F.isnull("_weight")), F.min("_weight")).first()
+    weight = F.coalesce("_weight", F.lit((least or 1.0) / max(unknown, 1)))
+    total = found.agg(F.sum(weight)).first()[0] or 1.0
+    units = F.greatest(F.round(weight / total * WEIGHT_UNITS).cast("long"), F.lit(1).cast("long"))
+    group = F.pmod(F.xxhash64("_source"), F.lit(-(-n // GROUP_SOURCES) or 1))
+    found = found.select("_source", "_bytes", units.alias("_units"), group.alias("_group"))
 
+    sums = found.groupBy("_group").agg(F.sum("_units").alias("units")).orderBy("_group").collect()
+    upper = [(row["_group"], forks) for row, forks in zip(sums, forks_above([row["units"] for row in sums]))]
+    upper = spark.createDataFrame(upper, f"_group bigint, _upper {FORKS}")
+    members = found.groupBy("_group").agg(F.array_sort(F.collect_list(F.struct("_source", "_units", "_bytes"))).alias("_members"))
+    lower = F.udf(lambda units: forks_above(units), f"array<{FORKS}>")(F.col("_members._units"))
+    members = members.join(upper, "_group").select("_upper", F.explode(F.arrays_zip("_members", lower.alias("_lower"))).alias("_one"))
+    return members.select("_one._members._source", "_one._members._bytes", F.concat("_one._lower", "_upper").alias("_forks"))
 
-def slots_of_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots for each source that add up to ``period``, by largest remainder.
 
-    Weights under half a slot are pooled under one name.
-    """
-    total = sum(weights.values())
-    exact: dict[str, float] = {}
-    for source, weight in weights.items():
-        share = weight / total * period
-        name = source if share >= 0.5 else POOLED
-        exact[name] = exact.get(name, 0) + share
-    slots = {source: max(1, int(share)) for source, share in exact.items()}
-    by_need = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    while (missing := period - sum(slots.values())) > 0:
-        for source in by_need[:missing]:
-            slots[source] += 1
-    while sum(slots.values()) > period:
-        slots[max(slots, key=lambda s: (slots[s] - exact[s], slots[s], s))] -= 1
-    return slots
-
-
-def schedule(slots: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block of the period, slot): earliest deadline first among released blocks.
-
-    Block j of a source with q of Q slots is released at floor(j * Q / q) and due
-    at ceil((j + 1) * Q / q).
-    """
-    period = sum(slots.values())
-    waiting = [(0, source, 0) for source in sorted(slots)]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    placed = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // slots[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        placed.append((source, block, slot))
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
-    return placed
-
-
-def source_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:
-    """Weights that lift small sources: each source's bytes to the given power.
-
-    One number for each source reaches the driver.
-    """
-    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum(F.octet_length("text")).alias("bytes"))
-    return {row["source"]: float(max(row["bytes"] or 0, 1)) ** power for row in sizes.collect()}
+def _place(turn: F.Column, forks: F.Column) -> F.Column:
+    """The place of a source's turn: at every fork, the first place by which its side got that many."""
+    wide = lambda x: x.cast("decimal(19,0)")
+
+    def up(at: F.Column, fork: F.Column) -> F.Column:
+        least = wide(at + 1) * wide(fork["whole"]) - wide(fork["shift"])
+        return F.call_function("div", least + wide(fork["own"]) - 1, wide(fork["own"])) - 1
 
+    return F.aggregate(forks, turn, up)
 
-def mix_sources(
-    docs: DataFrame, weights: dict[str, float], block_bytes: int = BLOCK_BYTES, period: int = PERIOD
-) -> DataFrame:
+
+def mix_sources(docs: DataFrame, weights: DataFrame | dict[str, float], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with ``mix_slot`` and ``mix_offset``: read in this order, sources follow their weights.
 
+    ``weights`` has one row (source, weight) for each source, or is a dict of them.
     Every document is kept: when a source runs out, the others go on in their order.
-    A document belongs to the block in which its first byte falls. A null source is
+    A document belongs to the turn in which its first byte falls. A null source is
     one source with the name ''; sources without a weight share the smallest one.
     Input columns with the two names are replaced; ``doc_id``, ``source`` and
     ``text`` are read, and only ``mix_bytes`` instead of ``text`` where it exists.
     """
-    if not weights:
-        weights = {"": 1.0}
-    slots = slots_of_weights(weights, period)
-    spark = docs.sparkSession
-    known = {source: source if source in slots else POOLED for source in weights}
-    fallback = POOLED if POOLED in slots else min(slots, key=lambda s: (slots[s], s))
-    names = spark.createDataFrame(list(known.items()), "_source string, _stream string")
-    places = spark.createDataFrame(schedule(slots), "_stream string, _turn int, _slot int")
-    turns = spark.createDataFrame(list(slots.items()), "_stream string, _turns int")
-
-    size = F.col("mix_bytes") if "mix_bytes" in docs.columns else F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    if isinstance(weights, dict):
+        weights = docs.sparkSession.createDataFrame(list(weights.items()), "source string, weight double")
+    turn_bytes = max(1, block_bytes // TURNS_PER_BLOCK)
+    stretch = turn_bytes * STRETCH_TURNS
     rows = docs.drop("mix_slot", "mix_offset").withColumn("_source", F.coalesce("source", F.lit("")))
-    rows = rows.join(F.broadcast(names), "_source", "left").withColumn("_stream", F.coalesce("_stream", F.lit(fallback)))
-    rows = with_running_total(rows, "_stream", size, "mix_offset", key=["doc_id", "_source"])
-    rows = rows.join(F.broadcast(turns), "_stream").withColumn("_block", F.floor(F.col("mix_offset") / block_bytes))
-    rows = rows.withColumn("_turn", F.pmod("_block", "_turns").cast("int")).join(F.broadcast(places), ["_stream", "_turn"])
-    slot = F.floor(F.col("_block") / F.col("_turns")) * period + F.col("_slot")
-    return rows.withColumn("mix_slot", slot).drop("_source", "_stream", "_turns", "_block", "_turn", "_slot")
+    forks = source_forks(rows.groupBy("_source").agg(F.sum(_size(docs)).alias("_bytes")), weights)
+    # One copy for each stretch of a source, so that a large source does not meet in one task.
+    stretches = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_bytes") / stretch))).alias("_stretch")
+    forks = forks.select("_source", "_forks", stretches)
+
+    rows = with_running_total(rows, "_source", _size(docs), "mix_offset", key=["doc_id", "_source"])
+    rows = rows.withColumn("_stretch", F.floor(F.col("mix_offset") / stretch)).join(forks, ["_source", "_stretch"])
+    place = _place(F.floor(F.col("mix_offset") / turn_bytes), F.col("_forks"))
+    return rows.withColumn("mix_slot", place).drop("_source", "_stretch", "_forks")
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
@@ -117,6 +137,4 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     slim = docs.select("doc_id", "source", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("mix_bytes"))
     slim = materialize(slim, "mix_sizes")
-    sizes = slim.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum("mix_bytes").alias("bytes")).collect()
-    weights = {row["source"]: float(max(row["bytes"] or 0, 1)) ** 0.5 for row in sizes}
-    return mix_sources(slim, weights).withColumnRenamed("mix_bytes", "n_bytes")
+    return mix_sources(slim, source_weights(slim)).withColumnRenamed("mix_bytes", "n_bytes")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -145,16 +146,31 @@ def test_shards_keep_equal_texts_together_and_have_gapless_slots(docs):
     assert max(sizes) <= sum(sizes) / 5 + max(r["size"] for r in rows)
 
 
-def test_every_prefix_of_the_schedule_is_within_one_block():
-    slots = source_mix.slots_of_weights({"a": 5, "b": 3, "c": 1.3, "d": 1e-9}, 100)
-    placed = source_mix.schedule(slots)
-    for source, n in slots.items():
-        taken = np.cumsum([s == source for s, _, _ in placed])
-        assert np.abs(taken - n * np.arange(1, 101) / 100).max() < 1
+@pytest.mark.parametrize(
+    "weights, places",
+    [
+        ({"a": 5.0, "b": 3.0, "c": 1.3, "d": 1e-9}, 1000),
+        ({"large": 135_000.0} | {f"s{i}": 9.0 if i % 2 else 1.0 for i in range(3000)}, 150_000),
+    ],
+)
+def test_every_prefix_of_the_mix_is_within_one_block(spark, weights, places):
+    total, block = sum(weights.values()), 3
+    names = np.repeat(list(weights), [int(w / total * places) + block for w in weights.values()])
+    docs = spark.createDataFrame(pa.table({"doc_id": np.arange(len(names)), "source": names, "mix_bytes": np.ones(len(names), np.int64)}))
+    mixed = source_mix.mix_sources(docs, weights, block_bytes=block).select("source", "mix_slot").orderBy("mix_slot").toArrow()
+    slots, sources = mixed["mix_slot"].to_numpy()[:places], mixed["source"].to_pylist()[:places]
+    assert slots.tolist() == list(range(places))
+    taken = dict.fromkeys(weights, 0)
+    for at, source in enumerate(sources):
+        share = weights[source] / total
+        assert abs(taken[source] - share * at) < block
+        taken[source] += 1
+        assert abs(taken[source] - share * (at + 1)) < block
+    assert all(abs(n - weights[source] / total * places) < block for source, n in taken.items())
 
 
 def test_mixing_keeps_every_document_and_column(docs):
-    mixed = source_mix.mix_sources(docs, source_mix.source_weights(docs), block_bytes=300, period=50)
+    mixed = source_mix.mix_sources(docs, source_mix.source_weights(docs), block_bytes=300)
     assert sorted(map(str, source_mix.in_mixed_order(mixed).select(*docs.columns).collect())) == sorted(map(str, docs.collect()))
 
 
