@@ -24,6 +24,8 @@ from remarksift.session import materialize, read_table
 WINDOW = 10
 #: Windows in one broadcast: about 100 MB as Python objects in each worker.
 MAX_BROADCAST_WINDOWS = 200_000
+#: An item shorter than a window condemns a document when it makes up this share of its words.
+FILLED = 0.8
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FOUND = T.StructType(
@@ -31,9 +33,10 @@ _FOUND = T.StructType(
         T.StructField("n_words", T.LongType()),
         T.StructField("hits", T.ArrayType(T.LongType())),
         T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("longest", T.LongType()),
     ]
 )
-_FOUND_ARROW = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
+_FOUND_ARROW = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int64())), ("items", pa.list_(pa.string())), ("longest", pa.int64())])
 
 
 def normal_words(text: bytes) -> list[bytes]:
@@ -83,11 +86,12 @@ class _WindowSet:
             self.tables[length] = table
 
     def find(self, texts: pa.Array) -> list[dict]:
-        """For each text its number of words, the hit words' positions and the items that hit them."""
+        """For each text its number of words, the hit words' positions, the items that hit them and the longest hit's words."""
         hashes, first, starts = tb.word_hashes(texts, tb.PLAIN_WORDS)
         data, bounds = tb.text_bytes(texts)
         hits: dict[int, set[int]] = defaultdict(set)
         items: dict[int, set[str]] = defaultdict(set)
+        longest: dict[int, int] = defaultdict(int)
         for length, table in self.tables.items():
             runs = tb.window_hashes(hashes, length)
             for at in np.flatnonzero(table[runs >> np.uint64(64 - self.BITS)]).tolist():
@@ -101,11 +105,15 @@ class _WindowSet:
                 if found := known.get(b" ".join(normal_words(data[starts[at] : end].tobytes()))):
                     hits[text].update(range(at - first[text], at - first[text] + length))
                     items[text].update(found)
-        return [{"n_words": n, "hits": sorted(hits.get(i, ())), "items": sorted(items.get(i, ()))} for i, n in enumerate(np.diff(first).tolist())]
+                    longest[text] = max(longest[text], length)
+        return [
+            {"n_words": n, "hits": sorted(hits.get(i, ())), "items": sorted(items.get(i, ())), "longest": longest.get(i, 0)}
+            for i, n in enumerate(np.diff(first).tolist())
+        ]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``docs`` with a column ``contamination``: number of words, hit word positions and item ids.
+    """``docs`` with a column ``contamination``: number of words, hit word positions, item ids and longest hit.
 
     A word is hit when it lies inside any occurrence of a benchmark window. Only
     ``text`` is read; null and empty texts have no words. All other columns pass
@@ -137,6 +145,7 @@ def _scan(docs: DataFrame, rows) -> DataFrame:
                     for new, old in zip(found, group["contamination"].to_pylist()):
                         new["hits"] = sorted({*new["hits"], *old["hits"]})
                         new["items"] = sorted({*new["items"], *old["items"]})
+                        new["longest"] = max(new["longest"], old["longest"])
                     group = group.drop_columns(["contamination"])
                 yield group.append_column("contamination", pa.array(found, _FOUND_ARROW))
 
@@ -146,8 +155,14 @@ def _scan(docs: DataFrame, rows) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark window."""
-    return find_contamination(docs, benchmark, size).where(F.size("contamination.hits") == 0).drop("contamination")
+    """The documents, all columns kept, that hold no full benchmark window and no item that nearly fills them.
+
+    Items of a few common words stand in many clean documents, so an item of fewer
+    than ``size`` words counts only where it makes up FILLED of a document's words.
+    """
+    longest = F.col("contamination.longest")
+    leaked = (longest > 0) & ((longest >= size) | (longest >= F.col("contamination.n_words") * FILLED))
+    return find_contamination(docs, benchmark, size).where(~leaked).drop("contamination")
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:

@@ -133,6 +133,18 @@ def test_benchmark_windows_are_found_across_passes(spark, docs, monkeypatch):
     assert cut[24].split() == texts[24].split()[:35] + texts[24].split()[55:] and cut[0] == texts[0]
 
 
+def test_short_benchmark_items_remove_only_documents_they_fill(spark, monkeypatch):
+    # Made-up items and texts.
+    ten = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([(1, "of the"), (2, ten), (3, "what is the capital of france")], "item_id long, text string")
+    texts = ["the end of the long road", f"so {ten} and much more of it than that", "Of the!", "Q: What is the capital of France?", "nothing", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for limit in (decontamination.MAX_BROADCAST_WINDOWS, 1):
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", limit)
+        kept = decontamination.remove_contaminated(docs, benchmark)
+        assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5, 6]
+
+
 def test_shards_keep_equal_texts_together_and_have_gapless_slots(docs):
     rows = sharding.shard_documents(docs, 5).collect()
     assert len(rows) == docs.count()
