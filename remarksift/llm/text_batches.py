@@ -97,6 +97,19 @@ def groups(batch: pa.RecordBatch, column: str = "text", limit: int = GROUP_BYTES
         row = stop
 
 
+def record_batches(rows: Iterator[dict], schema: pa.Schema, text: str, limit: int = GROUP_BYTES // 2) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches with about ``limit`` characters in column ``text``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 200 + len(row.get(text) or "")
+        if size >= limit:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of all words, where each text's words begin in them, and each word's first byte."""
     data, bounds = text_bytes(texts)
