@@ -84,7 +84,7 @@ def to_cells(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def pack(cells: np.ndarray, bits: int) -> np.ndarray:
     """Cells as a row of bytes for each vector, ``bits`` bits a cell."""
-    return np.packbits(np.unpackbits(cells[:, :, None], axis=2)[:, :, 8 - bits :].reshape(len(cells), -1), axis=1)
+    return np.packbits(np.unpackbits(cells[:, :, None], axis=2)[:, :, 8 - bits :].reshape(len(cells), cells.shape[1] * bits), axis=1)
 
 
 def unpack(packed: np.ndarray, width: int, bits: int) -> np.ndarray:
