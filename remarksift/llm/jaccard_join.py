@@ -143,14 +143,28 @@ def _unique(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     return nodes, [np.frombuffer(packed[i].as_buffer(), np.uint64) for i in at.tolist()]
 
 
+def _forest(alike: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    """Links that connect the same nodes as the symmetric matrix ``alike``, one fewer than each group has members."""
+    open_, a, b = np.ones(len(nodes), dtype=bool), [], []
+    for root in range(len(nodes)):
+        if not open_[root]:
+            continue
+        open_[root], reached = False, np.array([root])
+        while len(reached):
+            reached = np.flatnonzero(alike[reached].any(axis=0) & open_)
+            open_[reached] = False
+            a.append(np.full(len(reached), nodes[root]))
+            b.append(nodes[reached])
+    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+    return pa.Table.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], schema=_LINKS)
+
+
 def _links_in_regions(sets: DataFrame, least_percent: int) -> DataFrame:
-    """All links between nodes that could change the components."""
+    """Links that connect all similar nodes, directly or through others; each block gives a forest, not all its pairs."""
 
     def in_block(table: pa.Table) -> pa.Table:
         nodes, found = _unique(table)
-        alike, _ = similar(found, found, least_percent)
-        a, b = np.nonzero(np.triu(alike, 1))
-        return pa.Table.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], schema=_LINKS)
+        return _forest(similar(found, found, least_percent)[0], nodes)
 
     sizes = sets.groupBy("region").agg(F.countDistinct("node").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
@@ -206,9 +220,9 @@ def _links_of_rest(several: DataFrame, pivots: DataFrame, links: DataFrame, leas
         if not left.num_rows or not right.num_rows:
             return _LINKS.empty_table()
         (a_nodes, a_sets), (b_nodes, b_sets) = _unique(left), _unique(right)
-        alike, _ = similar(a_sets, b_sets, least_percent)
-        a, b = np.nonzero(alike)
-        return pa.Table.from_arrays([pa.array(a_nodes[a]), pa.array(b_nodes[b])], schema=_LINKS)
+        both = np.zeros((len(a_nodes) + len(b_nodes),) * 2, dtype=bool)
+        both[: len(a_nodes), len(a_nodes) :] = similar(a_sets, b_sets, least_percent)[0]
+        return _forest(both | both.T, np.concatenate([a_nodes, b_nodes]))
 
     keys = ["region", "ring", "block", "part"]
     left, right = (x.select(*keys, "node", "shingles").groupBy(keys) for x in (asking, asked))
