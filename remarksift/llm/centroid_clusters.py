@@ -108,7 +108,7 @@ class DistanceTables:
         first, last = (x - middle[:, None] for x in (bounds[:, :-1], bounds[:, 1:] - 1))
         ends = [off**2 - 2 * x[:, :, None] * off for x in (first, last)]
         self.cells = bounds.shape[1] - 1
-        self.least, self.greatest = (choose(*ends).reshape(-1, len(centroids)) for choose in (np.minimum, np.maximum))
+        self.least, self.greatest = (choose(*ends).reshape(len(bounds) * self.cells, len(centroids)) for choose in (np.minimum, np.maximum))
 
     def nearest(self, cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, int]:
         """Each vector's nearest centroid, ties to the first, and how many vectors had to be fetched for it."""

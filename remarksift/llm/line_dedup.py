@@ -24,6 +24,8 @@ from remarksift.llm import text_batches as tb
 from remarksift.session import materialize, read_table
 
 MIN_DOCUMENTS = 10
+#: Line hashes in one shard of the index, in bytes.
+SHARD_BYTES = 64 << 20
 _BLANK = b" \t\n\x0b\x0c\r"
 _HASH = np.dtype([("a", "<u8"), ("b", "<u8")])
 _EMPTY_LINE = bytes(16)
@@ -175,15 +177,16 @@ def _frequent(messages: DataFrame, index: DataFrame, least: int) -> DataFrame:
 
 
 def _lines_to_drop(lines: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The documents that lose lines, with the lines' numbers from 0."""
-    schema = lines.select("doc_id", "_row").schema.add("_dropped", T.ArrayType(T.IntegerType()))
+    """The documents that lose lines, with a mark for each of their lines."""
+    schema = lines.select("doc_id", "_row").schema.add("_dropped", T.ArrayType(T.BooleanType()))
 
     def mark(docs: pa.Table, answers: pa.Table) -> pa.Table:
         gone = np.unique(np.frombuffer(b"".join(answers["frequent"].to_pylist()), _HASH))
-        at = [np.flatnonzero(np.isin(np.frombuffer(x, _HASH), gone)) if len(gone) else () for x in docs["lines"].to_pylist()]
-        hit = pa.array([len(x) > 0 for x in at], pa.bool_())
-        marked = docs.select(["doc_id", "_row"]).append_column("_dropped", pa.array([[int(i) for i in x] for x in at], pa.list_(pa.int32())))
-        return marked.filter(hit)
+        hashes = [np.frombuffer(x, _HASH) for x in docs["lines"].to_pylist()]
+        marks = [np.isin(x, gone) if len(gone) else np.zeros(len(x), bool) for x in hashes]
+        hit = [bool(x.any()) for x in marks]
+        marked = docs.select(["doc_id", "_row"]).filter(pa.array(hit, pa.bool_()))
+        return marked.append_column("_dropped", pa.array([x for x, some in zip(marks, hit) if some], pa.list_(pa.bool_())))
 
     return lines.groupBy("chunk").cogroup(frequent.groupBy("chunk")).applyInArrow(mark, schema)
 
@@ -198,22 +201,28 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     and ``n_dropped`` are added, in place of input columns of these names. Repeated
     rows count as documents of their own.
     """
-    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    lines = materialize(_document_lines(docs.select("doc_id", "_row", "text")), "document_lines")
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The given columns travel as one, so none of their names can clash.
+    rows = docs.select(F.struct(*map(_quoted, docs.columns)).alias("given"), "doc_id", F.xxhash64("doc_id", "text").alias("_row"), "text")
+    lines = materialize(_document_lines(rows.select("doc_id", "_row", "text")), "document_lines")
+    size = lines.agg(F.sum(F.length("lines"))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     messages = materialize(_messages(lines, shards), "line_messages")
     index = materialize(line_index(messages), "line_index")
     drops = _lines_to_drop(lines, _frequent(messages, index, min_documents)).dropDuplicates(["doc_id", "_row"])
-    drops = drops.withColumnsRenamed({"doc_id": "_doc_id", "_row": "_drop_row"})
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_doc_id"]) & (docs["_row"] == drops["_drop_row"]), "left")
+    joined = rows.join(drops.withColumnsRenamed({"doc_id": "_doc_id", "_row": "_drop_row"}), F.expr("doc_id <=> _doc_id AND _row = _drop_row"), "left")
     text = F.coalesce("text", F.lit(""))
-    kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_dropped", at))
-    counted = {
-        "n_lines": (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).cast("long"),
-        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
+    kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.col("_dropped")[at])
+    changed = {
         "text": F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(kept, "\n")),
+        "n_lines": (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).cast("long"),
+        "n_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(F.filter("_dropped", lambda x: x))).cast("long"),
     }
-    return joined.withColumns(counted).drop("_row", "_doc_id", "_drop_row", "_dropped")
+    others = [F.col("given")[name].alias(name) for name in docs.columns if name not in changed]
+    return joined.select("given", *[column.alias(name) for name, column in changed.items()]).select(*others, *changed)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

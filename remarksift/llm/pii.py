@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,18 +24,21 @@ from remarksift.llm import text_batches as tb
 from remarksift.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRIGGER = re.compile("[0-9@]")
-#: A run's pieces: spaces, and what stands between them without trailing punctuation.
-_PIECE = re.compile(r"[\x20]|[^\x20]*[A-Za-z0-9)]|[^\x20]")
+_GAP = re.compile(r"[\x20\n\t\r]")
+_WORD = re.compile(r"[\x20]|([^\x20]*[A-Za-z0-9)])?[^\x20]*")
 
 #: The model learns from at most this many runs of at most MAX_RUN characters.
 MAX_RUNS, MAX_RUN = 3000, 200
 #: Pieces in one segment: a phone or card number written in groups, with the spaces between.
 MAX_PIECES = 9
+#: Longer segments are never personal data of these kinds.
+MAX_SEGMENT = 200
 ROUNDS = 6
 
 
@@ -53,11 +57,23 @@ def _at_most_255(number: str) -> bool:
     return len(number) < 3 or len(number) == 3 and number <= "255"
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses from left to right, found from each @ so that every character is read once."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        if domain := _DOMAIN.match(text, at + 1):
+            while start > done and text[start - 1] in _LOCAL:
+                start -= 1
+        if start < at:
+            done = domain.end()
+            yield start, done
+        at = text.find("@", max(at + 1, done))
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the fixed patterns' matches, by start and then as KINDS lists them."""
-    found = []
-    if "@" in text:
-        found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
+    found = [(*span, "email") for span in _emails(text)]
     found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
@@ -93,8 +109,8 @@ def runs(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int, in
             at = stop
             continue
         left = max(at, *(text.rfind(gap, at, here) + 1 for gap in " \n\t\r"))
-        rights = [text.find(gap, here, min(start, here + MAX_RUN)) for gap in " \n\t\r"]
-        right = min((r for r in rights if r >= 0), default=min(start, here + MAX_RUN))
+        gap = _GAP.search(text, here, start)
+        right = gap.start() if gap else min(start, len(text))
         if last >= 0 and left == last + 1 and text[last] == " ":
             last = right
         else:
@@ -110,11 +126,17 @@ class _Lattice:
     """A run's candidate segments: (first piece, end piece, kind, features)."""
 
     def __init__(self, run: str) -> None:
-        self.ends = [0, *(m.end() for m in _PIECE.finditer(run))]
+        self.ends = [0]
+        for word in _WORD.finditer(run):
+            # Punctuation at the end of a word comes off one by one.
+            whole = word.end(1) if word[1] else word.start() + 1
+            self.ends += range(whole, word.end() + 1) if word[0] else ()
         self.into: list[list[tuple[int, str, list[str]]]] = [[]]
         for end in range(1, len(self.ends)):
             found = []
             for start in range(max(0, end - MAX_PIECES), end):
+                if self.ends[end] - self.ends[start] > MAX_SEGMENT:
+                    continue
                 segment = run[self.ends[start] : self.ends[end]]
                 if segment[0] != " " and segment[-1] != " " and _TRIGGER.search(segment):
                     found += [(start, kind, segment_features(segment, kind)) for kind in KINDS]
@@ -178,8 +200,9 @@ def training_runs(docs: DataFrame) -> DataFrame:
             found = []
             for text in batch["text"].to_pylist():
                 spans = base_spans(text or "")
+                starts = [a for a, _, _ in spans]
                 for first, last in runs(text or "", []):
-                    inside = [(a, b, k) for a, b, k in spans if first <= a and b <= last]
+                    inside = [s for s in spans[bisect_left(starts, first) : bisect_left(starts, last)] if s[1] <= last]
                     if inside and inside[0][2] == "phone" and " " in text[inside[0][0] : inside[0][1]] and inside[0][1] % 2:
                         start, end, kind = inside[0]
                         first = text.index(" ", start) + 1
@@ -245,9 +268,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             for row in batch.select(["text", "base_spans", "added_spans"]).to_pylist():
                 text = row["text"]
                 spans = sorted((s["start"], s["end"], s["kind"]) for s in (*row["base_spans"], *row["added_spans"]))
-                for start, end, kind in reversed(_merged(spans)):
-                    text = f"{text[:start]}[{kind}]{text[end:]}"
-                texts.append(text)
+                kept, at = [], 0
+                for start, end, kind in _merged(spans):
+                    kept += [text[at:start], f"[{kind}]"]
+                    at = end
+                texts.append("".join([*kept, text[at:]]) if kept else text)
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["base_spans", "added_spans"])
 

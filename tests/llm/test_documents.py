@@ -1,10 +1,14 @@
 """Document operators against brute force on small made-up rows, odd ones included."""
 
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 import corpus_pipeline
 from remarksift.llm import decontamination, jaccard_join, line_dedup, pii, repeats, sharding, source_mix, token_counts, toxicity
@@ -41,6 +45,38 @@ def test_lines_of_ten_documents_go(docs):
         assert got[doc_id] == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_long_texts_take_linear_time(spark):
+    # Made-up texts: many lines, then runs of digits and letters that almost match a pattern again and again.
+    lines = "\n".join(f"{i % 50} same" if i % 3 else str(i) for i in range(200_000))
+    table = spark.createDataFrame([(i, lines, "kept", 7) for i in range(10)], "doc_id long, text string, _dropped string, _row int")
+    started = time.time()
+    for r in line_dedup.drop_repeated_lines(table).collect():
+        assert (r["n_lines"], r["n_dropped"], r["text"], r["_dropped"], r["_row"]) == (200_000, 200_000, "", "kept", 7)
+    for text in ("1" * 1_000_000, "1." * 300_000, "a" * 1_000_000 + " @", "x@" * 300_000, "@" * 50_000, "a@b." * 100_000, "+1 " * 100_000):
+        pii.base_spans(text)
+        sum(1 for _ in pii.runs(text, []))
+    pii.decode("12" * 500_000 + " " + "@" * 20_000, {})
+    assert time.time() - started < 90
+
+
+@given(st.text(alphabet="a1.@-+ _%é0", max_size=40))
+def test_patterns_equal_plain_expressions(text):
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    expected = [(*m.span(), "email") for m in email.finditer(text)]
+    expected += [(*m.span(), "ip") for m in ip.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+    assert [s for s in pii.base_spans(text) if s[2] in ("email", "ip")] == sorted(expected)
+
+
+def test_similar_documents_are_linked_by_a_forest():
+    rng = np.random.default_rng(3)
+    alike = np.eye(200, dtype=bool)
+    alike[:120, :120] = True
+    alike[150, 151] = alike[151, 150] = alike[151, 152] = alike[152, 151] = True
+    links = jaccard_join._forest(alike, rng.permutation(200)).to_pylist()
+    assert len(links) == 119 + 2
+
+
 def test_perfect_hash_finds_every_line_and_no_other():
     rng = np.random.default_rng(1)
     hashes = np.unique(rng.integers(1, 2**63, (5000, 2)).astype(np.uint64).view(line_dedup._HASH).ravel())
@@ -217,9 +253,11 @@ def test_toxicity_is_learnt_and_empty_texts_are_scored(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(300)]
     make = lambda toxic: " ".join(rng.choices(words, k=60) + ["zgrubx"] * (3 * toxic))
-    labelled = spark.createDataFrame([(make(i % 3 == 0), int(i % 3 == 0)) for i in range(300)], "text string, toxic int")
     fresh = [(i, make(i % 2)) for i in range(40)] + [(99, None), (100, "")]
-    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), labelled).collect()}
+    learnt = [(1000 + i, make(i % 3 == 0)) for i in range(300)] + [(2000, None)]
+    labels = spark.createDataFrame([(1000 + i, int(i % 3 == 0)) for i in range(300)] + [(2000, None), (3000, 1)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(*row, 5) for row in [*fresh, *learnt]], "doc_id long, text string, evidence int")
+    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(docs, labels).collect()}
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(40)) and scores[99] == scores[100] < 0.5
 
 
@@ -238,4 +276,4 @@ def test_operators_accept_an_empty_table(spark):
     assert sharding.shard_documents(empty).count() == 0
     assert pii.find_personal_data(empty).count() == 0
     assert source_mix.mix_sources(empty, {}).count() == 0
-    assert toxicity.score_toxicity(empty, spark.createDataFrame([], "text string, toxic int")).count() == 0
+    assert toxicity.score_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
