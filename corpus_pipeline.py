@@ -11,8 +11,8 @@ from remarksift.session import materialize, read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less than half likely to be toxic."""
-    labelled = toxicity.training_labels(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, labelled).where(F.col("toxicity") < 0.5).drop("toxicity")
+    labels = toxicity.training_labels(read_table(spark, sf_dir, "labels"))
+    return toxicity.score_toxicity(docs, labels).where(F.col("toxicity") < 0.5).drop("toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
