@@ -74,3 +74,59 @@ def apply_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
         "scored_at",
         label_from_score(score).alias("label"),
     )
+
+
+def merge_comments(table: DataFrame, comments: DataFrame) -> DataFrame:
+    """The table of current comments and their latest ratings after feed rows were merged into it.
+
+    ``table`` has the feed's columns, ``scored_at`` and ``latest_score``. Only a higher
+    version replaces a comment, and its rating stays.
+    """
+    ratings = table.where(F.col("scored_at").isNotNull()).select("comment_id", "scored_at", "latest_score")
+    return upsert_versions(table, comments).join(ratings, "comment_id", "left")
+
+
+def merge_snapshots(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """The same table after rating snapshots were merged into it.
+
+    Only a later snapshot replaces a rating. Snapshots without a score and those of
+    comments that the table lacks change nothing.
+    """
+    latest = latest_snapshots(updates).withColumnRenamed("scored_at", "observed_at")
+    joined = table.join(latest, "comment_id", "left")
+    newer = F.col("observed_at").isNotNull() & (F.col("scored_at").isNull() | (F.col("observed_at") > F.col("scored_at")))
+    ratings = {
+        "latest_score": F.when(newer, F.col("new_score")).otherwise(F.col("latest_score")),
+        "scored_at": F.when(newer, F.col("observed_at")).otherwise(F.col("scored_at")),
+    }
+    return joined.withColumns(ratings).drop("observed_at", "new_score")
+
+
+def latest_ratings(table: DataFrame) -> DataFrame:
+    """``comment_id, score, scored_at, label`` of the same table: the latest snapshot, else the comment's own score."""
+    score = F.when(F.col("scored_at").isNotNull(), F.col("latest_score")).otherwise(F.col("score")).cast("int")
+    return table.select("comment_id", score.alias("score"), "scored_at", label_from_score(score).alias("label"))
+
+
+def scores_at_ages(comments: DataFrame, updates: DataFrame, ages_hours: list[int]) -> DataFrame:
+    """``comment_id, age_hours, score, read_at``: each current comment's rating as it stood at each age.
+
+    A rating is read from a snapshot at its ``observed_at`` or from any delivered
+    version of the comment at its ``ingested_at``. The latest reading up to the age
+    counts; at the same moment a snapshot goes before the feed, and a higher version
+    before a lower one. Both columns are null where nothing was read in time. One
+    aggregate per comment finds all ages at once, whatever the order of the rows.
+    """
+    columns = ["comment_id", "read_at", "is_snapshot", "version", "score"]
+    delivered = comments.select("comment_id", F.col("ingested_at").alias("read_at"), F.lit(0).alias("is_snapshot"), "version", "score")
+    snapshots = updates.select("comment_id", F.col("observed_at").alias("read_at"), F.lit(1).alias("is_snapshot"), F.lit(0).alias("version"), "score")
+    readings = delivered.unionByName(snapshots).where(F.col("score").isNotNull()).select(*columns)
+    posted = current_versions(comments).select("comment_id", "posted_at")
+    age = F.unix_micros("read_at") - F.unix_micros("posted_at")
+    reading = F.struct("read_at", "is_snapshot", "version", "score")
+    latest = [F.max(F.when(age <= hours * 3_600_000_000, reading)).alias(f"at_{hours}") for hours in ages_hours]
+    found = posted.join(readings, "comment_id", "left").groupBy("comment_id").agg(*latest)
+    rows = F.array(*[F.struct(F.lit(hours).alias("age_hours"), F.col(f"at_{hours}").alias("r")) for hours in ages_hours])
+    return found.select("comment_id", F.explode(rows).alias("x")).select(
+        "comment_id", "x.age_hours", F.col("x.r.score").alias("score"), F.col("x.r.read_at").alias("read_at")
+    )

@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 from remarksift.functions.text import clean_tokens, empty_string_array, explode_tokens, label_from_score, tokenize
 from remarksift.functions.vectors import shift
 from remarksift.operators.features import presence_features
-from remarksift.operators.feed import apply_snapshots, current_versions
+from remarksift.operators.feed import COMMENT_COLUMNS, apply_snapshots, current_versions, latest_ratings, merge_comments, merge_snapshots
 from remarksift.operators.matching import match_exact, matched_pairs
 from remarksift.operators.naive_bayes import fit_naive_bayes
 from remarksift.operators.split import train_flag
 from remarksift.session import materialize, read_table, scratch_path
 from remarksift.sources.dictionary import parse_dictionary
+from remarksift.sources.merged_table import MergedTable
 from remarksift.sources.sinks import write_predictions
 
 VERSION_KEY = ["comment_id", "version"]
 MATCH_LIMIT = 2
+COMMENTS_TABLE = (
+    "comment_id long, article_id long, author string, posted_at timestamp, version int, score int, text string, ingested_at timestamp, "
+    "scored_at timestamp, latest_score int"
+)
 # Accuracy of the quantile sketch: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
@@ -82,15 +87,32 @@ def comment_features(
 # ---------------------------------------------------------------- merging the feed
 
 
-def current_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per comment: its highest version, all columns unchanged."""
-    return _current(spark, tables_dir)
+def comments_table(spark: SparkSession, table_dir: str) -> MergedTable:
+    """The stored table of current comments with their latest ratings, one row per comment_id."""
+    return MergedTable(spark, table_dir, COMMENTS_TABLE)
 
 
-def upsert_comment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each current comment with its latest known score, when that was read, and its label."""
-    merged = apply_snapshots(_current(spark, tables_dir), read_table(spark, tables_dir, "score_updates"))
-    return merged.select("comment_id", "score", "scored_at", "label")
+def current_comments(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current row per comment: its highest version, all columns unchanged.
+
+    The feed is merged into the table stored in ``table_dir``, a fresh one by
+    default. Merging the same rows again, or in other batches, gives the same table.
+    """
+    table = comments_table(spark, table_dir or scratch_path(spark, "current_comments"))
+    table.merge(lambda stored: merge_comments(stored, _comments(spark, tables_dir)))
+    return table.read().select(*COMMENT_COLUMNS)
+
+
+def upsert_comment_scores(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each current comment with its latest known score, when that was read, and its label.
+
+    Comments and rating snapshots are merged into the same stored table as in
+    :func:`current_comments`.
+    """
+    table = comments_table(spark, table_dir or scratch_path(spark, "upsert_comment_scores"))
+    updates = read_table(spark, tables_dir, "score_updates")
+    table.merge(lambda stored: merge_snapshots(merge_comments(stored, _comments(spark, tables_dir)), updates))
+    return latest_ratings(table.read())
 
 
 def late_comment_rows(spark: SparkSession, tables_dir: str, lateness_seconds: int = 3600) -> DataFrame:
@@ -374,6 +396,15 @@ def comment_language_mix(spark: SparkSession, tables_dir: str, limit: int = 1) -
     return counts.withColumn("matching_share", F.col("n_matching") / F.col("n_comments"))
 
 
+def author_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``author, term, n_comments``: in how many current comments a nickname uses a dictionary term exactly."""
+    current = _current(spark, tables_dir).where(F.col("author").isNotNull())
+    terms = _terms(spark, tables_dir).groupBy("term").agg(F.min("term_idx").alias("term_idx"))
+    tokens = current.select("comment_id", "author", tokenize("text").alias("tokens"))
+    uses = match_exact(tokens, terms, ["comment_id", "author"])
+    return uses.groupBy("author", F.col("token").alias("term")).agg(F.count("*").alias("n_comments"))
+
+
 def author_term_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per nickname, the dictionary terms it uses, ranked by the comments that use them.
 
@@ -381,11 +412,7 @@ def author_term_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     worthless comments stands on every row, to compare the vocabulary of
     commenters whom readers rate down with that of the others.
     """
-    current = _current(spark, tables_dir).where(F.col("author").isNotNull())
-    terms = _terms(spark, tables_dir).groupBy("term").agg(F.min("term_idx").alias("term_idx"))
-    tokens = current.select("comment_id", "author", tokenize("text").alias("tokens"))
-    uses = match_exact(tokens, terms, ["comment_id", "author"])
-    counts = uses.groupBy("author", F.col("token").alias("term")).agg(F.count("*").alias("n_comments"))
+    counts = author_term_counts(spark, tables_dir)
     order = Window.partitionBy("author").orderBy(F.desc("n_comments"), "term")
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     shares = author_label_counts(spark, tables_dir).select("author", "worthless_share")

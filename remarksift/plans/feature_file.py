@@ -41,6 +41,12 @@ def _split(decoded: DecodedFeatures) -> tuple[DataFrame, DataFrame]:
     return flagged.where("is_train").drop("is_train"), flagged.where(~F.col("is_train")).drop("is_train")
 
 
+def decoded_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Training part and held-out part of the usable feature lines, and their number of slots."""
+    decoded = _decoded(spark, tables_dir)
+    return *_split(decoded), decoded.n_slots
+
+
 def read_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable feature lines as ``line_id, label, term_ids, n_slots``."""
     return _decoded(spark, tables_dir).vectors

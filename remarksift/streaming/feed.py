@@ -10,6 +10,7 @@ folder under the shared checkpoint root is used.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from pyspark.sql.types import (
 )
 
 from remarksift.functions.vectors import ones_positions, shift
-from remarksift.operators.feed import apply_snapshots, current_versions, latest_snapshots
+from remarksift.operators.bursts import count_by_stretch, join_runs
+from remarksift.operators.feed import current_versions, keep_latest, latest_ratings, latest_snapshots, merge_comments, merge_snapshots
 from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
-from remarksift.plans.comment_feed import VERSION_KEY, comment_features
+from remarksift.plans.comment_feed import VERSION_KEY, comment_features, comments_table
 from remarksift.session import read_table, scratch_path, table_path
 from remarksift.sources.dictionary import parse_dictionary
+from remarksift.sources.merged_table import MergedTable
 from remarksift.streaming.tables import path_exists, read_batches, read_merged, run_to_end, stream_source, write_batch
 
 # Rows ingested more than this long after posting are too late for hourly counts.
@@ -49,6 +52,14 @@ HOURLY_SCHEMA = _schema(
     ("n_worthless", LongType()),
     ("n_unrated", LongType()),
 )
+SESSION_SCHEMA = _schema(
+    ("article_id", LongType()),
+    ("first_at", TimestampType()),
+    ("last_at", TimestampType()),
+    ("n_worth", LongType()),
+    ("n_worthless", LongType()),
+    ("n_unrated", LongType()),
+)
 SNAPSHOT_SCHEMA = _schema(("comment_id", LongType()), ("observed_at", TimestampType()), ("score", IntegerType()))
 PARAMETER_SCHEMA = _schema(("label", DoubleType()), ("slot", IntegerType()), ("log_prior", DoubleType()), ("log_theta", DoubleType()))
 SLOT_COUNT_SCHEMA = _schema(("label", DoubleType()), ("slot", IntegerType()), ("n", LongType()))
@@ -78,6 +89,45 @@ def comment_feed_dedup_stream(
     return spark.read.schema(src.schema).parquet(table)
 
 
+def _new_on_time(comments: DataFrame) -> DataFrame:
+    """Original comments on articles, once each, that reached the feed within 24 hours of posting."""
+    return comments.where(
+        (F.col("version") == 1)
+        & F.col("article_id").isNotNull()
+        & (F.unix_micros("ingested_at") - F.unix_micros("posted_at") <= F.lit(LATE_LIMIT_MICROS))
+    ).dropDuplicates(["comment_id", "version"])
+
+
+def _label_counts() -> list:
+    return [
+        F.count(F.when(F.col("score") >= 0, 1)).alias("n_worth"),
+        F.count(F.when(F.col("score") < 0, 1)).alias("n_worthless"),
+        F.count(F.when(F.col("score").isNull(), 1)).alias("n_unrated"),
+    ]
+
+
+def discussion_sessions_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None, gap: int = 1800
+) -> DataFrame:
+    """Bursts of discussion under each article with their counts so far, from the comment feed as a stream.
+
+    A session ends where nobody posts for more than ``gap`` seconds. Each micro-batch
+    counts its new comments in short stretches and joins them with the stored
+    sessions, so a late comment can lengthen a session or join two of them, and the
+    order in which files land makes no difference. A replayed batch is not counted twice.
+    """
+    checkpoint, path = _state(spark, "discussion_sessions_stream", state_dir)
+    table = MergedTable(spark, path, SESSION_SCHEMA)
+    src = _new_on_time(stream_source(spark, tables_dir, "comments", files_per_batch))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parts = count_by_stretch(batch, "article_id", "posted_at", gap, _label_counts())
+        table.merge(lambda sessions: join_runs(sessions.unionByName(parts), "article_id", gap, SESSION_SCHEMA.fieldNames()[3:]), batch_id)
+
+    run_to_end(src.writeStream.foreachBatch(store), checkpoint)
+    return table.read().withColumnsRenamed({"first_at": "session_start", "last_at": "session_end"})
+
+
 def hourly_label_counts_stream(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -90,19 +140,10 @@ def hourly_label_counts_stream(
     stream's state, because a re-delivery may come at any time.
     """
     checkpoint, table = _state(spark, "hourly_label_counts_stream", state_dir)
-    src = stream_source(spark, tables_dir, "comments", files_per_batch)
-    on_time = src.where(
-        (F.col("version") == 1)
-        & F.col("article_id").isNotNull()
-        & (F.unix_micros("ingested_at") - F.unix_micros("posted_at") <= F.lit(LATE_LIMIT_MICROS))
-    ).dropDuplicates(["comment_id", "version"])
+    on_time = _new_on_time(stream_source(spark, tables_dir, "comments", files_per_batch))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("posted_at", "1 hour").alias("w"), "article_id").agg(
-            F.count(F.when(F.col("score") >= 0, 1)).alias("n_worth"),
-            F.count(F.when(F.col("score") < 0, 1)).alias("n_worthless"),
-            F.count(F.when(F.col("score").isNull(), 1)).alias("n_unrated"),
-        )
+        counts = batch.groupBy(F.window("posted_at", "1 hour").alias("w"), "article_id").agg(*_label_counts())
         write_batch(counts.select(F.col("w.start").alias("window_start"), "article_id", "n_worth", "n_worthless", "n_unrated"), table, batch_id)
 
     run_to_end(on_time.writeStream.foreachBatch(store), checkpoint)
@@ -113,34 +154,39 @@ def hourly_label_counts_stream(
 def stream_upsert_comment_scores(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Apply rating snapshots as they stream in to the current comments.
+    """Merge rating snapshots into the stored table of current comments as they stream in.
 
-    Each micro-batch stores only its latest non-null snapshot per comment; the
-    merge keeps the latest observed_at across batches, so late, repeated or
-    replayed snapshots never overwrite a newer one.
+    The table keeps each comment's latest snapshot, so late, repeated or replayed ones
+    never overwrite a newer one. Each micro-batch also stores its latest snapshots by
+    themselves: a comment that reaches the feed after its ratings gets them on the
+    next start, when the feed is merged into the table.
     """
-    checkpoint, table = _state(spark, "stream_upsert_comment_scores", state_dir)
-    src = stream_source(spark, tables_dir, "score_updates", files_per_batch)
+    checkpoint, snapshots = _state(spark, "stream_upsert_comment_scores", state_dir)
+    table = comments_table(spark, os.path.join(os.path.dirname(snapshots), "comments"))
+    earlier = read_batches(spark, snapshots, SNAPSHOT_SCHEMA)
+    table.merge(lambda stored: merge_snapshots(merge_comments(stored, read_table(spark, tables_dir, "comments")), earlier))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         latest = latest_snapshots(batch).select("comment_id", F.col("scored_at").alias("observed_at"), F.col("new_score").alias("score"))
-        write_batch(latest, table, batch_id)
+        write_batch(latest, snapshots, batch_id)
+        written = batch.sparkSession.read.parquet(os.path.join(snapshots, f"batch_id={batch_id}"))
+        table.merge(lambda stored: merge_snapshots(stored, written))
 
+    src = stream_source(spark, tables_dir, "score_updates", files_per_batch)
     run_to_end(src.writeStream.foreachBatch(store), checkpoint)
-    snapshots = read_batches(spark, table, SNAPSHOT_SCHEMA)
-    current = current_versions(read_table(spark, tables_dir, "comments"))
-    return apply_snapshots(current, snapshots).select("comment_id", "score", "scored_at", "label")
+    return latest_ratings(table.read())
 
 
 def _feature_stream(
-    spark: SparkSession, tables_dir: str, checkpoint: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, checkpoint: str, store: Callable[[DataFrame, int], None], files_per_batch: int | None = None
 ) -> None:
+    """Give ``store`` the presence features of each micro-batch's new comment versions."""
     dictionary_path = table_path(tables_dir, "dictionary_lines")
     src = stream_source(spark, tables_dir, "comments", files_per_batch).dropDuplicates(VERSION_KEY)
 
     def featurize(batch: DataFrame, batch_id: int) -> None:
         terms = parse_dictionary(batch.sparkSession.read.parquet(dictionary_path))
-        write_batch(comment_features(batch, terms), table, batch_id)
+        store(comment_features(batch, terms), batch_id)
 
     run_to_end(src.writeStream.foreachBatch(featurize), checkpoint)
 
@@ -150,7 +196,7 @@ def extract_features_stream(
 ) -> DataFrame:
     """Presence features of every distinct comment version, computed as the feed streams in."""
     checkpoint, table = _state(spark, "extract_features_stream", state_dir)
-    _feature_stream(spark, tables_dir, checkpoint, table, files_per_batch)
+    _feature_stream(spark, tables_dir, checkpoint, lambda features, batch_id: write_batch(features, table, batch_id), files_per_batch)
     return read_batches(spark, table, FEATURE_SCHEMA).select(*FEATURE_SCHEMA.fieldNames())
 
 
@@ -162,9 +208,14 @@ def merge_comment_features(
     Batches of any size and order may arrive; a lower or equal version never
     replaces a stored one, and replaying a batch changes nothing.
     """
-    checkpoint, table = _state(spark, "merge_comment_features", state_dir)
-    _feature_stream(spark, tables_dir, checkpoint, table, files_per_batch)
-    return read_merged(spark, table, FEATURE_SCHEMA, ["comment_id"], ["version"])
+    checkpoint, path = _state(spark, "merge_comment_features", state_dir)
+    table = MergedTable(spark, path, FEATURE_SCHEMA)
+
+    def upsert(features: DataFrame, batch_id: int) -> None:
+        table.merge(lambda stored: keep_latest(stored.unionByName(features.select(*FEATURE_SCHEMA.fieldNames())), ["comment_id"], ["version"]))
+
+    _feature_stream(spark, tables_dir, checkpoint, upsert, files_per_batch)
+    return table.read()
 
 
 def feed_classifier_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from remarksift.operators.feed import current_versions, latest_ratings
 from remarksift.plans import comment_feed
+from remarksift.sources.merged_table import MergedTable
 from remarksift.streaming import feed as streams
 from remarksift.streaming import files as file_streams
 from remarksift.streaming.files import incremental_extract_features
@@ -144,6 +146,50 @@ def test_score_upserts_resume_across_landings(spark, small_tables, scratch):
     assert _rows(merged, cols) == _rows(expected, cols)
 
 
+def test_sessions_join_whatever_the_landing_order(spark, small_tables, scratch):
+    tables, staged = _stage(spark, small_tables, scratch, 3)
+    state = os.path.join(scratch, "sessions")
+    for part in (2, 0, 1):
+        _land(staged, tables, part)
+        sessions = streams.discussion_sessions_stream(spark, tables, state, files_per_batch=1)
+    whole = streams.discussion_sessions_stream(spark, small_tables)
+    assert _rows(sessions, whole.columns) == _rows(whole, whole.columns)
+
+
+def test_stored_tables_hold_one_row_per_comment(spark, small_tables, scratch):
+    tables, staged = _stage(spark, small_tables, scratch, 3)
+    features, scores, current = (os.path.join(scratch, name) for name in ("features", "scores", "current"))
+    for part in (1, 2, 0, None):
+        if part is not None:
+            _land(staged, tables, part)
+        streams.merge_comment_features(spark, tables, features)
+        streams.stream_upsert_comment_scores(spark, tables, scores)
+        comment_feed.current_comments(spark, tables, current)
+    stored = MergedTable(spark, os.path.join(features, "table"), streams.FEATURE_SCHEMA).read()
+    expected = streams.merge_comment_features(spark, small_tables)
+    assert _rows(stored, expected.columns) == _rows(expected, expected.columns)
+    # Comments that landed after their ratings have them, too.
+    rated = latest_ratings(comment_feed.comments_table(spark, os.path.join(scores, "comments")).read())
+    expected = comment_feed.upsert_comment_scores(spark, small_tables)
+    assert _rows(rated, expected.columns) == _rows(expected, expected.columns)
+    expected = current_versions(spark.read.parquet(os.path.join(small_tables, "comments.parquet")))
+    assert _rows(comment_feed.comments_table(spark, current).read(), expected.columns) == _rows(expected, expected.columns)
+
+
+def test_merged_table_skips_what_is_done_and_half_written(spark, scratch):
+    table = MergedTable(spark, os.path.join(scratch, "table"), "key int, n int")
+    add = lambda rows: lambda stored: stored.unionByName(spark.createDataFrame(rows, "key int, n int"))
+    assert table.read().isEmpty()
+    table.merge(add([(1, 1)]), number=3)
+    table.merge(add([(2, 2)]), number=3)
+    os.makedirs(os.path.join(scratch, "table", "000000000009-half", "_temporary"))
+    assert table.read().count() == 1
+    for n in range(4, 8):
+        table.merge(add([(n, n)]), number=n)
+    assert sorted(r["key"] for r in MergedTable(spark, table.path, "key int, n int").read().collect()) == [1, 4, 5, 6, 7]
+    assert len(os.listdir(table.path)) == 3
+
+
 def test_bounded_micro_batches_give_the_same_result(spark, small_tables, scratch):
     tables, staged = _stage(spark, small_tables, scratch, 4)
     for part in range(4):
