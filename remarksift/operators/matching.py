@@ -2,19 +2,14 @@
 
 The matcher compares each *distinct* token once, never each occurrence: the
 vocabulary is far smaller than the token stream, and the pairs it yields are
-joined back to comments on the token. Two physical plans give the same rows:
-
-* ``band``: the dictionary is broadcast and joined on a length band
-  (``|len(token) - len(term)| <= limit`` as an equi-join on one of the
-  ``2 * limit + 1`` admissible lengths), then Spark's bounded Levenshtein
-  verifies each candidate. It is used only while the dictionary is below
-  ``MAX_BROADCAST_TERMS`` rows, a bound checked before the plan is built.
-* ``deletion``: every word is expanded to the strings reachable by deleting
-  up to ``limit`` characters, and tokens meet terms through an equi-join on
-  those strings (a deletion neighbourhood index). Any pair within ``limit``
-  edits shares such a string, so after verification the result is exact.
-  Both sides shuffle; nothing is broadcast unless Spark's adaptive execution
-  finds a side small at run time.
+joined back to comments on the token.
+
+Every word is expanded to the strings reachable by deleting up to ``limit``
+characters, and tokens meet terms in an equi-join on the hashes of those strings.
+Any pair within ``limit`` edits shares such a string, and Spark's bounded
+Levenshtein verifies every candidate, so the result is exact. The work follows the
+candidates, not vocabulary times dictionary, and one plan serves every dictionary
+size; adaptive execution broadcasts a side that turns out small.
 """
 
 from __future__ import annotations
@@ -27,9 +22,6 @@ from pyspark.sql import functions as F
 from remarksift.functions.text import explode_tokens, fold_free_substitutions
 from remarksift.session import materialize
 
-# Dictionary size up to which the dictionary is broadcast to every task.
-MAX_BROADCAST_TERMS = 20_000
-
 # Number of token-term pairs up to which the pairs are broadcast when they are
 # joined back to comments (about 100 bytes a pair, so at most ~100 MB).
 MAX_BROADCAST_PAIRS = 1_000_000
@@ -68,65 +60,27 @@ def _deletion_variants(word: Column, depth: int) -> Column:
     return F.array_distinct(everything)
 
 
-def _band_plan(vocab: DataFrame, terms: DataFrame, limit: int, fold: bool) -> DataFrame:
-    bands = vocab.select(
-        "token",
-        F.explode(F.sequence(F.length("token") - limit, F.length("token") + limit)).alias("band"),
-    )
-    dictionary = terms.select("term_idx", "term", F.length("term").alias("band"))
-    joined = bands.join(F.broadcast(dictionary), "band")
-    distance = F.levenshtein(_matcher_input(F.col("token"), fold), _matcher_input(F.col("term"), fold), limit)
-    return joined.select("token", "term_idx", "term", distance.alias("distance")).where(F.col("distance") >= 0)
-
-
-def _deletion_plan(vocab: DataFrame, terms: DataFrame, limit: int, fold: bool) -> DataFrame:
-    longest = terms.agg(F.max(F.length("term"))).first()[0]
-    if longest is None:
-        return vocab.select("token").where(F.lit(False)).select(
-            "token", F.lit(0).alias("term_idx"), F.lit("").alias("term"), F.lit(0).alias("distance")
-        )
-    # A token longer than the longest term plus the limit can match nothing.
-    short = vocab.where(F.length("token") <= longest + limit)
-    token_keys = short.select(
-        "token", F.explode(_deletion_variants(_matcher_input(F.col("token"), fold), limit)).alias("key")
-    )
-    term_keys = terms.select(
-        "term_idx", "term", F.explode(_deletion_variants(_matcher_input(F.col("term"), fold), limit)).alias("key")
-    )
-    candidates = token_keys.join(term_keys, "key").select("token", "term_idx", "term").distinct()
-    distance = F.levenshtein(_matcher_input(F.col("token"), fold), _matcher_input(F.col("term"), fold), limit)
-    return candidates.select("token", "term_idx", "term", distance.alias("distance")).where(F.col("distance") >= 0)
-
-
-def match_fuzzy(
-    tokens: DataFrame,
-    terms: DataFrame,
-    limit: int = 2,
-    *,
-    fold_free_pairs: bool = False,
-    method: str = "auto",
-    n_terms: int | None = None,
-) -> DataFrame:
+def match_fuzzy(tokens: DataFrame, terms: DataFrame, limit: int = 2, *, fold_free_pairs: bool = False) -> DataFrame:
     """Similarity join of distinct tokens to terms within ``limit`` edits.
 
     tokens: a ``token`` column (repeats allowed). terms: ``term_idx, term``.
     Returns one row per distinct ``(token, term_idx)`` with ``term`` and the
     code-point Levenshtein ``distance`` (insert, delete and substitute cost 1;
     the limit is inclusive). With ``fold_free_pairs`` lower-case i/j and u/w
-    substitute for free. ``method`` is ``band``, ``deletion`` or ``auto``
-    (band while the dictionary is within ``MAX_BROADCAST_TERMS`` rows).
+    substitute for free.
     """
-    vocab = vocabulary(tokens)
-    if method in ("auto", "band"):
-        size = terms.count() if n_terms is None else n_terms
-        if method == "band" and size > MAX_BROADCAST_TERMS:
-            raise ValueError(f"{size} terms exceed the broadcast bound of {MAX_BROADCAST_TERMS}; use method='deletion'")
-        method = "band" if size <= MAX_BROADCAST_TERMS else "deletion"
-    if method == "band":
-        return _band_plan(vocab, terms, limit, fold_free_pairs)
-    if method == "deletion":
-        return _deletion_plan(vocab, terms, limit, fold_free_pairs)
-    raise ValueError(f"unknown matching method: {method}")
+
+    def keys(word: str) -> Column:
+        variants = _deletion_variants(_matcher_input(F.col(word), fold_free_pairs), limit)
+        return F.explode(F.array_distinct(F.transform(variants, lambda v: F.xxhash64(v)))).alias("key")
+
+    # Only tokens about as long as some term can match; this keeps very long ones from being expanded.
+    lengths = {r[0] + d for r in terms.select(F.length("term")).distinct().collect() for d in range(-limit, limit + 1)}
+    near = vocabulary(tokens).where(F.length("token").isin(sorted(lengths)))
+    candidates = near.select("token", keys("token")).join(terms.select("term_idx", "term", keys("term")), "key")
+    distance = F.levenshtein(_matcher_input(F.col("token"), fold_free_pairs), _matcher_input(F.col("term"), fold_free_pairs), limit)
+    matched = candidates.select("token", "term_idx", "term", distance.alias("distance")).where(F.col("distance") >= 0)
+    return matched.distinct()
 
 
 @dataclass(frozen=True)

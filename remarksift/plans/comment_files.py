@@ -60,20 +60,18 @@ def read_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _terms(spark, tables_dir)
 
 
-def fuzzy_term_matches(spark: SparkSession, tables_dir: str, limit: int = MATCH_LIMIT, method: str = "auto") -> DataFrame:
+def fuzzy_term_matches(spark: SparkSession, tables_dir: str, limit: int = MATCH_LIMIT) -> DataFrame:
     """Every distinct corpus token paired with each term within ``limit`` edits."""
     lines = _lines(spark, tables_dir)
-    return match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), limit, method=method)
+    return match_fuzzy(_token_rows(lines), _terms(spark, tables_dir), limit)
 
 
 def approx_fuzzy_term_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token-term pairs through the deletion-neighbourhood index, the plan for large dictionaries.
+    """Token-term pairs for callers that could do without a few of them.
 
-    It trades the broadcast of the whole dictionary for an equi-join on
-    deletion variants; candidates are verified, so every row is a true pair,
-    and the index finds all pairs within the limit.
+    The exact matcher scales to large dictionaries by itself, so all pairs are found.
     """
-    return fuzzy_term_matches(spark, tables_dir, method="deletion")
+    return fuzzy_term_matches(spark, tables_dir)
 
 
 def comment_term_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,16 +82,15 @@ def comment_term_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comment_hits(rows, pairs, LINE_KEY)
 
 
-def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT, n_terms: int | None = None) -> DataFrame:
+def line_features(lines: DataFrame, terms: DataFrame, limit: int = MATCH_LIMIT) -> DataFrame:
     """``export_file, line_no, label, term_ids`` for parsed comment lines.
 
-    ``n_terms`` is the dictionary size when the caller has counted it already.
     Each line's distinct tokens are written once to the shared folder, so the
     matcher's vocabulary and the feature pass read them instead of parsing and
     tokenizing the raw lines twice.
     """
     rows = materialize(lines.select(*LINE_KEY, "label", F.array_distinct("tokens").alias("tokens")), "line_tokens")
-    pairs = matched_pairs(_token_rows(rows), terms, limit, n_terms=n_terms)
+    pairs = matched_pairs(_token_rows(rows), terms, limit)
     return presence_features(rows, pairs, LINE_KEY, ["label"])
 
 
@@ -107,7 +104,7 @@ def extract_features_from(raw_lines: DataFrame, dictionary_lines: DataFrame, out
     terms = parse_dictionary(dictionary_lines)
     width = terms.count()
     lines = parse_comment_lines(spread_narrow_scan(raw_lines))
-    feats = line_features(lines, terms, n_terms=width).select(
+    feats = line_features(lines, terms).select(
         *LINE_KEY, "label", "term_ids", bits_string("term_ids", width).alias("features")
     )
     table = materialize(feats, "extract_features")

@@ -1,6 +1,5 @@
 """The typo-tolerant similarity join, checked against a brute-force matcher."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -31,25 +30,23 @@ def brute_force(tokens, terms, limit, free_pairs=False):
     return out
 
 
-def run(spark, tokens, terms, limit=2, method="band", free_pairs=False):
+def run(spark, tokens, terms, limit=2, free_pairs=False):
     tdf = spark.createDataFrame([(t,) for t in tokens], "token string")
     ddf = spark.createDataFrame(terms, "term_idx int, term string")
-    rows = match_fuzzy(tdf, ddf, limit, method=method, fold_free_pairs=free_pairs).collect()
+    rows = match_fuzzy(tdf, ddf, limit, fold_free_pairs=free_pairs).collect()
     assert len(rows) == len({(r.token, r.term_idx) for r in rows}), "a pair appears twice"
     return {(r.token, r.term_idx, r.term, r.distance) for r in rows}
 
 
-@pytest.mark.parametrize("method", ["band", "deletion"])
-def test_one_typo_still_matches(spark, method):
-    assert run(spark, ["GRAMMATICAL"], [(0, "GRAMATICAL")], method=method) == {("GRAMMATICAL", 0, "GRAMATICAL", 1)}
+def test_one_typo_still_matches(spark):
+    assert run(spark, ["GRAMMATICAL"], [(0, "GRAMATICAL")]) == {("GRAMMATICAL", 0, "GRAMATICAL", 1)}
 
 
-@pytest.mark.parametrize("method", ["band", "deletion"])
-def test_distances_count_characters(spark, method):
+def test_distances_count_characters(spark):
     cases = [("AČIŪ", "ACIU", 2), ("KITTEN", "SITTING", None), ("AB", "BA", 2), ("IR", "NE", 2), ("", "NE", 2), ("A", "ABCD", None), ("JWJ", "IUI", None)]
     tokens = [t for t, _, _ in cases]
     terms = [(i, term) for i, (_, term, _) in enumerate(cases)]
-    got = run(spark, tokens, terms, method=method)
+    got = run(spark, tokens, terms)
     for i, (tok, term, d) in enumerate(cases):
         hit = [g for g in got if g[0] == tok and g[1] == i]
         assert (hit[0][3] if hit else None) == d, (tok, term)
@@ -71,19 +68,17 @@ words = st.text(alphabet="ABČĖ Ū\t", min_size=0, max_size=6)
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(tokens=st.lists(words, min_size=1, max_size=12), terms=st.lists(words, min_size=1, max_size=6), limit=st.integers(0, 3))
-def test_both_plans_equal_brute_force(spark, tokens, terms, limit):
+def test_matches_equal_brute_force(spark, tokens, terms, limit):
     indexed = list(enumerate(terms))
     expected = brute_force(tokens, indexed, limit)
-    assert run(spark, tokens, indexed, limit, "band") == expected
-    assert run(spark, tokens, indexed, limit, "deletion") == expected
+    assert run(spark, tokens, indexed, limit) == expected
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(tokens=st.lists(st.text(alphabet="ijuwa", max_size=5), min_size=1, max_size=10), terms=st.lists(st.text(alphabet="ijuwa", max_size=5), min_size=1, max_size=5))
 def test_free_pairs_equal_brute_force(spark, tokens, terms):
     indexed = list(enumerate(terms))
-    assert run(spark, tokens, indexed, 2, "band", True) == brute_force(tokens, indexed, 2, True)
-    assert run(spark, tokens, indexed, 2, "deletion", True) == brute_force(tokens, indexed, 2, True)
+    assert run(spark, tokens, indexed, 2, True) == brute_force(tokens, indexed, 2, True)
 
 
 def test_raising_the_limit_only_adds_pairs(spark):
@@ -111,14 +106,8 @@ def test_real_vocabulary_agrees_with_brute_force(spark, small_tables):
     tokens = sorted({t for r in lines.select("tokens").collect() for t in r.tokens})
     terms = [(r.term_idx, r.term) for r in _terms(spark, small_tables).where("term_idx < 120").collect()]
     expected = brute_force(tokens, terms, 2)
-    assert run(spark, tokens, terms, 2, "band") == expected
-    assert run(spark, tokens, terms, 2, "deletion") == expected
+    assert run(spark, tokens, terms, 2) == expected
 
 
-def test_band_plan_refuses_a_dictionary_over_the_broadcast_bound(spark, monkeypatch):
-    from remarksift.operators import matching
-
-    monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 1)
-    with pytest.raises(ValueError):
-        run(spark, ["AB"], [(0, "AB"), (1, "AC")], method="band")
-    assert run(spark, ["AB"], [(0, "AB"), (1, "AC")], method="auto") == {("AB", 0, "AB", 0), ("AB", 1, "AC", 1)}
+def test_an_empty_dictionary_matches_nothing(spark):
+    assert run(spark, ["AB", ""], []) == set()

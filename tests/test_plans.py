@@ -2,8 +2,10 @@
 
 import re
 
+from remarksift.operators.feed import current_versions
 from remarksift.operators.matching import match_fuzzy
 from remarksift.plans import comment_feed, comment_files
+from remarksift.session import read_table
 
 
 def plan_of(df, capsys) -> str:
@@ -15,14 +17,13 @@ def plan_of(df, capsys) -> str:
 def test_matcher_uses_hash_joins_only(spark, small_tables, capsys):
     lines = comment_files._lines(spark, small_tables)
     terms = comment_files._terms(spark, small_tables)
-    for method in ("band", "deletion"):
-        plan = plan_of(match_fuzzy(comment_files._token_rows(lines), terms, method=method), capsys)
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-        assert "HashJoin" in plan or "SortMergeJoin" in plan
+    plan = plan_of(match_fuzzy(comment_files._token_rows(lines), terms), capsys)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
 def test_latest_version_is_limited_before_the_shuffle(spark, small_tables, capsys):
-    plan = plan_of(comment_feed.current_comments(spark, small_tables), capsys)
+    plan = plan_of(current_versions(read_table(spark, small_tables, "comments")), capsys)
     assert "WindowGroupLimit" in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
 
