@@ -253,7 +253,7 @@ def _suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
 
     What repeats inside one group of texts is settled there: such a run comes with
     its size and without bytes. So a passage that very many documents share is sent
-    on once for each group.
+    on once for each group. Settled runs need no company and are dealt out evenly.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +273,8 @@ def _suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
                 asks = np.zeros(len(first), dtype=bool)
                 asks[owner[~later]] = True
                 start = first - bounds[text]
-                bucket = (tb.mix(names[first]) % np.uint64(buckets)).astype(np.int32)
+                spread = rows[text].astype(np.uint64) + start.astype(np.uint64)
+                bucket = (tb.mix(np.where(asks, names[first], spread)) % np.uint64(buckets)).astype(np.int32)
                 raw = data.tobytes()
                 sent = [raw[a : b + LENGTH - 1] if ask else None for a, b, ask in zip(first.tolist(), end.tolist(), asks.tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -283,6 +284,24 @@ def _suffix_runs(texts: DataFrame, buckets: int) -> DataFrame:
     return texts.mapInArrow(cut, _SUFFIXES)
 
 
+def _ordered_suffixes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix array of some runs: (run, place in it, bytes shared with the one before, byte before) of each suffix.
+
+    Only suffixes that can begin a maximal repeat are in it.
+    """
+    data, bounds = tb.text_bytes(runs.cast(pa.large_binary()))
+    size = np.diff(bounds) - LENGTH + 1
+    owner = np.repeat(np.arange(len(size)), size)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *_hashed(data, bounds)])
+    at = bounds[owner] + inside
+    left = np.where(inside > 0, data[at - 1].astype(np.int16), np.int16(-1))
+    chosen = branching_suffixes(hashes, left)
+    order, shared = suffix_array(data, at[chosen], size[owner[chosen]] + LENGTH - 1 - inside[chosen], hashes[chosen])
+    chosen = chosen[order]
+    return owner[chosen], inside[chosen], shared, left[chosen]
+
+
 def _repeated_spans(runs: DataFrame) -> DataFrame:
     """``_row``, ``start`` and ``size`` of byte spans whose strings stand earlier in the corpus."""
 
@@ -290,20 +309,12 @@ def _repeated_spans(runs: DataFrame) -> DataFrame:
         ids, rows, start, size = (table[c].to_numpy() for c in ("_id", "_row", "start", "size"))
         asked = ~np.array(table["bytes"].is_null())
         settled = {"_row": rows[~asked], "start": start[~asked], "size": size[~asked] + LENGTH - 1}
-        ids, rows, start, size = ids[asked], rows[asked], start[asked], size[asked]
-        data, bounds = tb.text_bytes(table["bytes"].filter(pa.array(asked)).cast(pa.large_binary()))
-        owner = np.repeat(np.arange(len(ids)), size)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-        hashes = np.concatenate([np.zeros(0, np.uint64), *_hashed(data, bounds)])
-        at = bounds[owner] + inside
-        left = np.where(inside > 0, data[at - 1].astype(np.int16), np.int16(-1))
-        chosen = branching_suffixes(hashes, left)
-        order, shared = suffix_array(data, at[chosen], size[owner[chosen]] + LENGTH - 1 - inside[chosen], hashes[chosen])
-        chosen = chosen[order]
-        owner, start = owner[chosen], start[owner[chosen]] + inside[chosen]
-        age = np.empty(len(chosen), dtype=np.int64)
-        age[np.lexsort((start, rows[owner], ids[owner]))] = np.arange(len(chosen))
-        lengths = repeated_lengths(maximal_repeats(shared, left[chosen]), age)
+        ids, rows, start = ids[asked], rows[asked], start[asked]
+        owner, inside, shared, left = _ordered_suffixes(table["bytes"].filter(pa.array(asked)))
+        start = start[owner] + inside
+        age = np.empty(len(owner), dtype=np.int64)
+        age[np.lexsort((start, rows[owner], ids[owner]))] = np.arange(len(owner))
+        lengths = repeated_lengths(maximal_repeats(shared, left), age)
         later = lengths > 0
         found = {"_row": rows[owner[later]], "start": start[later], "size": lengths[later]}
         return pa.Table.from_pydict({k: np.concatenate([settled[k], found[k]]) for k in settled}, _SPAN_SCHEMA)
@@ -323,6 +334,66 @@ def _hashed(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         at = stop
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a hash of id and text and one of the text alone; a null text is empty."""
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64("text").alias("_text"), "text")
+
+
+def repeat_groups(docs: DataFrame) -> DataFrame:
+    """Strings of LENGTH bytes or more that occur more than once, each with all its occurrences.
+
+    Returns ``repeat`` (the string's MD5), ``doc_id``, ``start`` and ``length`` in
+    bytes, one row for each occurrence. Texts are searched in runs of up to
+    LENGTH + RUN - 1 bytes, which equal passages are cut into alike. A group is a
+    maximal repeat of these runs: its occurrences are not all preceded or followed
+    by the same byte of their run. So every repeated string of LENGTH bytes lies, with
+    all its occurrences, in one group, and a longer passage gives overlapping groups.
+
+    Equal runs are searched once, however many documents share them, and are joined
+    with their places afterwards. Null and short texts have no repeats; rows that
+    repeat each other completely count once.
+    """
+    docs = _numbered(docs)
+    named = materialize(_names_of_texts(docs), "suffix_names")
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = _repeated_names(named, shards).dropDuplicates(["_row"])
+    texts = docs.dropDuplicates(["_row"]).join(repeated, "_row").select("doc_id", "text", "repeated")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in tb.groups(batch, limit=GROUP_BYTES):
+                data, bounds = tb.text_bytes(group["text"])
+                names, _, _ = suffix_names(data)
+                text, first, end = _name_runs(names, bounds)
+                good = np.isin(names[first], np.frombuffer(b"".join(group["repeated"].to_pylist()), np.uint64))
+                text, first, end = text[good], first[good], end[good]
+                raw = data.tobytes()
+                runs = [raw[a : b + LENGTH - 1] for a, b in zip(first.tolist(), end.tolist())]
+                bucket = (tb.mix(names[first]) % np.uint64(4 * shards)).astype(np.int32)
+                columns = [pa.array(bucket), group["doc_id"].take(pa.array(text)), pa.array(first - bounds[text]), pa.array(runs, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "at", "run"])
+
+    found = pa.schema([("run", pa.binary()), ("inside", pa.int64()), ("length", pa.int64())])
+
+    def search(table: pa.Table) -> pa.Table:
+        # A run with several places stands in the array twice, so that it is a repeat by itself.
+        copies = np.repeat(np.arange(len(table)), 1 + table["shared"].to_numpy().astype(np.int64))
+        owner, inside, shared, left = _ordered_suffixes(table["run"].take(pa.array(copies)))
+        place = copies[owner] * RUN + inside
+        groups = [(length, np.unique(place[a:b])) for length, a, b in maximal_repeats(shared, left)]
+        places = np.concatenate([np.zeros(0, np.int64), *(p for _, p in groups)])
+        lengths = np.repeat([n for n, _ in groups], [len(p) for _, p in groups]).astype(np.int64)
+        return pa.Table.from_arrays([table["run"].take(pa.array(places // RUN)), pa.array(places % RUN), pa.array(lengths)], schema=found)
+
+    places = materialize(texts.mapInArrow(cut, f"bucket int, doc_id {kind}, at long, run binary"), "suffix_runs")
+    runs = places.groupBy("bucket", "run").agg((F.count("*") > 1).alias("shared"))
+    groups = runs.groupBy("bucket").applyInArrow(search, "run binary, inside long, length long")
+    repeat = F.md5(F.expr("substring(run, int(inside) + 1, int(length))"))
+    return places.join(groups, "run").select(repeat.alias("repeat"), "doc_id", (F.col("at") + F.col("inside")).alias("start"), "length")
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """Per document what stays when strings of LENGTH bytes that stand earlier are cut out.
 
@@ -333,8 +404,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     ``n_spans`` (runs of removed bytes) and ``kept`` (the other bytes). A null text is
     empty. Rows that repeat each other completely count once and get equal results.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64("text").alias("_text"), "text")
+    docs = _numbered(docs)
     named = materialize(_names_of_texts(docs), "suffix_names")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A text that equals an earlier one is removed as a whole, so only first copies are searched.

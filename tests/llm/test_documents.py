@@ -1,5 +1,6 @@
 """Document operators against brute force on small made-up rows, odd ones included."""
 
+import hashlib
 import random
 import re
 import time
@@ -98,6 +99,28 @@ def test_repeated_strings_are_cut_but_for_the_first(docs):
     assert got == expected
 
 
+def test_every_repeated_string_lies_in_one_group_with_all_its_occurrences(docs):
+    texts = {doc_id: (text or "").encode() for doc_id, text in _pairs(docs)}
+    places, groups = {}, {}
+    for doc_id, data in texts.items():
+        for i in range(len(data) - 99):
+            places.setdefault(data[i : i + 100], set()).add((doc_id, i))
+    for r in repeats.repeat_groups(docs).collect():
+        string = texts[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert hashlib.md5(string).hexdigest() == r["repeat"] and len(string) == r["length"]
+        own = groups.setdefault(string, set())
+        assert (r["doc_id"], r["start"]) not in own
+        own.add((r["doc_id"], r["start"]))
+    assert all(len(own) > 1 for own in groups.values())
+    covered = {}
+    for string, own in groups.items():
+        for shift in range(len(string) - 99):
+            covered.setdefault(string[shift : shift + 100], []).append({(d, at + shift) for d, at in own})
+    repeated = {string: own for string, own in places.items() if len(own) > 1}
+    assert set(covered) == set(repeated) and len(repeated) > 500
+    assert all(own in covered[string] for string, own in repeated.items())
+
+
 def test_interval_tree_gives_all_maximal_repeats_with_all_occurrences():
     rng = random.Random(5)
     blocks = ["".join(rng.choices("ab", k=n)) for n in (53, 60, 7, 1)] + ["a" * 70]
@@ -272,6 +295,7 @@ def test_operators_accept_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert line_dedup.drop_repeated_lines(empty).count() == 0
     assert repeats.cut_repeats(empty).count() == 0
+    assert repeats.repeat_groups(empty).count() == 0
     assert jaccard_join.similar_groups(empty).count() == 0
     assert sharding.shard_documents(empty).count() == 0
     assert pii.find_personal_data(empty).count() == 0
