@@ -78,9 +78,10 @@ class LinearModel:
             df.select(*keys, F.explode(slots).alias("_slot"))
             .join(table, "_slot")
             .groupBy(*keys)
-            .agg(F.sum("_w").alias("_m"))
+            .agg(F.array_sort(F.collect_list(F.struct("_slot", "_w"))).alias("_m"))
         )
-        m = F.coalesce(F.col("_m"), F.lit(0.0))
+        # Added up in slot order, as the literal is, so that the result never depends on the shuffle.
+        m = F.coalesce(F.aggregate("_m", F.lit(0.0), lambda total, slot: total + slot["_w"]), F.lit(0.0))
         out = F.when(m > 0, 1.0).otherwise(0.0) if self.loss == HINGE else m
         return df.join(margins, keys, "left").withColumn(name, out).drop("_m")
 
@@ -162,21 +163,15 @@ def gram_statistics(data: DataFrame, width: int) -> GramStatistics:
         data.select(F.explode(entries).alias("e"))
         .groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j"))
         .agg(F.sum("e.v").alias("v"))
-        .collect()
+        .toArrow()
     )
+    i, j, v = (sums[name].to_numpy() for name in ("i", "j", "v"))
     gram = np.zeros((width, width))
+    gram[i[j >= 0], j[j >= 0]] = v[j >= 0]
     xty = np.zeros(width)
-    yty = n = 0.0
-    for r in sums:
-        i, j, v = r["i"], r["j"], r["v"]
-        if i >= 0 and j >= 0:
-            gram[i, j] = v
-        elif i >= 0:
-            xty[i] = v
-        elif i == -1:
-            yty = v
-        else:
-            n = v
+    single = (i >= 0) & (j < 0)
+    xty[i[single]] = v[single]
+    yty, n = float(v[i == -1].sum()), float(v[i == -2].sum())
     return GramStatistics(gram, xty, yty, n)
 
 

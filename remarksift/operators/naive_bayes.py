@@ -92,9 +92,12 @@ class NaiveBayesModel:
             "_slot int, _label double, _v double",
         )
         classes = F.array(*[F.struct(F.lit(lab).alias("_label"), F.lit(p).alias("_v")) for lab, p in zip(self.labels, self.log_prior)])
-        priors = df.select(*keys, F.explode(classes).alias("_c")).select(*keys, "_c._label", "_c._v")
-        present = df.select(*keys, F.explode(slots).alias("_slot")).join(theta, "_slot").select(*keys, "_label", "_v")
-        scores = priors.unionByName(present).groupBy(*keys, "_label").agg(F.sum("_v").alias("_score"))
+        priors = df.select(*keys, F.explode(classes).alias("_c")).select(*keys, "_c._label", F.lit(-1).alias("_slot"), "_c._v")
+        present = df.select(*keys, F.explode(slots).alias("_slot")).join(theta, "_slot").select(*keys, "_label", "_slot", "_v")
+        # Added up in slot order, as the literals are, so that the result never depends on the shuffle.
+        parts = priors.unionByName(present).groupBy(*keys, "_label").agg(F.array_sort(F.collect_list(F.struct("_slot", "_v"))).alias("_parts"))
+        total = F.aggregate(F.slice("_parts", 2, F.size("_parts")), F.lit(0.0), lambda total, part: total + part["_v"])
+        scores = parts.withColumn("_score", F.col("_parts")[0]["_v"] + total)
         best = scores.groupBy(*keys).agg(F.max(F.struct("_score", (-F.col("_label")).alias("_neg"))).alias("_best"))
         return df.join(best.select(*keys, (-F.col("_best._neg")).cast("double").alias(name)), keys, "left")
 

@@ -8,7 +8,7 @@ comments: one row per comment_id, its highest version.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remarksift.functions.text import clean_tokens, empty_string_array, explode_tokens, label_from_score, tokenize
@@ -31,6 +31,8 @@ COMMENTS_TABLE = (
 )
 # Accuracy of the quantile sketch: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
+# A distinct-count sketch has 2^14 registers: a standard error of about 0.8 %.
+SKETCH_BITS = 14
 
 
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,34 +294,30 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, top: int = 100) -> D
     )
 
 
-def _distinct_per_article(current: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """``article_id, n_comments, <column>``: exact distinct values per article.
+def _distinct_estimate(values: str) -> Column:
+    """About how many distinct non-null values a group has: a HyperLogLog sketch with a standard error below 1 %.
 
-    Two aggregates instead of a sketch: the (article, value) pairs are
-    de-duplicated with map-side combining, then counted per article, so a hot
-    article is spread over many tasks in the first step and arrives at the
-    second as one partial count per task. Exact counts meet any error bound,
-    including for articles with a handful of values, where a dense sketch's
-    hash collisions alone exceed a few percent.
+    Sketches are filled where the rows are and merged afterwards, so only one of at
+    most 16 kB for each group and task is shuffled, however many values there are.
+    Small groups are counted practically exactly.
     """
-    comments = current.groupBy("article_id").agg(F.count("*").alias("n_comments"))
-    distinct = values.where(F.col("value").isNotNull()).distinct().groupBy("article_id").agg(F.count("*").alias(column))
-    return comments.join(distinct, "article_id", "left").select(
-        "article_id", "n_comments", F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
-    )
+    # Sketches pass over empty strings, which count here, so every value gets a first character.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), values), F.lit(SKETCH_BITS)))
 
 
 def approx_distinct_tokens_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per article: current comments and the number of distinct tokens they use."""
+    """Per article: current comments and about how many distinct tokens they use."""
     current = _current(spark, tables_dir).where(F.col("article_id").isNotNull())
-    values = current.select("article_id", explode_tokens(tokenize("text")).alias("value"))
-    return _distinct_per_article(current, values, "n_distinct_tokens")
+    # A comment without tokens keeps one row, whose position is null.
+    tokens = current.select("article_id", F.posexplode_outer(tokenize("text")).alias("place", "token"))
+    comments = F.count_if(F.coalesce("place", F.lit(0)) == 0)
+    return tokens.groupBy("article_id").agg(comments.alias("n_comments"), _distinct_estimate("token").alias("n_distinct_tokens"))
 
 
 def approx_distinct_authors_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per article: current comments and the number of distinct nicknames (compared exactly)."""
+    """Per article: current comments and about how many distinct nicknames (compared exactly) wrote them."""
     current = _current(spark, tables_dir).where(F.col("article_id").isNotNull())
-    return _distinct_per_article(current, current.select("article_id", F.col("author").alias("value")), "n_authors")
+    return current.groupBy("article_id").agg(F.count("*").alias("n_comments"), _distinct_estimate("author").alias("n_authors"))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
