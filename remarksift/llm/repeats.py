@@ -31,6 +31,8 @@ GRAM = 32
 RUN = LENGTH - GRAM + 1
 #: Texts are hashed in groups of about this many bytes.
 GROUP_BYTES = 2 << 20
+#: Names are dealt into shards of about this many bytes.
+SHARD_BYTES = 32 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = tb.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
@@ -112,6 +114,12 @@ def _names_of_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(name, f"doc_id {kind}, _row long, _text long, chunk long, names binary")
 
 
+def _shards(named: DataFrame) -> int:
+    """Into how many parts the names are dealt, so that a task's part keeps its size in a larger corpus."""
+    size = named.agg(F.sum(F.length("names"))).first()[0] or 0
+    return max(int(named.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+
+
 def _repeated_names(named: DataFrame, shards: int) -> DataFrame:
     """For each document that has any, the names that occur at least twice in the corpus.
 
@@ -356,9 +364,9 @@ def repeat_groups(docs: DataFrame) -> DataFrame:
     """
     docs = _numbered(docs)
     named = materialize(_names_of_texts(docs), "suffix_names")
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = _shards(named)
     repeated = _repeated_names(named, shards).dropDuplicates(["_row"])
-    texts = docs.dropDuplicates(["_row"]).join(repeated, "_row").select("doc_id", "text", "repeated")
+    texts = docs.join(repeated, "_row").dropDuplicates(["_row"]).select("doc_id", "text", "repeated")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -406,12 +414,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = _numbered(docs)
     named = materialize(_names_of_texts(docs), "suffix_names")
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = _shards(named)
     # A text that equals an earlier one is removed as a whole, so only first copies are searched.
     first = named.groupBy("_text").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
     first = materialize(first, "first_copies")
     repeated = materialize(_repeated_names(named, shards), "repeated_names").join(first, "_row", "left_semi").dropDuplicates(["_row"])
-    texts = docs.join(repeated, "_row")
+    # Both sides meet by _row, so a row that repeats another is dropped without a further shuffle.
+    texts = docs.join(repeated, "_row").dropDuplicates(["_row"])
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     runs = _suffix_runs(texts.select(order.alias("_id"), "_row", "text", "repeated"), 4 * shards)
     spans = _repeated_spans(runs).groupBy("_row").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
