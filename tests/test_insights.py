@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from remarksift.operators import cosine
 from remarksift.operators.bursts import copies_in_bursts, count_by_stretch, join_runs
 from remarksift.operators.calibration import calibrate
 from remarksift.operators.cosine import similar_vectors
@@ -24,6 +25,10 @@ def test_phrases_overlap_and_repeat(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 0, 2, 2), (1, 4, 2, 2), (2, 1, 2, 1), (2, 3, 1, 1), (3, 3, 1, 1)]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ratings_at_an_age(spark):
     at = lambda hours, us=0: T0 + dt.timedelta(hours=hours, microseconds=us)
     schema = "comment_id long, article_id long, author string, posted_at timestamp, version int, score int, text string, ingested_at timestamp"
@@ -81,6 +86,20 @@ def test_similar_vectors_equal_all_pairs(spark, threshold):
     assert {pair: value for pair, value in got.items() if value[1] >= threshold + 1e-9} == expected
 
 
+def test_only_similar_pairs_become_rows(spark):
+    """Vectors that share their main slot without being similar are compared in place, not joined."""
+    entries = spark.createDataFrame([(f"v{i}", s, 1.0) for i in range(40) for s in (0, i + 1)], "name string, slot int, weight double")
+    pairs = similar_vectors(entries, 0.8)
+    assert pairs.count() == 0 and "Join" not in _plan(pairs)
+
+
+def test_vectors_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cosine, "MAX_BLOCK", 3)
+    entries = spark.createDataFrame([(f"v{i:02}", i % 5, 2.0) for i in range(50)], "name string, slot int, weight double")
+    got = sorted((r["a"], r["b"], r["n_shared"], r["similarity"]) for r in similar_vectors(entries, 1.0).collect())
+    assert got == [(f"v{i:02}", f"v{j:02}", 1, 1.0) for i in range(50) for j in range(i + 1, 50) if i % 5 == j % 5]
+
+
 def _isotonic(margins, labels):
     """Distinct margins and their non-decreasing least-squares fit, by pooling neighbours."""
     x = np.unique(margins)
