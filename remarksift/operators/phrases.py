@@ -31,6 +31,8 @@ def match_phrases(texts: DataFrame, phrases: DataFrame, keys: list[str]) -> Data
         return F.when(F.size("words") >= length, F.transform(starts, lambda at: F.array_join(F.slice("words", at, length), " ")))
 
     every = F.concat(*[F.coalesce(runs(n), F.array().cast("array<string>")) for n in lengths]) if lengths else F.array().cast("array<string>")
-    found = texts.select(*keys, explode_tokens(every).alias("run")).where(F.col("run").isNotNull())
+    runs_of_texts = texts.select(*keys, explode_tokens(every).alias("run")).where(F.col("run").isNotNull())
+    # Most runs are no phrase; they are dropped before anything is counted for each text.
+    found = runs_of_texts.join(phrases.select("run").distinct(), "run", "left_semi")
     counts = found.groupBy(*keys, "run").agg(F.count("*").cast("int").alias("n_occurrences"))
     return counts.join(phrases, "run").select(*keys, "term_idx", "n_words", "n_occurrences")

@@ -29,6 +29,13 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_runs_that_are_no_phrase_are_not_counted(spark):
+    texts = spark.createDataFrame([(1, ["NE", "JAU"])], "id long, words array<string>")
+    found = match_phrases(texts, spark.createDataFrame([(0, ["NE"])], "term_idx int, words array<string>"), ["id"])
+    plan = _plan(found)
+    assert plan.index("Aggregate [id") < plan.index("Join LeftSemi") < plan.index("Generate explode")
+
+
 def test_ratings_at_an_age(spark):
     at = lambda hours, us=0: T0 + dt.timedelta(hours=hours, microseconds=us)
     schema = "comment_id long, article_id long, author string, posted_at timestamp, version int, score int, text string, ingested_at timestamp"
