@@ -256,20 +256,14 @@ def clean_comment_text(spark: SparkSession, tables_dir: str, min_length: int = 3
 def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct token of current comments: comments using it and total occurrences.
 
-    Counting per (comment, token) first runs in the partitions the current
-    comments already sit in (hashed by comment_id); only the per-comment
-    counts, combined map-side, are shuffled by token.
+    Each comment's tokens are sorted, so that the first of equal ones stands for the
+    comment. One aggregate by token then counts both, and a task holds its
+    vocabulary, not the words of all its comments.
     """
-    current = _current(spark, tables_dir)
-    per_comment = (
-        current.select("comment_id", explode_tokens(tokenize("text")).alias("token"))
-        .where(F.col("token").isNotNull())
-        .groupBy("comment_id", "token")
-        .agg(F.count("*").alias("n"))
-    )
-    return per_comment.groupBy("token").agg(
-        F.count("*").alias("n_comments"), F.sum("n").cast("long").alias("n_occurrences")
-    )
+    tokens = _current(spark, tables_dir).select(F.sort_array(tokenize("text")).alias("tokens"))
+    marked = F.transform("tokens", lambda token, at: F.struct(token.alias("token"), (at == F.lit(0)) | (F.get("tokens", at - 1) != token)))
+    uses = tokens.select(explode_tokens(marked).alias("use")).where(F.col("use").isNotNull()).select("use.*").toDF("token", "is_first")
+    return uses.groupBy("token").agg(F.count_if("is_first").alias("n_comments"), F.count("*").alias("n_occurrences"))
 
 
 def approx_top_tokens(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 
 from remarksift.operators.feed import apply_snapshots, current_versions, upsert_versions
+from remarksift.plans import comment_feed
 
 SCHEMA = (
     "comment_id long, article_id long, author string, posted_at timestamp, version int, "
@@ -67,3 +68,8 @@ def test_snapshots_apply_latest_non_null_score(spark):
         2: (None, -1, T0 + dt.timedelta(hours=1), 0),
         3: (0, 0, None, 1),
     }
+
+
+def test_tokens_are_counted_without_a_group_for_each_comment(spark, small_tables):
+    plan = comment_feed.token_frequencies(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1 and "Aggregate [comment_id" not in plan
