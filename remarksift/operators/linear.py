@@ -17,8 +17,8 @@ result is checkpointed to the shared folder, so a lost executor costs a
 re-read, not a re-run of the feature pipeline.
 
 Least squares needs no pass per step: its gradient ``(G w - b) / n`` depends on
-the data only through ``G = X^T X`` and ``b = X^T y``. One aggregate over the
-co-occurring slot pairs yields them (at most W^2 numbers, checked against
+the data only through ``G = X^T X`` and ``b = X^T y``. One pass of matrix
+products yields them (at most W^2 numbers, checked against
 ``MAX_GRAM_WIDTH``), and the steps then run on those statistics. Wider models
 fall back to one pass per step.
 """
@@ -50,6 +50,10 @@ BLOCK_COLUMNS = ["labels", "weights", "slots", "sizes"]
 # Widest model whose least-squares statistics (W x W numbers) are gathered in one pass.
 MAX_GRAM_WIDTH = 2048
 
+# Rows that a task multiplies at once, and cells of the product in one record batch.
+GRAM_ROWS = 1000
+GRAM_CELLS = 100_000
+
 
 @dataclass
 class LinearModel:
@@ -148,31 +152,40 @@ class GramStatistics:
     n: float
 
 
+def slot_products(data: DataFrame, width: int) -> DataFrame:
+    """``i, j, v``: each task's sums over its rows (0/1 vectors) of the products of two columns, ``i <= j``.
+
+    The columns are the slots, the label (``width``) and a 1 (``width + 1``), so one matrix product holds all statistics.
+    """
+    side = width + 2
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros((side, side))
+        for batch in batches:
+            for at in range(0, batch.num_rows, GRAM_ROWS):
+                label, weight, slots = (batch.slice(at, GRAM_ROWS).column(name) for name in ("label", "weight", "slots"))
+                rows = np.repeat(np.arange(len(label)), slots.value_lengths().to_numpy(zero_copy_only=False))
+                cells = rows * side + slots.flatten().to_numpy(zero_copy_only=False)
+                x = np.bincount(cells, minlength=len(label) * side).reshape(-1, side).astype(np.float64)
+                x[:, width], x[:, width + 1] = label.to_numpy(zero_copy_only=False), 1.0
+                product += x.T @ (x * weight.to_numpy(zero_copy_only=False)[:, None])
+        # The product is symmetric, so one half of it is enough.
+        i, j = np.nonzero(np.triu(product))
+        for at in range(0, len(i), GRAM_CELLS):
+            a, b = i[at : at + GRAM_CELLS], j[at : at + GRAM_CELLS]
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(product[a, b])], names=["i", "j", "v"])
+
+    return data.select("label", "weight", "slots").mapInArrow(multiply, "i int, j int, v double")
+
+
 def gram_statistics(data: DataFrame, width: int) -> GramStatistics:
-    """One aggregate over every pair of set slots of each row (rows are 0/1 vectors)."""
-    w = F.col("weight")
-    y = F.col("label")
-    pairs = F.flatten(F.transform("slots", lambda i: F.transform("slots", lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    entries = F.concat(
-        F.transform(pairs, lambda p: F.struct(p["i"].alias("i"), p["j"].alias("j"), w.alias("v"))),
-        F.transform("slots", lambda i: F.struct(i.alias("i"), F.lit(-1).alias("j"), (w * y).alias("v"))),
-        F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), (w * y * y).alias("v"))),
-        F.array(F.struct(F.lit(-2).alias("i"), F.lit(-2).alias("j"), w.alias("v"))),
-    )
-    sums = (
-        data.select(F.explode(entries).alias("e"))
-        .groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j"))
-        .agg(F.sum("e.v").alias("v"))
-        .toArrow()
-    )
+    """The statistics of all rows, from one pass over them."""
+    side = width + 2
+    sums = slot_products(data, width).groupBy("i", "j").agg(F.sum("v").alias("v")).toArrow()
     i, j, v = (sums[name].to_numpy() for name in ("i", "j", "v"))
-    gram = np.zeros((width, width))
-    gram[i[j >= 0], j[j >= 0]] = v[j >= 0]
-    xty = np.zeros(width)
-    single = (i >= 0) & (j < 0)
-    xty[i[single]] = v[single]
-    yty, n = float(v[i == -1].sum()), float(v[i == -2].sum())
-    return GramStatistics(gram, xty, yty, n)
+    whole = np.zeros((side, side))
+    whole[i, j] = whole[j, i] = v
+    return GramStatistics(whole[:width, :width], whole[:width, width], float(whole[width, width]), float(whole[-1, -1]))
 
 
 def _least_squares_from_statistics(stats: GramStatistics, width: int, iterations: int, step: float, trace: bool) -> LinearModel:

@@ -29,7 +29,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Narrow: no shuffle, so it runs in the scan's tasks. Each step reads the
     previous step's column, so the split runs once per line.
     """
-    fields = lines.withColumn("_fields", F.split(F.regexp_replace("value", r"\t+\z", ""), "\t", -1))
+    fields = lines.withColumn("_fields", F.split(F.rtrim("value", F.lit("\t")), "\t", -1))
     two = F.size("_fields") == 2
     parsed = fields.withColumn("score_field", F.when(two, F.element_at("_fields", 1))).withColumn(
         "_parsed", parse_integer_field("score_field")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent, fit_gradient_descent_many
+from remarksift.operators.linear import HINGE, SQUARED, fit_gradient_descent, fit_gradient_descent_many, gram_statistics, slot_products
 from remarksift.operators.naive_bayes import NaiveBayesModel, naive_bayes_parameters
 from remarksift.operators.split import split_train_test, train_flag
 from remarksift.plans import feature_file
@@ -164,3 +164,16 @@ def test_train_score_sets_unusable_lines_aside(spark, small_tables, scratch):
     feature_file.train_score_naive_bayes(spark, small_tables, out)
     kept = spark.read.parquet(os.path.join(out, "quarantine_naive_bayes"))
     assert kept.count() == feature_file.quarantine_feature_lines(spark, small_tables).count() > 0
+
+
+def test_least_squares_statistics_of_weighted_rows(spark):
+    rows = spark.createDataFrame([(1.0, [0, 2], 3.0), (0.0, [2], 1.0), (1.0, [], 2.0)], "label double, slots array<int>, weight double")
+    stats = gram_statistics(rows, 3)
+    assert stats.gram.tolist() == [[3, 0, 3], [0, 0, 0], [3, 0, 4]]
+    assert (stats.xty.tolist(), stats.yty, stats.n) == ([3, 0, 3], 5, 6)
+
+
+def test_tasks_sum_products_before_they_are_shuffled(spark):
+    rows = spark.createDataFrame([(1.0, [0, 1, 2], 1.0)] * 2500, "label double, slots array<int>, weight double").coalesce(1)
+    # One row for each cell of the upper half, whatever the number of rows.
+    assert [r["v"] for r in slot_products(rows, 3).collect()] == [2500.0] * 15
