@@ -37,6 +37,11 @@ def _col(c: Column | str) -> Column:
 _CONTROL = r"[\x00-\x1F]"
 
 
+def _pieces(text: Column) -> Column:
+    """The non-empty pieces of a text between separators."""
+    return F.array_remove(F.split(text, SEPARATOR_PATTERN, -1), "")
+
+
 def tokenize(text: Column | str) -> Column:
     """Upper-case a text and cut it into word tokens.
 
@@ -48,14 +53,16 @@ def tokenize(text: Column | str) -> Column:
 
     Only code-generated built-ins are used: control characters next to a
     separator or at either end are removed from the whole string first, so the
-    pieces come out of the split already trimmed.
+    pieces come out of the split already trimmed. Most texts hold no control
+    characters and are only split.
     """
-    tight = F.regexp_replace(F.upper(_col(text)), f"{_CONTROL}*({SEPARATOR_PATTERN}){_CONTROL}*", "$1")
+    upper = F.upper(_col(text))
+    tight = F.regexp_replace(upper, f"{_CONTROL}*({SEPARATOR_PATTERN}){_CONTROL}*", "$1")
     tight = F.regexp_replace(tight, rf"\A{_CONTROL}+|{_CONTROL}+\z", "")
-    words = F.array_remove(F.split(tight, SEPARATOR_PATTERN, -1), "")
     # A last piece of nothing but control characters was not empty before it was trimmed.
     keep_empty_last = _col(text).rlike(rf"(\A|{SEPARATOR_PATTERN}){_CONTROL}+\z")
-    return F.concat(words, F.when(keep_empty_last, F.array(F.lit(""))).otherwise(empty_string_array()))
+    trimmed = F.concat(_pieces(tight), F.when(keep_empty_last, F.array(F.lit(""))).otherwise(empty_string_array()))
+    return F.when(_col(text).rlike(_CONTROL), trimmed).otherwise(_pieces(upper))
 
 
 def explode_tokens(tokens: Column | str) -> Column:

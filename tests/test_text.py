@@ -83,3 +83,9 @@ def test_tokens_hold_no_separator_and_no_outer_control_character(spark, texts):
         assert "" not in tokens[:-1]
         letters = [c for c in text.upper() if c not in controls + ".,!?"]
         assert letters == [c for token in tokens for c in token if c not in controls]
+
+
+def test_texts_without_control_characters_are_only_split(spark):
+    rows = spark.createDataFrame([("a b",)], "text string").select(tokenize("text").alias("tokens"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN RLIKE(text") < plan.index("regexp_replace")
