@@ -31,6 +31,8 @@ from remarksift.sources.dictionary import parse_dictionary, read_dictionary_file
 from remarksift.sources.sinks import write_features, write_predictions
 
 MATCH_LIMIT = 2
+# Lines whose terms one task tells apart when it counts them for several limits.
+LINES_PER_SHARE = 10_000
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,15 +150,17 @@ def match_limit_sweep(spark: SparkSession, tables_dir: str, max_limit: int = 3)
     """Token-term pairs and line-term hits for every limit from 0 to ``max_limit``.
 
     One match at the largest limit serves all smaller ones: a pair within
-    limit k is a pair of the largest limit with distance <= k.
+    limit k is a pair of the largest limit with distance <= k. A wide limit gives
+    a line hundreds of terms, so lines are dealt out in shares of bounded size.
     """
-    lines = _lines(spark, tables_dir)
+    lines = materialize(_lines(spark, tables_dir).select(*LINE_KEY, F.array_distinct("tokens").alias("tokens")), "line_tokens")
     pairs = matched_pairs(_token_rows(lines), _terms(spark, tables_dir), max_limit)
+    shares = max(spark.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_SHARE))
     limits = F.sequence(F.col("distance"), F.lit(max_limit))
     n_pairs = pairs.pairs.select(F.explode(limits).alias("limit")).groupBy("limit").agg(F.count("*").alias("n_pairs"))
     # Per line and term, the smallest distance of any of its tokens decides the limits it counts for.
     best = (
-        comment_hits(lines, pairs, LINE_KEY)
+        comment_hits(lines.repartition(shares, *LINE_KEY), pairs, LINE_KEY)
         .groupBy(*LINE_KEY, "term_idx")
         .agg(F.min("distance").alias("distance"))
     )

@@ -3,6 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from remarksift.plans import comment_files
 from remarksift.operators.matching import match_exact, match_fuzzy
 
 
@@ -111,3 +112,13 @@ def test_real_vocabulary_agrees_with_brute_force(spark, small_tables):
 
 def test_an_empty_dictionary_matches_nothing(spark):
     assert run(spark, ["AB", ""], []) == set()
+
+
+def test_lines_are_dealt_out_in_bounded_shares(spark, small_tables, monkeypatch):
+    whole = sorted(map(tuple, comment_files.match_limit_sweep(spark, small_tables).collect()))
+    monkeypatch.setattr(comment_files, "LINES_PER_SHARE", 7)
+    shared = comment_files.match_limit_sweep(spark, small_tables)
+    n_lines = comment_files.read_comment_lines(spark, small_tables).count()
+    assert "RepartitionByExpression [export_file#" in shared._jdf.queryExecution().optimizedPlan().toString()
+    assert f", {-(-n_lines // 7)}" in shared._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, shared.collect())) == whole
