@@ -30,10 +30,6 @@ ORDER = 5
 DISCOUNT = 0.9
 #: A word's log-likelihood ratio within this distance of 0 is taken for chance.
 CHANCE = 2.0
-#: Labelled documents kept from the models, at most, to turn evidence into a probability.
-MAX_CALIBRATING = 3000
-#: N-grams that the models hold, the most frequent ones first; the shared backoff stands in for others.
-MAX_GRAMS = 1_000_000
 #: Distinct words whose score a task remembers; others are scored each time.
 MAX_REMEMBERED = 300_000
 
@@ -183,25 +179,33 @@ def _with_evidence(docs: DataFrame, models, name: str) -> DataFrame:
     return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
 
 
-def fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn a value into the chance of label 1, by Newton's method with a weak prior."""
-    scale = float(np.std(values)) or 1.0
-    x = np.column_stack([values / scale, np.ones(len(values))])
+def fit_logistic(rows: DataFrame) -> tuple[float, float]:
+    """Slope and offset that turn ``evidence`` into the chance that ``toxic`` is 1, by Newton's method with a weak prior.
+
+    Every step is one aggregate over all rows.
+    """
+    scale = rows.agg(F.stddev_pop("evidence")).first()[0] or 1.0
+    x = F.col("evidence") / scale
     weights = np.zeros(2)
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (chance - labels) + 1e-3 * weights
-        curvature = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-3 * np.eye(2)
-        weights -= np.clip(np.linalg.solve(curvature, gradient), -5, 5)
+        chance = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), x * float(weights[0]) + float(weights[1])))))
+        error, spread = chance - F.col("toxic"), chance * (1 - chance)
+        sums = rows.agg(*[F.sum(c) for c in (error * x, error, spread * x * x, spread * x, spread)]).first()
+        gradient = np.array(sums[:2]) + 1e-3 * weights
+        curvature = np.array([[sums[2], sums[3]], [sums[3], sums[4]]]) + 1e-3 * np.eye(2)
+        step = np.clip(np.linalg.solve(curvature, gradient), -5, 5)
+        weights -= step
+        if np.abs(step).max() < 1e-10:
+            break
     return float(weights[0] / scale), float(weights[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibrating: int = MAX_CALIBRATING) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``toxicity``, the chance from 0 to 1 that a document is toxic.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other labels are left out). Three
-    quarters of the distinct labelled texts, chosen by a hash, build the models. Of
-    the others, at most ``max_calibrating`` turn evidence into a probability. Without
+    quarters of the distinct labelled texts, chosen by a hash, build the models, with
+    every n-gram in them. All others turn evidence into a probability. Without
     examples of both classes every score is 0. A null or empty text gets the score of a text without evidence.
     Input columns named ``toxicity`` are replaced, others are kept.
     """
@@ -209,16 +213,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibrating: int = MA
     spark = docs.sparkSession
     labelled = materialize(labelled_documents(docs, labels), "labelled_documents")
     calibrating = F.pmod("text_hash", F.lit(4)) == 0
-    most_frequent = count_grams(docs, labelled.where(~calibrating)).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram")
-    grams = [tuple(row) for row in most_frequent.limit(MAX_GRAMS).collect()]
-    models = spark.sparkContext.broadcast(ClassModels(grams))
-    chosen = labelled.where(calibrating).orderBy("text_hash").limit(max_calibrating)
-    others = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(F.broadcast(chosen), ["doc_id", "text_hash"])
-    sample = _with_evidence(others.select("toxic", "text"), models, "evidence").select("evidence", "toxic").collect()
-    values, classes = np.array([r[0] for r in sample], float), np.array([r[1] for r in sample], float)
-    if not grams or len(set(classes.tolist())) < 2:
+    counts = count_grams(docs, labelled.where(~calibrating)).select("gram", "toxic", "ordinary").toArrow()
+    if not counts.num_rows:
+        return docs.withColumn("toxicity", F.lit(0.0))
+    models = spark.sparkContext.broadcast(ClassModels(list(zip(*(counts[name].to_pylist() for name in counts.column_names)))))
+    # The hash alone leaves out most texts before they are read, and only evidence is shuffled.
+    others = _with_evidence(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(calibrating), models, "evidence").drop("text")
+    rows = materialize(others.join(labelled.where(calibrating), ["doc_id", "text_hash"]).select("evidence", "toxic"), "toxicity_evidence")
+    if rows.agg(F.count_distinct("toxic")).first()[0] < 2:
         return docs.withColumn("toxicity", F.lit(0.0))
-    slope, offset = fit_logistic(values, classes)
+    slope, offset = fit_logistic(rows)
     return _with_evidence(docs, models, "toxicity").withColumn("toxicity", 1 / (1 + F.exp(-(F.col("toxicity") * slope + offset))))
 
 

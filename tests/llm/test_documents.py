@@ -284,6 +284,20 @@ def test_toxicity_is_learnt_and_empty_texts_are_scored(spark):
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(40)) and scores[99] == scores[100] < 0.5
 
 
+def test_toxicity_uses_every_labelled_text_and_n_gram(spark, monkeypatch):
+    rng, seen = random.Random(7), {}
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12))
+    rows = [(i, " ".join(word() for _ in range(12)), i % 2) for i in range(13_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    build = toxicity.ClassModels.__init__
+    monkeypatch.setattr(toxicity.ClassModels, "__init__", lambda self, grams: seen.update(grams=len(grams)) or build(self, grams[:100]))
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda rows: seen.update(texts=rows.count()) or (1.0, 0.0))
+    toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    learnt = docs.selectExpr("text", "pmod(xxhash64(text), 4) = 0 AS other")
+    grams = {x for r in learnt.where("NOT other").collect() for w in r["text"].split() for p in [toxicity._padded(w)] for x in (p[k : k + 5] for k in range(13))}
+    assert seen == {"grams": len(grams), "texts": learnt.where("other").count()} and len(grams) > 1_000_000 and seen["texts"] > 3000
+
+
 def test_token_counts_equal_the_best_split():
     pieces = {"▁a": -1.0, "b": -2.0, "ab": -1.5, "▁": -3.0, "bb": -2.5, "▁abb": -9.0}
     best = lambda w: min([(0.0, 0)] if not w else [(best(w[len(p) :])[0] - s, best(w[len(p) :])[1] + 1) for p, s in pieces.items() if w.startswith(p)] or [(1e9, 0)])
