Group only matched words into a comment's features

Symptom: comments_without_matches, and every job that builds term features, spills while it groups the words of each comment.
Evidence: On 300,000 lines with a 900 MB heap and 6 tasks, Spark's event log shows 621 MB leaving memory and 41 MB written to disk, all in the ObjectHashAggregate that collects term indices. It sorts one row for every word, also for words that match no term.
Fix: Words without a term are dropped after the lookup, before the grouping; a comment's first word stays, so comments without matches keep their empty features.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1321 -> 1162 s, shuffle 1.26 -> 0.26 GB, spill 0.34 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6261 -> 4913 s, shuffle 7.50 -> 1.50 GB, spill 2.88 -> 0.83 GB, read 9.72 -> 9.72 GB, longest task 144 -> 81 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1286 -> 1195 s, shuffle 1.26 -> 0.26 GB, spill 0.29 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -41,18 +41,21 @@ def presence_features(
     Every comment appears once, with ``[]`` when nothing matched.
 
     When the pairs are within the broadcast bound, the comments are read once:
-    each comment's distinct tokens are looked up in the broadcast pairs (a
-    comment without tokens keeps one row) and grouped on the key, and since a
-    comment's rows sit in one task, the map-side partial aggregate leaves one
-    row per comment to shuffle. Otherwise the hits come from a shuffled join
+    each comment's distinct tokens are looked up in the broadcast pairs and
+    grouped on the key, and since a comment's rows sit in one task, the map-side
+    partial aggregate leaves one row per comment to shuffle. That aggregate sorts
+    its input, so tokens without a match are dropped before it, except a
+    comment's first one, which keeps the comment in the result. Otherwise the hits come from a shuffled join
     and are unioned with the comments' keys (without their text) before the
     one group-by, so only hits and keys cross the network.
     """
     carry = carry or []
     if pairs.rows <= MAX_BROADCAST_PAIRS:
-        tokens = comments.select(*keys, *carry, explode_tokens(F.array_distinct("tokens")).alias("token"))
+        tokens = comments.select(*keys, *carry, F.posexplode_outer(F.array_distinct("tokens")).alias("position", "token"))
         looked_up = tokens.join(F.broadcast(pairs.pairs.select("token", "term_idx")), "token", "left")
-        grouped = looked_up.groupBy(*keys, *carry).agg(F.collect_set("term_idx").alias("_ids"))
+        # A comment without tokens has a single row with neither position nor token.
+        needed = looked_up.where(F.col("term_idx").isNotNull() | F.col("position").isNull() | (F.col("position") == 0))
+        grouped = needed.groupBy(*keys, *carry).agg(F.collect_set("term_idx").alias("_ids"))
     else:
         base = comments.select(*keys, *carry, F.lit(None).cast("int").alias("term_idx"))
         hits = comment_hits(comments, pairs, keys, carry).select(*keys, *carry, "term_idx")

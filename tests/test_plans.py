@@ -34,3 +34,10 @@ def test_token_counts_shuffle_once_and_read_three_columns(spark, small_tables, c
     assert schemas == ["struct<comment_id:bigint,version:int,text:string>"]
     exchanges = re.findall(r"^\(\d+\) Exchange\nInput [^\n]*\nArguments: hashpartitioning\((\w+)#", plan, re.M)
     assert exchanges == ["comment_id", "token"]
+
+
+def test_words_without_a_term_are_dropped_before_features_are_grouped(spark, small_tables, capsys):
+    lines = comment_files._lines(spark, small_tables)
+    plan = plan_of(comment_files.line_features(lines, comment_files._terms(spark, small_tables)), capsys)
+    join, rest = plan.index(") BroadcastHashJoin\n"), plan.index(") ObjectHashAggregate\n")
+    assert re.search(r"\) Filter\n[^\n]*\nCondition : [^\n]*isnotnull\(term_idx#", plan[join:rest])
