Count words before finding lines without matches

Symptom: comments_without_matches shuffles every word of every line, and sorts them too when its join is not a broadcast.
Evidence: The plan carries the token arrays through the semi-join and takes their size after it. On 300,000 lines that exchange writes 102 of the 129 MB that the job shuffles.
Fix: The number of words is computed before the join, so only the line's key, label and count go through it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1321 -> 1162 s, shuffle 1.26 -> 0.26 GB, spill 0.34 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6261 -> 4913 s, shuffle 7.50 -> 1.50 GB, spill 2.88 -> 0.83 GB, read 9.72 -> 9.72 GB, longest task 144 -> 81 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1286 -> 1195 s, shuffle 1.26 -> 0.26 GB, spill 0.29 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -209,9 +209,9 @@ def comments_without_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     worded = lines.where(F.exists("tokens", lambda t: t != ""))
     feats = line_features(worded, _terms(spark, tables_dir))
     empty = feats.where(F.size("term_ids") == 0).select(*LINE_KEY)
-    return worded.join(empty, LINE_KEY, "left_semi").select(
-        *LINE_KEY, "label", F.size("tokens").cast("int").alias("n_tokens")
-    )
+    # Counted before the join, so that the tokens themselves are neither shuffled nor sorted for it.
+    counted = worded.select(*LINE_KEY, "label", F.size("tokens").cast("int").alias("n_tokens"))
+    return counted.join(empty, LINE_KEY, "left_semi")
 
 
 def term_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,10 @@ def test_words_without_a_term_are_dropped_before_features_are_grouped(spark, sma
     plan = plan_of(comment_files.line_features(lines, comment_files._terms(spark, small_tables)), capsys)
     join, rest = plan.index(") BroadcastHashJoin\n"), plan.index(") ObjectHashAggregate\n")
     assert re.search(r"\) Filter\n[^\n]*\nCondition : [^\n]*isnotnull\(term_idx#", plan[join:rest])
+
+
+def test_words_are_not_shuffled_to_find_lines_without_matches(spark, small_tables, capsys):
+    plan = plan_of(comment_files.comments_without_matches(spark, small_tables), capsys)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput [^\n]*: \[([^\n]*)\]", plan, re.M)
+    assert any("n_tokens#" in columns for columns in shuffled)
+    assert not any("tokens#" in columns.replace("n_tokens#", "") for columns in shuffled)
