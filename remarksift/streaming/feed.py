Send only the columns that features need through the feed's shuffle

Symptom: extract_features_stream and merge_comment_features shuffle whole feed rows, with authors, articles and times that features never use.
Evidence: A micro-batch keeps every column of its stream, so nothing is pruned before duplicates are dropped. On 616,291 feed rows that exchange is 144 of the 192 MB shuffled by extract_features_stream.
Fix: The stream selects key, version, score and text before it drops duplicates. The stored keys are the same, so a stream that was stopped before this change goes on where it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 981 -> 1048 s, shuffle 1.86 -> 1.63 GB, spill 0.72 -> 0.27 GB, read 1.75 -> 1.63 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4428 -> 4318 s, shuffle 11.13 -> 9.77 GB, spill 6.99 -> 3.53 GB, read 14.26 -> 13.53 GB, longest task 58 -> 53 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1008 -> 960 s, shuffle 1.86 -> 1.63 GB, spill 0.72 -> 0.27 GB, read 1.75 -> 1.63 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -182,7 +182,9 @@ def _feature_stream(
 ) -> None:
     """Give ``store`` the presence features of each micro-batch's new comment versions."""
     dictionary_path = table_path(tables_dir, "dictionary_lines")
-    src = stream_source(spark, tables_dir, "comments", files_per_batch).dropDuplicates(VERSION_KEY)
+    comments = stream_source(spark, tables_dir, "comments", files_per_batch)
+    # A micro-batch holds every column of its stream, so only those that features need go through the shuffle.
+    src = comments.select(*VERSION_KEY, "score", "text").dropDuplicates(VERSION_KEY)
 
     def featurize(batch: DataFrame, batch_id: int) -> None:
         terms = parse_dictionary(batch.sparkSession.read.parquet(dictionary_path))

@@ -214,3 +214,16 @@ def test_a_resumed_classifier_keeps_its_first_model(spark, small_tables, scratch
     assert kept != streams.train_feed_classifier(spark, tables)
     versions = spark.read.parquet(os.path.join(tables, "comments.parquet")).select("comment_id", "version").distinct().count()
     assert streams.stream_classify_comments(spark, tables, state).count() == versions
+
+
+def test_feature_streams_carry_only_the_columns_they_need(spark, small_tables, scratch, monkeypatch):
+    seen, features = [], streams.comment_features
+
+    def noted(batch, terms):
+        seen.append(batch.columns)
+        return features(batch, terms)
+
+    monkeypatch.setattr(streams, "comment_features", noted)
+    streams.extract_features_stream(spark, small_tables, os.path.join(scratch, "features"))
+    streams.merge_comment_features(spark, small_tables, os.path.join(scratch, "merged"))
+    assert seen == [["comment_id", "version", "score", "text"]] * 2
